@@ -235,8 +235,7 @@ def numeric_tokens(lines: DataFrame, folders: Sequence[str] = ("points", "iris")
     tokens = split_drop_trailing(F.col("line"))
     kept = F.filter(tokens, lambda t: t.rlike(UNSIGNED_DECIMAL_PATTERN))
     return (lines.select(*LINE_COLUMNS).where(cond)
-            .select(*LINE_COLUMNS,
-                    F.transform(kept, lambda t: t.cast("double")).alias("features")))
+            .select("line_id", F.transform(kept, lambda t: t.cast("double")).alias("features")))
 
 
 # --------------------------------------------------------------------------- token records
