@@ -195,6 +195,10 @@ DISTINCT_TEXT_LINES_SQL = """
 SELECT line, CAST(count(*) AS BIGINT) AS copies FROM raw_lines GROUP BY line
 """
 
+STREAMING_DISTINCT_LINES_SQL = """
+SELECT line, min(line_id) AS first_line_id FROM raw_lines WHERE file_name LIKE 'notes/%' GROUP BY line
+"""
+
 DEDUP_LINES_JOB_SQL = """
 SELECT DISTINCT line FROM raw_lines WHERE file_name LIKE 'notes/%'
 """

@@ -121,6 +121,12 @@ cur AS (
   FROM steps
 )"""
 
+CURRENT_PURCHASE_TABLE_SQL = """
+SELECT txn_id, customer_id, txn_date, amount, channel, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY loaded_at DESC) AS rn FROM purchases)
+WHERE rn = 1
+"""
+
 PURCHASE_LATEST_VERSIONS_SQL = """
 SELECT txn_id, arg_max(customer_id, loaded_at) AS customer_id, arg_max(txn_date, loaded_at) AS txn_date,
        arg_max(amount, loaded_at) AS amount, arg_max(channel, loaded_at) AS channel,
