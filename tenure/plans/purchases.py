@@ -128,10 +128,10 @@ WHERE rn = 1
 """
 
 PURCHASE_LATEST_VERSIONS_SQL = """
-SELECT txn_id, arg_max(customer_id, loaded_at) AS customer_id, arg_max(txn_date, loaded_at) AS txn_date,
-       arg_max(amount, loaded_at) AS amount, arg_max(channel, loaded_at) AS channel,
-       max(loaded_at) AS loaded_at, CAST(count(DISTINCT loaded_at) AS BIGINT) AS n_versions
-FROM (SELECT DISTINCT * FROM purchases) GROUP BY txn_id
+SELECT txn_id, customer_id, txn_date, amount, channel, loaded_at, n_versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY loaded_at DESC) AS rn,
+         CAST(count(DISTINCT loaded_at) OVER (PARTITION BY txn_id) AS BIGINT) AS n_versions
+  FROM purchases) WHERE rn = 1
 """
 
 PURCHASE_EXACT_DEDUP_SQL = """

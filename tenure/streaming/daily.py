@@ -2,14 +2,16 @@
 
 The log is applied one load day (calendar day of ``loaded_at``) at a time in
 ascending order.  Each day's rows are reduced to the latest version per
-txn_id and stored as that day's partition of the target; the current table
-keeps, per txn_id, the row with the greatest loaded_at.  Because the
-latest-wins merge is associative and idempotent, re-applying a day after a
+txn_id (keyed by txn_id and load day) and stored in the target; the current
+table keeps, per txn_id, the row with the greatest loaded_at.  Because the
+latest-wins merge is associative and idempotent, re-applying days after a
 stop rewrites the same partition with the same rows.
 
 Days are committed in groups (``days_per_commit``): one Spark job writes the
-group's day partitions, then the last applied day is recorded.  A restart
-reads that record and continues with the next day.  The source is read with
+group's days into one partition named after its last day, then the last
+applied day is recorded.  A restart reads that record and continues with the
+next day; the pending days regroup from there exactly as before, so a
+replayed group overwrites its own partition.  The source is read with
 a ``loaded_at`` range filter, which Parquet statistics prune when the log is
 stored in load order.
 """
@@ -37,7 +39,7 @@ def last_applied_day(spark: SparkSession, state_path: str) -> dt.date | None:
 
 
 def apply_daily_batches(spark: SparkSession, log: DataFrame, target_path: str, state_path: str,
-                        days_per_commit: int = 31, stop_after_commits: int | None = None) -> DataFrame:
+                        days_per_commit: int = 92, stop_after_commits: int | None = None) -> DataFrame:
     """Upsert the log into ``target_path`` day by day; return the current table.
 
     ``stop_after_commits`` stops early (as a crash would) to exercise restarts.
@@ -59,8 +61,7 @@ def apply_daily_batches(spark: SparkSession, log: DataFrame, target_path: str, s
                  .select(*PURCHASE_COLUMNS).withColumn("load_day", load_day))
         reduced = latest_per_key(batch, ["txn_id", "load_day"], ["loaded_at"],
                                  PURCHASE_COLUMNS + ["load_day"])
-        (reduced.hint("rebalance", "load_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_day").parquet(target_path))
+        reduced.write.mode("overwrite").parquet(f"{target_path}/through={group[-1].isoformat()}")
         spark.createDataFrame([(group[-1],)], "last_day date").write.mode("overwrite").parquet(
             state_path)
         commits += 1
