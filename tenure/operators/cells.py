@@ -27,6 +27,9 @@ CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "ts", "seq"]
 
 
 def _order(order_cols: Sequence[str]) -> Column:
+    """The write order: a single column stays a plain (hash-aggregatable) value."""
+    if len(order_cols) == 1:
+        return F.col(order_cols[0])
     return F.struct(*[F.col(c) for c in order_cols])
 
 
