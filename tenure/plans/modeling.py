@@ -320,3 +320,63 @@ def kmeans_clustering_job(spark: SparkSession, data_dir: str, seed: int = 42) ->
     model = K.fit_kmeans(FE.to_vector(rows, "features", "vec"), features="vec", seed=seed)
     centres = K.ordered_centres(model)
     return K.assign_nearest(rows, centres).select("line_id", "cluster", "distance")
+
+
+# ----------------------------------------------------------------------------- job reports
+
+def survival_cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 12 smallest-label records scored by the refitted best cross-validated model."""
+    records = _survival_records(_lines(spark, data_dir))
+    _, model = survival_cv(spark, records, work_path(spark, "survival-cv-model"))
+    return first_predictions(model.transform(records), 12, 2)
+
+
+def _point_tree(spark: SparkSession, data_dir: str):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    points = L.accepted(L.parse_point_lines(_lines(spark, data_dir)), ["line_id", "features", "class"])
+    points = points.withColumn("features", array_to_vector("features"))
+    labeler = StringIndexer(inputCol="class", outputCol="indexed_label",
+                            stringOrderType="frequencyDesc").fit(points)
+    slots = VectorIndexer(inputCol="features", outputCol="indexed_features", maxCategories=3).fit(points)
+    rows = FE.keyed_split(slots.transform(labeler.transform(points)), "line_id",
+                          (0.7, 0.3), ("train", "test"), seed=42)
+    tree = DecisionTreeClassifier(featuresCol="indexed_features", labelCol="indexed_label",
+                                  maxDepth=5, maxBins=32, impurity="gini", seed=42)
+    return tree.fit(rows.where(F.col("split") == "train"))
+
+
+def point_tree_test_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline test error of the point classifier."""
+    return test_error(tree_classifier_job(spark, data_dir))
+
+
+def point_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits and leaves of the point classifier as a node table."""
+    return T.node_table(spark, _point_tree(spark, data_dir), ["x1", "x2"])
+
+
+def iris_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of test lines whose regressed class index is exactly right."""
+    scored = indexed_label_tree_job(spark, data_dir)
+    return scored.agg(F.count(F.lit(1)).alias("n"),
+                      F.avg(F.col("is_exact").cast("double")).alias("accuracy"))
+
+
+def hourly_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the 80/10/10 hourly split with the tree's test RMSE, MAE and R-squared."""
+    rows = FE.keyed_split(hourly_rows(_lines(spark, data_dir)), "line_id", (0.8, 0.1, 0.1),
+                          ("train", "validation", "test"), seed=42)
+    counts = rows.groupBy().pivot("split", ["train", "validation", "test"]).count()
+    scored = hourly_demand_tree_job(spark, data_dir)
+    metrics = M.regression_metrics(scored).select("rmse", "mae", "r2")
+    return counts.select(F.coalesce("train", F.lit(0)).alias("n_train"),
+                         F.coalesce("validation", F.lit(0)).alias("n_validation"),
+                         F.coalesce("test", F.lit(0)).alias("n_test")).crossJoin(metrics)
+
+
+def point_kmeans_centres(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Ordered centres, sizes and within-cluster cost of the point-line clustering."""
+    rows = point_token_rows(_lines(spark, data_dir))
+    model = K.fit_kmeans(FE.to_vector(rows, "features", "vec"), features="vec", seed=seed)
+    centres = K.ordered_centres(model)
+    return K.cluster_summary(spark, K.assign_nearest(rows, centres), centres)

@@ -246,6 +246,17 @@ def linear_holdout_tuning(spark: SparkSession, data_dir: str, seed: int = 12345)
     return table
 
 
+def linear_holdout_predictions(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
+    """Validation predictions of the best holdout setting, refitted on the training rows."""
+    from tenure.operators.tuning import holdout_grid
+    rows = FE.keyed_split(_vectors(complete_rows(stores(spark, data_dir)), "lifetime_days"),
+                          "store_id", (0.8, 0.2), ("train", "validation"), seed=seed)
+    grid = [(fi, en, it, reg) for fi in (True, False) for en in (0.0, 0.5, 1.0)
+            for it in (10, 100) for reg in (0.0, 0.3)]
+    _, _, predictions = holdout_grid(spark, rows, grid)
+    return predictions.select("store_id", "lifetime_days", "prediction")
+
+
 # ----------------------------------------------------------------------------- logistic
 
 def _logistic(df: DataFrame):
