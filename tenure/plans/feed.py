@@ -4,7 +4,9 @@ The loader is restartable: it records loaded files in a registry table and
 skips them on the next run.  Table rows and quarantined lines are written
 into partitions named after their source file with dynamic partition
 overwrite, so re-running a file that was cut off half-way rewrites exactly
-its own partitions and never duplicates rows.
+its own partitions and never duplicates rows.  Rows are clustered by source
+file before writing, so each landing file becomes one output file (a landing
+file's size bounds the task).
 """
 
 from __future__ import annotations
@@ -54,11 +56,13 @@ def load_purchase_feed(spark: SparkSession, lines: DataFrame, table_path: str,
     if existing is not None:
         fresh = fresh.join(existing.select("txn_id"), "txn_id", "left_anti")
     (fresh.select(*FEED_TABLE_COLUMNS, _file_key(F.col("file_name")).alias("file_key"))
+     .repartition("file_key")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_key").parquet(table_path))
     (parsed.where(~F.col("skipped") & F.col("reason").isNotNull())
      .select("line_id", "file_name", "line_no", "line", "reason",
              _file_key(F.col("file_name")).alias("file_key"))
+     .repartition("file_key")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_key").parquet(quarantine_path))
     feed.select("file_name").distinct().write.mode("append").parquet(registry_path)

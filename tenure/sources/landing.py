@@ -73,6 +73,18 @@ def _first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
     return expr
 
 
+def _split_stage(df: DataFrame, text: Column, sep: str = ",", drop_trailing: bool = False) -> DataFrame:
+    """Add ``_f``, the split fields, as its own projection.
+
+    Later expressions reference ``_f`` many times, including inside the
+    branches of the reason ``CASE``; computing it in a preceding projection
+    (which Catalyst keeps, since the split is not a cheap expression) makes
+    each line split once instead of once per reference.
+    """
+    fields = split_drop_trailing(text, sep) if drop_trailing else split_keep_empty(text, sep)
+    return df.withColumn("_f", fields)
+
+
 # --------------------------------------------------------------------------- survival records
 
 def parse_survival_lines(lines: DataFrame, folder: str = "aft", n_fields: int = 10,
@@ -84,77 +96,71 @@ def parse_survival_lines(lines: DataFrame, folder: str = "aft", n_fields: int =
     count), every field a finite number, label > 0 and censor 0 or 1
     (1 = event observed).  Output: line columns, label, censor, features, reason.
     """
-    fields = split_keep_empty(F.col("line"))
-    label, censor = _num(fields, label_pos), _num(fields, censor_pos)
+    f = F.col("_f")
+    typed = _split_stage(folder_lines(lines, folder), F.col("line")).select(
+        *LINE_COLUMNS, F.size(f).alias("_n"),
+        F.forall(f, lambda x: is_number(x)).alias("_numeric"),
+        _num(f, label_pos).alias("label"), _num(f, censor_pos).alias("censor"),
+        F.array(*[_num(f, p) for p in feature_pos]).alias("features"))
     reason = _first_failure([
-        ("field_count", F.size(fields) == n_fields),
-        ("number", F.forall(fields, lambda x: is_number(x))),
-        ("label", label > 0),
-        ("censor", censor.isin(0.0, 1.0)),
+        ("field_count", F.col("_n") == n_fields),
+        ("number", F.col("_numeric")),
+        ("label", F.col("label") > 0),
+        ("censor", F.col("censor").isin(0.0, 1.0)),
     ])
-    return (folder_lines(lines, folder)
-            .withColumn("_f", fields)
-            .select(*LINE_COLUMNS,
-                    _num(F.col("_f"), label_pos).alias("label"),
-                    _num(F.col("_f"), censor_pos).alias("censor"),
-                    F.array(*[_num(F.col("_f"), p) for p in feature_pos]).alias("features"),
-                    reason.alias("reason")))
+    return typed.select(*LINE_COLUMNS, "label", "censor", "features", reason.alias("reason"))
 
 
 def parse_opening_lines(lines: DataFrame, folder: str = "opening", n_fields: int = 11,
                         feature_pos: Sequence[int] = range(1, 9), label_pos: int = -2,
                         code_pos: int = 0) -> DataFrame:
     """Opening records ``code, f1..f8, label, flag``; fields 1-9 must be numbers."""
-    fields = split_keep_empty(F.col("line"))
-    numeric = [_field(fields, p) for p in list(feature_pos) + [label_pos]]
+    f = F.col("_f")
+    numeric = F.lit(True)
+    for p in list(feature_pos) + [label_pos]:
+        numeric = numeric & is_number(_field(f, p))
+    typed = _split_stage(folder_lines(lines, folder), F.col("line")).select(
+        *LINE_COLUMNS, F.size(f).alias("_n"), numeric.alias("_numeric"),
+        _field(f, code_pos).alias("code"),
+        F.array(*[_num(f, p) for p in feature_pos]).alias("features"),
+        _num(f, label_pos).alias("label"))
     reason = _first_failure([
-        ("field_count", F.size(fields) == n_fields),
-        ("number", F.array(*[is_number(x) for x in numeric]) == F.array(
-            *[F.lit(True)] * len(numeric))),
+        ("field_count", F.col("_n") == n_fields),
+        ("number", F.col("_numeric")),
     ])
-    return (folder_lines(lines, folder)
-            .select(*LINE_COLUMNS,
-                    _field(fields, code_pos).alias("code"),
-                    F.array(*[_num(fields, p) for p in feature_pos]).alias("features"),
-                    _num(fields, label_pos).alias("label"),
-                    reason.alias("reason")))
+    return typed.select(*LINE_COLUMNS, "code", "features", "label", reason.alias("reason"))
 
 
 # --------------------------------------------------------------------------- sparse vectors
 
 def parse_libsvm_lines(lines: DataFrame, folder: str = "libsvm", width: int = 12) -> DataFrame:
     """``label i:v ...`` with 1-based strictly ascending indices into a dense array."""
-    tokens = F.split(F.col("line"), " ", -1)
-    pairs = F.transform(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
-                        lambda t: F.struct(
-                            F.substring_index(t, ":", 1).alias("i_text"),
-                            F.when(F.instr(t, ":") > 0, F.substring_index(t, ":", -1)).alias("v_text"),
-                            t.alias("token")))
-    idx = F.transform(F.col("_pairs"), lambda p: p["i_text"].try_cast("int"))
-    well_formed = F.forall(F.col("_pairs"), lambda p: p["token"].rlike(
-        r"^[0-9]+:" + NUMBER_PATTERN[1:]))
-    in_range = F.forall(idx, lambda i: (i >= 1) & (i <= width))
+    tokens = F.col("_f")
+    pair_stage = _split_stage(folder_lines(lines, folder), F.col("line"), " ").select(
+        *LINE_COLUMNS, F.get(tokens, 0).alias("_label"),
+        F.transform(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
+                    lambda t: F.struct(
+                        F.substring_index(t, ":", 1).try_cast("int").alias("i"),
+                        F.when(F.instr(t, ":") > 0, F.substring_index(t, ":", -1))
+                        .try_cast("double").alias("v"),
+                        t.rlike(r"^[0-9]+:" + NUMBER_PATTERN[1:]).alias("ok"))).alias("_pairs"))
+    pairs = F.col("_pairs")
+    idx = F.transform(pairs, lambda p: p["i"])
     ascending = F.forall(F.sequence(F.lit(1), F.greatest(F.size(idx) - 1, F.lit(1))),
                          lambda k: (F.size(idx) < 2) | (F.get(idx, k) > F.get(idx, k - 1)))
     reason = _first_failure([
-        ("label", is_number(F.get(tokens, 0))),
-        ("pair", well_formed),
-        ("index_range", in_range),
+        ("label", is_number(F.col("_label"))),
+        ("pair", F.forall(pairs, lambda p: p["ok"])),
+        ("index_range", F.forall(idx, lambda i: (i >= 1) & (i <= width))),
         ("index_order", ascending),
     ])
     dense = F.transform(
         F.sequence(F.lit(1), F.lit(width)),
-        lambda j: F.aggregate(F.col("_pairs"), F.lit(0.0).cast("double"),
-                              lambda acc, p: acc + F.when(p["i_text"].try_cast("int") == j,
-                                                          p["v_text"].try_cast("double"))
-                              .otherwise(F.lit(0.0))))
-    return (folder_lines(lines, folder)
-            .withColumn("_pairs", pairs)
-            .withColumn("reason", reason)
-            .select(*LINE_COLUMNS,
-                    F.get(tokens, 0).try_cast("double").alias("label"),
-                    F.when(F.col("reason").isNull(), dense).alias("features"),
-                    "reason"))
+        lambda j: F.aggregate(pairs, F.lit(0.0).cast("double"),
+                              lambda acc, p: acc + F.when(p["i"] == j, p["v"]).otherwise(F.lit(0.0))))
+    return (pair_stage.withColumn("reason", reason)
+            .select(*LINE_COLUMNS, F.col("_label").try_cast("double").alias("label"),
+                    F.when(F.col("reason").isNull(), dense).alias("features"), "reason"))
 
 
 # --------------------------------------------------------------------------- hourly rentals
@@ -165,61 +171,61 @@ def parse_hourly_lines(lines: DataFrame, folder: str = "hour") -> DataFrame:
     Empty fields become null; a non-numeric field or a wrong field count
     rejects the line.  ``complete`` marks rows with no null field.
     """
-    fields = split_keep_empty(F.col("line"))
-    typed, checks = [], [("field_count", F.size(fields) == len(HOURLY_COLUMNS))]
+    f = F.col("_f")
+    date_shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+    typed, oks = [], []
     for pos, (name, dtype) in enumerate(HOURLY_COLUMNS):
-        raw = _field(fields, pos)
+        raw = _field(f, pos)
         if dtype == "date":
-            ok = raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(raw, "yyyy-MM-dd").isNotNull()
-            value = F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(raw, "yyyy-MM-dd"))
+            value = F.when(raw.rlike(date_shape), F.try_to_date(raw, "yyyy-MM-dd"))
         elif dtype == "double":
-            ok = is_number(raw)
-            value = F.when(ok, raw.try_cast("double"))
+            value = F.when(is_number(raw), raw.try_cast("double"))
         else:
-            ok = raw.rlike(INTEGER_PATTERN) & raw.try_cast(dtype).isNotNull()
             value = F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast(dtype))
-        checks.append((name, (raw == "") | ok))
         typed.append(value.alias(name))
-    reason = _first_failure(checks)
+        oks.append(((raw == "") | value.isNotNull()).alias(f"_ok_{name}"))
+    stage = (_split_stage(folder_lines(lines, folder).where(F.col("line_no") > 1), F.col("line"))
+             .select(*LINE_COLUMNS, F.size(f).alias("_n"), *typed, *oks))
+    reason = _first_failure([("field_count", F.col("_n") == len(HOURLY_COLUMNS))]
+                            + [(name, F.col(f"_ok_{name}")) for name, _ in HOURLY_COLUMNS])
     complete = F.lit(True)
     for name, _ in HOURLY_COLUMNS:
         complete = complete & F.col(name).isNotNull()
-    return (folder_lines(lines, folder)
-            .where(F.col("line_no") > 1)
-            .select(*LINE_COLUMNS, *typed, reason.alias("reason"))
-            .withColumn("complete", complete))
+    names = [name for name, _ in HOURLY_COLUMNS]
+    return stage.select(*LINE_COLUMNS, *names, reason.alias("reason"), complete.alias("complete"))
 
 
 # --------------------------------------------------------------------------- labelled points
 
 def parse_point_lines(lines: DataFrame, folder: str = "points") -> DataFrame:
     """Points ``x1,x2,class``: numbers in any form, class non-empty and kept as written."""
-    fields = split_keep_empty(F.col("line"))
+    f = F.col("_f")
+    stage = _split_stage(folder_lines(lines, folder), F.col("line")).select(
+        *LINE_COLUMNS, F.size(f).alias("_n"),
+        (is_number(_field(f, 0)) & is_number(_field(f, 1))).alias("_numeric"),
+        F.array(_num(f, 0), _num(f, 1)).alias("features"), _field(f, 2).alias("class"))
     reason = _first_failure([
-        ("field_count", F.size(fields) == 3),
-        ("number", is_number(_field(fields, 0)) & is_number(_field(fields, 1))),
-        ("class", F.length(_field(fields, 2)) > 0),
+        ("field_count", F.col("_n") == 3),
+        ("number", F.col("_numeric")),
+        ("class", F.length("class") > 0),
     ])
-    return (folder_lines(lines, folder)
-            .select(*LINE_COLUMNS,
-                    F.array(_num(fields, 0), _num(fields, 1)).alias("features"),
-                    _field(fields, 2).alias("class"),
-                    reason.alias("reason")))
+    return stage.select(*LINE_COLUMNS, "features", "class", reason.alias("reason"))
 
 
 def parse_iris_lines(lines: DataFrame, folder: str = "iris") -> DataFrame:
     """Iris-like ``x1,x2,x3,x4,class``: features are fields 1-3, field 4 is skipped."""
-    fields = split_keep_empty(F.col("line"))
+    f = F.col("_f")
+    stage = _split_stage(folder_lines(lines, folder), F.col("line")).select(
+        *LINE_COLUMNS, F.size(f).alias("_n"),
+        (is_number(_field(f, 0)) & is_number(_field(f, 1)) & is_number(_field(f, 2)))
+        .alias("_numeric"),
+        F.array(_num(f, 0), _num(f, 1), _num(f, 2)).alias("features"),
+        _field(f, 4).alias("class"))
     reason = _first_failure([
-        ("field_count", F.size(fields) == 5),
-        ("number", is_number(_field(fields, 0)) & is_number(_field(fields, 1))
-         & is_number(_field(fields, 2))),
+        ("field_count", F.col("_n") == 5),
+        ("number", F.col("_numeric")),
     ])
-    return (folder_lines(lines, folder)
-            .select(*LINE_COLUMNS,
-                    F.array(_num(fields, 0), _num(fields, 1), _num(fields, 2)).alias("features"),
-                    _field(fields, 4).alias("class"),
-                    reason.alias("reason")))
+    return stage.select(*LINE_COLUMNS, "features", "class", reason.alias("reason"))
 
 
 def numeric_tokens(lines: DataFrame, folders: Sequence[str] = ("points", "iris")) -> DataFrame:
@@ -232,9 +238,8 @@ def numeric_tokens(lines: DataFrame, folders: Sequence[str] = ("points", "iris")
     for folder in folders:
         c = F.col("file_name").startswith(f"{folder}/")
         cond = c if cond is None else cond | c
-    tokens = split_drop_trailing(F.col("line"))
-    kept = F.filter(tokens, lambda t: t.rlike(UNSIGNED_DECIMAL_PATTERN))
-    return (lines.select(*LINE_COLUMNS).where(cond)
+    kept = F.filter(F.col("_f"), lambda t: t.rlike(UNSIGNED_DECIMAL_PATTERN))
+    return (_split_stage(lines.select(*LINE_COLUMNS).where(cond), F.col("line"), drop_trailing=True)
             .select("line_id", F.transform(kept, lambda t: t.cast("double")).alias("features")))
 
 
@@ -249,18 +254,16 @@ def parse_token_lines(lines: DataFrame, folder: str = "tokens") -> DataFrame:
     mapped to its 32-bit JVM string hash.
     """
     text = F.replace(F.substring_index(F.col("line"), "\t", 1), F.lit(" "), F.lit(""))
-    tokens = split_drop_trailing(text)
+    tokens = F.col("_f")
     n = F.size(tokens)
     label_text = F.try_element_at(tokens, F.lit(1))
     body = F.when(n >= 3, F.slice(tokens, 2, n - 2)).otherwise(F.array().cast("array<string>"))
-    reason = _first_failure([
-        ("label", label_text.rlike(INTEGER_PATTERN) & label_text.try_cast("int").isNotNull()),
-    ])
-    return (folder_lines(lines, folder)
-            .select(*LINE_COLUMNS,
-                    label_text.try_cast("int").alias("label"),
-                    F.transform(body, lambda t: java_string_hash(t).cast("double")).alias("features"),
-                    reason.alias("reason")))
+    stage = _split_stage(folder_lines(lines, folder), text, drop_trailing=True).select(
+        *LINE_COLUMNS,
+        F.when(label_text.rlike(INTEGER_PATTERN), label_text.try_cast("int")).alias("label"),
+        F.transform(body, lambda t: java_string_hash(t).cast("double")).alias("features"))
+    reason = _first_failure([("label", F.col("label").isNotNull())])
+    return stage.select(*LINE_COLUMNS, "label", "features", reason.alias("reason"))
 
 
 # --------------------------------------------------------------------------- purchase feed
@@ -273,27 +276,28 @@ def parse_feed_lines(lines: DataFrame, folder: str = "feed") -> DataFrame:
     customer (non-empty, kept as written), txn_id (integer after trimming),
     date (a real calendar date after trimming), amount (decimal after trimming).
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    fields = split_keep_empty(text)
-    customer = _field(fields, 0)
-    txn_text, date_text, amount_text = (F.trim(_field(fields, i)) for i in (1, 2, 3))
-    txn_id = F.when(txn_text.rlike(INTEGER_PATTERN), txn_text.try_cast("bigint"))
-    date_ok = date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    txn_date = F.when(date_ok, F.try_to_date(date_text, "yyyy-MM-dd"))
-    amount = F.when(amount_text.rlike(DECIMAL_PATTERN), amount_text.try_cast("double"))
-    skipped = (text == "") | (text == FEED_HEADER)
-    reason = F.when(~skipped, _first_failure([
-        ("field_count", F.size(fields) == 4),
-        ("customer", F.length(customer) > 0),
-        ("txn_id", txn_id.isNotNull()),
-        ("date", txn_date.isNotNull()),
-        ("amount", amount.isNotNull()),
+    f = F.col("_f")
+    text_stage = folder_lines(lines, folder).withColumn(
+        "_text", F.regexp_replace(F.col("line"), "\r$", ""))
+    fields = _split_stage(text_stage, F.col("_text")).select(
+        *LINE_COLUMNS, "_text", F.size(f).alias("_n"), _field(f, 0).alias("customer_id"),
+        *[F.trim(_field(f, i)).alias(f"_t{i}") for i in (1, 2, 3)])
+    typed = fields.select(
+        *LINE_COLUMNS, "_n", "customer_id",
+        F.when(F.col("_t1").rlike(INTEGER_PATTERN), F.col("_t1").try_cast("bigint")).alias("txn_id"),
+        F.when(F.col("_t2").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+               F.try_to_date(F.col("_t2"), "yyyy-MM-dd")).alias("txn_date"),
+        F.when(F.col("_t3").rlike(DECIMAL_PATTERN), F.col("_t3").try_cast("double")).alias("amount"),
+        ((F.col("_text") == "") | (F.col("_text") == FEED_HEADER)).alias("skipped"))
+    reason = F.when(~F.col("skipped"), _first_failure([
+        ("field_count", F.col("_n") == 4),
+        ("customer", F.length("customer_id") > 0),
+        ("txn_id", F.col("txn_id").isNotNull()),
+        ("date", F.col("txn_date").isNotNull()),
+        ("amount", F.col("amount").isNotNull()),
     ]))
-    return (folder_lines(lines, folder)
-            .select(*LINE_COLUMNS,
-                    customer.alias("customer_id"), txn_id.alias("txn_id"),
-                    txn_date.alias("txn_date"), amount.alias("amount"),
-                    skipped.alias("skipped"), reason.alias("reason")))
+    return typed.select(*LINE_COLUMNS, "customer_id", "txn_id", "txn_date", "amount", "skipped",
+                        reason.alias("reason"))
 
 
 def valid_feed(parsed: DataFrame) -> DataFrame:
