@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,51 +113,104 @@ def family_sweep(spark: SparkSession, df: DataFrame, pairs: Sequence[tuple[str,
         rows, "family string, link string, status string, aic double, deviance double")
 
 
-def lasso_aic_path(spark: SparkSession, df: DataFrame, cols: Sequence[str], label: str = "label",
-                   n_alphas: int = 30, ratio: float = 1e-3, parallelism: int = 4) -> DataFrame:
-    """Lasso fits over a geometric penalty grid scored by the Akaike criterion.
+def centred_gram(df: DataFrame, cols: Sequence[str], label: str):
+    """Sufficient statistics of least squares from vectorized distributed passes.
+
+    Returns n, the column means, the centred cross-product matrix of the
+    columns, their centred cross-products with the label, and the label's
+    centred sum of squares.  ``Summarizer`` gives counts, means and variances
+    and ``Correlation`` the Pearson matrix, each a tree aggregation over
+    feature vectors; cross-products are correlation * sd_i * sd_j * (n - 1).
+    The result is features-by-features, independent of the row count.
+    """
+    names = list(cols) + [label]
+    vectors = VectorAssembler(inputCols=names, outputCol="_v").transform(
+        df.select(*[F.col(c).cast("double") for c in names])).select("_v")
+    stats = vectors.select(Summarizer.metrics("count", "mean", "variance")
+                           .summary(F.col("_v")).alias("s")).first()["s"]
+    n = int(stats["count"])
+    means = stats["mean"].toArray()
+    sd = np.sqrt(stats["variance"].toArray())
+    corr = Correlation.corr(vectors, "_v").first()[0].toArray()
+    corr = np.where(np.isfinite(corr), corr, 0.0)
+    full = corr * np.outer(sd, sd) * (n - 1)
+    p = len(cols)
+    return n, means, full[:p, :p], full[:p, p], full[p, p]
+
+
+def lasso_coordinate_descent(gram: np.ndarray, corr: np.ndarray, alpha: float,
+                             start: np.ndarray | None = None, tol: float = 1e-12,
+                             max_sweeps: int = 100000) -> np.ndarray:
+    """Minimise 0.5 b'Gb - c'b + alpha |b|_1 by cyclic coordinate descent.
+
+    With G = X'X / n and c = X'y / n over centred columns this is the lasso
+    (1/2n) RSS + alpha * sum |b| with a free intercept.  Stops when no
+    coefficient moves by more than ``tol`` relative to the largest one.
+    """
+    beta = np.zeros(len(corr)) if start is None else start.copy()
+    for _ in range(max_sweeps):
+        moved = 0.0
+        for j in range(len(corr)):
+            if gram[j, j] <= 0:
+                continue
+            rho = corr[j] - gram[j] @ beta + gram[j, j] * beta[j]
+            new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / gram[j, j]
+            moved = max(moved, abs(new - beta[j]))
+            beta[j] = new
+        if moved <= tol * max(1.0, float(np.max(np.abs(beta)))):
+            break
+    return beta
+
+
+def lasso_path(df: DataFrame, cols: Sequence[str], label: str = "label", n_alphas: int = 30,
+               ratio: float = 1e-3):
+    """Exact lasso solutions over a geometric penalty grid from one Gram matrix.
 
     The grid runs from alpha_max (the smallest penalty that zeroes every
-    coefficient, max_j |sum x_j (y - mean y)| / n) down to alpha_max * ratio.
-    Each fit minimises (1/2n) RSS + alpha * sum |beta| with an intercept and no
-    extra scaling.  AIC = n ln(2 pi s2) + RSS / s2 + 2 * n_nonzero, with s2 the
-    residual variance of the unpenalised least-squares fit.  Fits run
-    concurrently as separate Spark jobs over the cached input; the ``normal``
-    solver aggregates the Gram matrix in one pass and solves the L1 problem on
-    that features-by-features summary.
+    coefficient, max_j |sum (x_j - mean x_j)(y - mean y)| / n) down to
+    alpha_max * ratio.  Each solution minimises (1/2n) RSS + alpha * sum |beta|
+    with an intercept and no extra scaling, warm-started from the previous
+    penalty.  Returns n, the least-squares RSS, and a list of
+    (alpha, coefficients, intercept, rss).
     """
-    from tenure.operators.features import assemble_vector
-
-    data = assemble_vector(df.select(*cols, F.col(label).alias("label")), cols).select(
-        "features", "label").cache()
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.avg(label).alias("ybar")).first()
-    n, ybar = int(stats["n"]), float(stats["ybar"])
-    grads = df.agg(*[F.abs(F.sum(F.col(c) * (F.col(label) - F.lit(ybar)))).alias(c)
-                     for c in cols]).first()
-    alpha_max = max(float(grads[c]) for c in cols) / n
+    n, means, sxx, sxy, syy = centred_gram(df, cols, label)
+    gram, corr = sxx / n, sxy / n
+    alpha_max = float(np.max(np.abs(corr)))
     alphas = [alpha_max * ratio ** (i / (n_alphas - 1)) for i in range(n_alphas)]
 
-    ols = fit_linear(data, reg=0.0, solver="normal", standardization=False)
-    rss_ols = _rss(ols, data)
-    s2 = rss_ols / (n - len(cols) - 1)
+    def rss(beta):
+        return float(syy - 2 * beta @ sxy + beta @ sxx @ beta)
+
+    ols = np.linalg.lstsq(sxx, sxy, rcond=None)[0]
+    path, beta = [], None
+    for a in alphas:
+        beta = lasso_coordinate_descent(gram, corr, a, beta)
+        intercept = float(means[-1] - means[:-1] @ beta)
+        path.append((a, beta.copy(), intercept, max(rss(beta), 0.0)))
+    return n, max(rss(ols), 0.0), path
 
-    def one(alpha):
-        m = fit_linear(data, reg=alpha, elastic_net=1.0, max_iter=1000, tol=1e-12,
-                       standardization=False, solver="normal")
-        nz = int(sum(1 for v in m.coefficients.toArray() if v != 0.0))
-        rss = _rss(m, data)
-        return alpha, nz, rss, n * math.log(2 * math.pi * s2) + rss / s2 + 2 * nz
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(one, alphas))
-    data.unpersist()
+def lasso_aic_path(spark: SparkSession, df: DataFrame, cols: Sequence[str], label: str = "label",
+                   n_alphas: int = 30, ratio: float = 1e-3) -> DataFrame:
+    """Lasso penalties scored by the Akaike criterion; the lowest AIC is marked best.
+
+    AIC = n ln(2 pi s2) + RSS / s2 + 2 * n_nonzero, with s2 = RSS_ols / (n - p - 1)
+    the residual variance of the unpenalised least-squares fit.  The data is
+    read twice (means, then centred cross-products); every penalty is then
+    solved on the features-by-features summary, so the cost does not grow with
+    the grid.  Ties in AIC prefer the larger penalty.
+    """
+    data = df.select(*cols, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n, rss_ols, path = lasso_path(data, cols, label, n_alphas, ratio)
+    finally:
+        data.unpersist()
+    s2 = rss_ols / (n - len(cols) - 1)
+    results = []
+    for a, beta, _, rss in path:
+        nz = int(np.count_nonzero(beta))
+        results.append((a, nz, rss, n * math.log(2 * math.pi * s2) + rss / s2 + 2 * nz))
     best = min(results, key=lambda r: (r[3], -r[0]))
     rows = [(a, nz, rss, aic, a == best[0]) for a, nz, rss, aic in results]
     return spark.createDataFrame(
         rows, "alpha double, n_nonzero int, rss double, aic double, is_best boolean")
-
-
-def _rss(model, data: DataFrame) -> float:
-    scored = model.transform(data)
-    e = F.col("label") - F.col("prediction")
-    return float(scored.agg(F.sum(e * e)).first()[0])

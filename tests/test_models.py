@@ -237,6 +237,21 @@ def test_lasso_path_properties(spark, linear_data):
     assert path[-1]["rss"] <= path[0]["rss"]
 
 
+def test_lasso_path_matches_spark_lasso_and_row_rss(spark, linear_data):
+    df, x, y = linear_data
+    n, rss_ols, path = LM.lasso_path(df.select(*COLS, "label"), COLS, n_alphas=6)
+    want_ols = float(np.sum((y - np.c_[x, np.ones(len(y))] @ np.linalg.lstsq(
+        np.c_[x, np.ones(len(y))], y, rcond=None)[0]) ** 2))
+    assert abs(rss_ols - want_ols) < 1e-6 * want_ols
+    alpha, beta, intercept, rss = path[3]
+    model = LM.fit_linear(df, reg=alpha, elastic_net=1.0, max_iter=1000, tol=1e-12,
+                          standardization=False, solver="normal")
+    assert np.allclose(beta, model.coefficients.toArray(), rtol=1e-5, atol=1e-7)
+    assert abs(intercept - model.intercept) < 1e-5 * max(1.0, abs(intercept))
+    row_rss = float(np.sum((y - intercept - x @ beta) ** 2))
+    assert abs(rss - row_rss) < 1e-6 * row_rss
+
+
 def test_feature_scaling_and_splits(spark):
     df = spark.createDataFrame([(i, float(i % 7), float(i % 3) - 1) for i in range(1, 2001)],
                                "id bigint, u double, v double")
