@@ -19,6 +19,7 @@ from tenure.operators import sequences as S
 from tenure.plans.landing import FEED_LINES_SQL
 from tenure.session import work_path
 from tenure.sources import landing as L
+from tenure.sources.files import load_lines
 from tenure.sources.tables import read_table
 from tenure.sources.writers import write_lines
 
@@ -77,13 +78,15 @@ def purchase_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_markov_job(spark: SparkSession, lines_path: str, output_path: str,
-                   quarantine_path: str) -> DataFrame:
+                   quarantine_path: str, lines_format: str = "parquet") -> DataFrame:
     """Parse the feed, count state transitions and write ``from,to<TAB>n`` lines.
 
-    ``output_path`` must not exist.  Rejected feed lines are written to
-    ``quarantine_path`` with file_name, line_no and reason.
+    ``lines_path`` is a line table (Parquet) or, with ``lines_format='text'``,
+    a folder of landing text files.  ``output_path`` must not exist.  Rejected
+    feed lines are written to ``quarantine_path`` with file_name, line_no and
+    reason.
     """
-    lines = spark.read.parquet(lines_path)
+    lines = load_lines(spark, lines_path, lines_format)
     parsed = L.parse_feed_lines(lines)
     (parsed.where(~F.col("skipped") & F.col("reason").isNotNull())
      .select("file_name", "line_no", "line", "reason")

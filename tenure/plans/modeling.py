@@ -28,6 +28,7 @@ from tenure.operators import trees as T
 from tenure.operators import tuning as TU
 from tenure.session import work_path
 from tenure.sources import landing as L
+from tenure.sources.files import load_lines
 from tenure.sources.tables import read_table
 from tenure.sources.writers import load_model, save_model, write_records_csv
 
@@ -48,7 +49,7 @@ def _survival_records(lines: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------- lifetime workflow
 
 def run_lifetime_workflow(spark: SparkSession, lines_path: str, output_path: str,
-                          seed: int = 42) -> DataFrame:
+                          seed: int = 42, lines_format: str = "parquet") -> DataFrame:
     """Fit survival, tree and GLM models on 70% of survival records and compare them.
 
     Writes to ``output_path``: ``quarantine`` (rejected record lines),
@@ -57,7 +58,7 @@ def run_lifetime_workflow(spark: SparkSession, lines_path: str, output_path: str
     The target is the label whether censored or not, as in the original
     workflow; censored lifetimes bias every model's error the same way.
     """
-    lines = spark.read.parquet(lines_path)
+    lines = load_lines(spark, lines_path, lines_format)
     parsed = L.parse_survival_lines(lines)
     L.rejected(parsed).write.mode("errorifexists").parquet(f"{output_path}/quarantine")
     records = FE.keyed_split(
