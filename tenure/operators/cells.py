@@ -111,26 +111,15 @@ def lookup_cells(store: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer lookups: one row per (request, matching cell); misses give no row.
 
     A null family asks for the whole row and a null qualifier for the whole
-    family.  Requests are split by which parts they name, so each part is an
-    equi-join on exactly the keys it constrains.
+    family.  Requests join the store on row_key alone (every request names
+    one) and the optional family and qualifier act as a filter, so the store
+    is computed once.  A row holds few cells, so even a hot row key joins a
+    small set; adaptive execution splits a skewed request partition.
     """
     req = requests.select("request_id", F.col("row_key").alias("_rk"),
                           F.col("family").alias("_fam"), F.col("qualifier").alias("_qual"))
-    fam_set, qual_set = F.col("_fam").isNotNull(), F.col("_qual").isNotNull()
-    kinds = [
-        (fam_set & qual_set, ["row_key", "family", "qualifier"]),
-        (fam_set & ~qual_set, ["row_key", "family"]),
-        (~fam_set & qual_set, ["row_key", "qualifier"]),
-        (~fam_set & ~qual_set, ["row_key"]),
-    ]
-    alias = {"row_key": "_rk", "family": "_fam", "qualifier": "_qual"}
-    parts = []
-    for cond, keys in kinds:
-        side = req.where(cond)
-        on = [store[k] == side[alias[k]] for k in keys]
-        parts.append(side.join(store, on, "inner")
-                     .select("request_id", "row_key", "family", "qualifier", "value", "ts"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    matches = ((F.col("_fam").isNull() | (F.col("_fam") == F.col("family")))
+               & (F.col("_qual").isNull() | (F.col("_qual") == F.col("qualifier"))))
+    return (req.join(store, req["_rk"] == store["row_key"], "inner")
+            .where(matches)
+            .select("request_id", "row_key", "family", "qualifier", "value", "ts"))

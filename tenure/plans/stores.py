@@ -87,7 +87,7 @@ def index_district_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = model.labelsArray[0]
     index = spark.createDataFrame([(d, float(i)) for i, d in enumerate(labels)],
                                   "district string, district_index double")
-    return counts.join(F.broadcast(index), "district").select("district", "n_rows", "district_index")
+    return counts.join(index, "district").select("district", "n_rows", "district_index")
 
 
 def index_categorical_slots(spark: SparkSession, data_dir: str) -> DataFrame:
