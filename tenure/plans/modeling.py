@@ -279,18 +279,24 @@ def libsvm_tree_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.lit(int(model.numNodes)).alias("num_nodes"))
 
 
-def hourly_rows(lines: DataFrame) -> DataFrame:
-    """Complete, valid hourly rows with an 11-value feature vector and cnt as label."""
+def hourly_rows(lines: DataFrame, require_all: bool = True) -> DataFrame:
+    """Valid hourly rows with an 11-value feature vector and cnt as label.
+
+    With ``require_all`` no field may be empty; otherwise only the features,
+    the label and the row number must be present.
+    """
     parsed = L.parse_hourly_lines(lines)
-    rows = parsed.where(F.col("reason").isNull() & F.col("complete"))
+    needed = F.col("complete") if require_all else FE.all_present(
+        L.HOURLY_FEATURES + ["cnt", "instant"])
+    rows = parsed.where(F.col("reason").isNull() & needed)
     return (FE.assemble_vector(rows, L.HOURLY_FEATURES)
             .withColumn("label", F.col("cnt").cast("double")))
 
 
 def hourly_demand_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-10 tree of hourly demand on an 80/10/10 split; per-row test errors."""
-    rows = FE.keyed_split(hourly_rows(_lines(spark, data_dir)), "line_id", (0.8, 0.1, 0.1),
-                          ("train", "validation", "test"), seed=42)
+    rows = FE.keyed_split(hourly_rows(_lines(spark, data_dir), require_all=False), "line_id",
+                          (0.8, 0.1, 0.1), ("train", "validation", "test"), seed=42)
     model = DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=10,
                                   maxBins=10, impurity="variance", seed=42).fit(
         rows.where(F.col("split") == "train"))
@@ -365,8 +371,8 @@ def iris_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the 80/10/10 hourly split with the tree's test RMSE, MAE and R-squared."""
-    rows = FE.keyed_split(hourly_rows(_lines(spark, data_dir)), "line_id", (0.8, 0.1, 0.1),
-                          ("train", "validation", "test"), seed=42)
+    rows = FE.keyed_split(hourly_rows(_lines(spark, data_dir), require_all=False), "line_id",
+                          (0.8, 0.1, 0.1), ("train", "validation", "test"), seed=42)
     counts = rows.groupBy().pivot("split", ["train", "validation", "test"]).count()
     scored = hourly_demand_tree_job(spark, data_dir)
     metrics = M.regression_metrics(scored).select("rmse", "mae", "r2")

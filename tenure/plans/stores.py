@@ -81,9 +81,9 @@ def store_feature_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_district_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """District index by descending row count, ties in binary string order."""
     from tenure.plans.landing import class_index
-    counts = (stores(spark, data_dir).where(F.col("district").isNotNull())
-              .groupBy("district").agg(F.count(F.lit(1)).alias("n_rows")))
-    model = class_index(counts.select("district"), "district", "district_index")
+    named = stores(spark, data_dir).select("district").where(F.col("district").isNotNull())
+    counts = named.groupBy("district").agg(F.count(F.lit(1)).alias("n_rows"))
+    model = class_index(named, "district", "district_index")
     labels = model.labelsArray[0]
     index = spark.createDataFrame([(d, float(i)) for i, d in enumerate(labels)],
                                   "district string, district_index double")
@@ -185,7 +185,8 @@ def glm_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the GLM, load it back and score every kept row with both."""
-    rows = _vectors(survival_rows(stores(spark, data_dir)), "lifetime_days")
+    rows = _vectors(complete_rows(stores(spark, data_dir)).where(F.col("closed").isNotNull()),
+                    "lifetime_days")
     model = LM.fit_glm(rows, reg=GLM_PENALTY)
     path = save_model(model, work_path(spark, "glm-model"), overwrite=True)
     reloaded = load_model(GeneralizedLinearRegressionModel, path)
@@ -289,8 +290,8 @@ def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- clustering
 
 def _kmeans(spark: SparkSession, data_dir: str):
-    rows = FE.complete_rows(stores(spark, data_dir), STORE_FEATURES).select(
-        "store_id", *STORE_FEATURES).distinct()
+    rows = FE.complete_rows(stores(spark, data_dir), STORE_FEATURES).distinct().select(
+        "store_id", *STORE_FEATURES)
     scaled = FE.assemble_array(FE.standardise_columns(rows, STORE_FEATURES), STORE_FEATURES)
     model = K.fit_kmeans(FE.to_vector(scaled, "features", "vec"), features="vec")
     centres = K.ordered_centres(model)
