@@ -55,8 +55,8 @@ def run_lifetime_workflow(spark: SparkSession, lines_path: str, output_path: str
     Writes to ``output_path``: ``quarantine`` (rejected record lines),
     ``models/<name>`` (each fitted model, reloaded for scoring) and
     ``predictions`` (CSV part files of test predictions keyed by line_id).
-    The target is the label whether censored or not, as in the original
-    workflow; censored lifetimes bias every model's error the same way.
+    The target is the label whether censored or not; censored lifetimes bias
+    every model's error in the same direction.
     """
     lines = load_lines(spark, lines_path, lines_format)
     parsed = L.parse_survival_lines(lines)

@@ -14,7 +14,7 @@ from tenure.functions.strings import java_string_hash, split_drop_trailing, spli
 
 
 def jvm_hash(s: str) -> int:
-    """Brute-force reference: 31*h + unit over UTF-16 code units, as a signed int."""
+    """Brute-force version: 31*h + unit over UTF-16 code units, as a signed int."""
     data = s.encode("utf-16-be")
     h = 0
     for i in range(0, len(data), 2):

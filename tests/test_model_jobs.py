@@ -77,7 +77,7 @@ def test_token_model_reloads_identically(spark, mid_dir):
     assert all(w["feature"] >= 1 for w in top)
 
 
-def test_hashed_tokens_match_reference_hash(spark, mid_dir):
+def test_hashed_tokens_match_brute_force_hash(spark, mid_dir):
     rows = L.parse_token_lines(read_table(spark, mid_dir, "raw_lines")).where(
         F.col("reason").isNull()).collect()
     from tests.test_functions import jvm_hash
