@@ -14,7 +14,8 @@ from tenure.operators import dedup as D
 from tenure.session import work_path
 from tenure.sources import landing as L
 from tenure.sources.tables import read_table
-from tenure.sources.writers import read_lines, read_records_csv, write_lines, write_records_csv
+from tenure.sources.files import read_lines
+from tenure.sources.writers import read_records_csv, write_lines, write_records_csv
 
 SEASONS = {1: "spring", 2: "summer", 3: "autumn", 4: "winter"}
 HOLIDAYS = {0: "workweek", 1: "holiday"}
