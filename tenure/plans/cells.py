@@ -85,3 +85,8 @@ SELECT r.request_id, c.row_key, c.family, c.qualifier, c.value, c.ts
 FROM cell_requests r JOIN store c ON c.row_key = r.row_key
   AND (r.family IS NULL OR r.family = c.family) AND (r.qualifier IS NULL OR r.qualifier = c.qualifier)
 """
+
+CELL_PUT_REJECTS_SQL = """
+SELECT *, 'unknown_family' AS reason FROM cell_writes
+WHERE op = 'put' AND (family IS NULL OR family NOT IN ('info', 'stats'))
+"""

@@ -299,3 +299,13 @@ d AS (SELECT line_id, instant,
 SELECT line_id, instant, array_to_string(parts, ', ') AS description FROM d
 WHERE len(list_filter(parts, lambda x: x IS NULL)) = 0
 """
+
+DECODE_CLASS_INDICES_SQL = f"""
+WITH f AS (SELECT string_split(line, ',') AS a FROM raw_lines WHERE file_name LIKE 'points/%'),
+v AS (SELECT a[3] AS class FROM f WHERE len(a) = 3 AND regexp_matches(a[1], {_NUM})
+        AND regexp_matches(a[2], {_NUM}) AND length(a[3]) > 0),
+idx AS (SELECT class, row_number() OVER (ORDER BY count(*) DESC, class) - 1 AS i FROM v GROUP BY class)
+SELECT CAST(i AS DOUBLE) AS prediction, class AS predicted_class FROM idx
+UNION ALL
+SELECT i + 0.5 AS prediction, class AS predicted_class FROM idx
+"""

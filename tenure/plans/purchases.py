@@ -185,3 +185,10 @@ SELECT txn_id, customer_id, amount,
        CASE WHEN next_date IS NULL THEN 0.0 ELSE 1.0 END AS censor
 FROM states CROSS JOIN m WHERE coalesce(next_date, last_day) > txn_date
 """
+
+CUSTOMER_STATE_SEQUENCES_SQL = f"""
+WITH {CURRENT_PURCHASES_SQL}
+SELECT customer_id, CAST(count(*) AS BIGINT) AS n_purchases,
+       list(state ORDER BY txn_date, txn_id) FILTER (WHERE state IS NOT NULL) AS states
+FROM states GROUP BY customer_id HAVING count(*) >= 2
+"""

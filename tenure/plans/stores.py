@@ -349,3 +349,46 @@ def lasso_aic_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = FE.unit_norm_columns(noisy, cols)
     return LM.lasso_aic_path(spark, scaled, cols, label="lifetime_days")
 
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+_FEATURE_LIST = ", ".join(STORE_FEATURES)
+_ALL_FEATURES_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in STORE_FEATURES)
+
+
+def _keyed_uniform_sql(key: str, seed: str) -> str:
+    return f"((CAST(('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8)) AS UBIGINT) + 0.5) / 4294967296.0)"
+
+
+REGISTER_VIEW_QUERY_SQL = "SELECT * FROM store_lifetimes"
+
+ASSEMBLE_STORE_FEATURES_SQL = f"""
+SELECT store_id, [{_FEATURE_LIST}] AS features, lifetime_days, closed
+FROM store_lifetimes WHERE {_ALL_FEATURES_PRESENT}
+"""
+
+STORE_FEATURE_QUARANTINE_SQL = f"SELECT * FROM store_lifetimes WHERE NOT ({_ALL_FEATURES_PRESENT})"
+
+UNIT_NORM_COLUMNS_SQL = f"""
+WITH rows AS (SELECT * FROM store_lifetimes WHERE {_ALL_FEATURES_PRESENT}),
+norms AS (SELECT {", ".join(f"sqrt(sum({c} * {c})) AS n_{c}" for c in STORE_FEATURES)} FROM rows)
+SELECT store_id, {", ".join(f"CASE WHEN n_{c} = 0 THEN 0.0 ELSE {c} / n_{c} END AS {c}" for c in STORE_FEATURES)}
+FROM rows CROSS JOIN norms
+"""
+
+INDEX_DISTRICT_LABELS_SQL = """
+SELECT district, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, district) - 1 AS DOUBLE) AS district_index
+FROM store_lifetimes WHERE district IS NOT NULL GROUP BY district
+"""
+
+KEYED_SPLIT_SQL = f"""
+SELECT store_id, CASE WHEN {_keyed_uniform_sql("store_id", "42")} < 0.7 THEN 'train' ELSE 'test' END AS split
+FROM store_lifetimes
+"""
+
+ADD_NOISE_COLUMNS_SQL = "SELECT store_id, " + ", ".join(
+    f"sqrt(-2.0 * ln({_keyed_uniform_sql('store_id', f'42:{j}:radius')})) * "
+    f"cos(2.0 * pi() * {_keyed_uniform_sql('store_id', f'42:{j}:angle')}) AS noise_{j}"
+    for j in range(1, 15)) + " FROM store_lifetimes"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from tenure.plans import cells, feed, landing, purchases
+from tenure.plans import cells, feed, landing, purchases, stores
 from tenure.streaming import daily
 from tests.oracle import assert_same
 
@@ -40,6 +40,16 @@ PAIRS = [
     (landing.purchase_feed_rejects, landing.PURCHASE_FEED_REJECTS_SQL),
     (feed.purchase_feed_load, feed.PURCHASE_FEED_LOAD_SQL),
     (feed.markov_transition_job, feed.MARKOV_TRANSITION_JOB_SQL),
+    (purchases.customer_state_sequences, purchases.CUSTOMER_STATE_SEQUENCES_SQL),
+    (landing.decode_class_indices, landing.DECODE_CLASS_INDICES_SQL),
+    (stores.register_view_query, stores.REGISTER_VIEW_QUERY_SQL),
+    (stores.assemble_store_features, stores.ASSEMBLE_STORE_FEATURES_SQL),
+    (stores.store_feature_quarantine, stores.STORE_FEATURE_QUARANTINE_SQL),
+    (stores.unit_norm_columns, stores.UNIT_NORM_COLUMNS_SQL),
+    (stores.index_district_labels, stores.INDEX_DISTRICT_LABELS_SQL),
+    (stores.keyed_split, stores.KEYED_SPLIT_SQL),
+    (stores.add_noise_columns, stores.ADD_NOISE_COLUMNS_SQL),
+    (cells.cell_put_rejects, cells.CELL_PUT_REJECTS_SQL),
 ]
 
 
