@@ -309,3 +309,70 @@ SELECT CAST(i AS DOUBLE) AS prediction, class AS predicted_class FROM idx
 UNION ALL
 SELECT i + 0.5 AS prediction, class AS predicted_class FROM idx
 """
+
+SURVIVAL_LINE_REJECTS_SQL = f"""
+SELECT * FROM (
+  SELECT line_id, file_name, line_no, line,
+    CASE WHEN len(a) <> 10 THEN 'field_count'
+         WHEN len(list_filter(a, lambda x: NOT regexp_matches(x, {_NUM}))) > 0 THEN 'number'
+         WHEN NOT (CAST(a[1] AS DOUBLE) > 0) THEN 'label'
+         WHEN CAST(a[10] AS DOUBLE) NOT IN (0, 1) THEN 'censor' END AS reason
+  FROM (SELECT *, string_split(line, ',') AS a FROM raw_lines WHERE file_name LIKE 'aft/%'))
+WHERE reason IS NOT NULL
+"""
+
+_INT = "'^[+-]?[0-9]+$'"
+_HOURLY_INT_FIELDS = [(3, "season"), (4, "yr"), (5, "mnth"), (6, "hr"), (7, "holiday"), (8, "weekday"),
+                      (9, "workingday"), (10, "weathersit"), (15, "casual"), (16, "registered"), (17, "cnt")]
+_HOURLY_DOUBLE_FIELDS = [(11, "temp"), (12, "atemp"), (13, "hum"), (14, "windspeed")]
+
+READ_HOURLY_CSV_SQL = f"""
+WITH f AS (SELECT line_id, string_split(line, ',') AS a FROM raw_lines
+           WHERE file_name LIKE 'hour/%' AND line_no > 1),
+v AS (SELECT * FROM f WHERE len(a) = 17
+  AND (a[1] = '' OR regexp_matches(a[1], {_INT}))
+  AND (a[2] = '' OR (regexp_matches(a[2], '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND TRY_CAST(a[2] AS DATE) IS NOT NULL))
+  AND {" AND ".join(f"(a[{i}] = '' OR regexp_matches(a[{i}], {_INT}))" for i, _ in _HOURLY_INT_FIELDS)}
+  AND {" AND ".join(f"(a[{i}] = '' OR regexp_matches(a[{i}], {_NUM}))" for i, _ in _HOURLY_DOUBLE_FIELDS)})
+SELECT line_id, CAST(NULLIF(a[1], '') AS BIGINT) AS instant, CAST(NULLIF(a[2], '') AS DATE) AS dteday,
+  {", ".join(f"CAST(NULLIF(a[{i}], '') AS INTEGER) AS {n}" for i, n in _HOURLY_INT_FIELDS[:8])},
+  {", ".join(f"CAST(NULLIF(a[{i}], '') AS DOUBLE) AS {n}" for i, n in _HOURLY_DOUBLE_FIELDS)},
+  {", ".join(f"CAST(NULLIF(a[{i}], '') AS INTEGER) AS {n}" for i, n in _HOURLY_INT_FIELDS[8:])}
+FROM v
+"""
+
+READ_LIBSVM_LINES_SQL = f"""
+WITH f AS (SELECT line_id, string_split(line, ' ') AS t FROM raw_lines WHERE file_name LIKE 'libsvm/%'),
+q AS (SELECT line_id, t[1] AS lab, t[2:] AS pairs,
+        list_transform(t[2:], lambda x: TRY_CAST(split_part(x, ':', 1) AS INTEGER)) AS idx,
+        list_transform(t[2:], lambda x: TRY_CAST(split_part(x, ':', 2) AS DOUBLE)) AS val FROM f),
+ok AS (SELECT * FROM q WHERE regexp_matches(lab, {_NUM})
+  AND len(list_filter(pairs, lambda x: NOT regexp_matches(x, '^[0-9]+:[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'))) = 0
+  AND len(list_filter(idx, lambda i: i < 1 OR i > 12)) = 0
+  AND (len(idx) < 2 OR len(list_filter(range(2, len(idx) + 1), lambda k: idx[k] <= idx[k - 1])) = 0))
+SELECT line_id, CAST(lab AS DOUBLE) AS label,
+  [coalesce(list_sum(list_transform(range(1, len(idx) + 1), lambda k: CASE WHEN idx[k] = j THEN val[k] ELSE 0.0 END)), 0.0)
+   FOR j IN range(1, 13)] AS features
+FROM ok
+"""
+
+# The JVM string hash in SQL: UTF-16 code units (surrogate pairs above U+FFFF), folded as h = 31h + u.
+_UTF16_HASH_SQL = """(list_reduce(list_prepend(0::BIGINT, flatten(list_transform(list_filter(string_split({tok}, ''), lambda c: c <> ''),
+    lambda c: CASE WHEN unicode(c) > 65535
+                   THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
+                   ELSE [unicode(c)] END))), lambda h, u: (h * 31 + u) % 4294967296))"""
+
+HASHED_TOKEN_FEATURES_SQL = f"""
+WITH t AS (SELECT line_id, replace(split_part(line, chr(9), 1), ' ', '') AS x
+           FROM raw_lines WHERE file_name LIKE 'tokens/%'),
+s AS (SELECT line_id, CASE WHEN x <> '' AND regexp_replace(x, ',+$', '') = '' THEN []::VARCHAR[]
+                           ELSE string_split(regexp_replace(x, ',+$', ''), ',') END AS tokens FROM t),
+v AS (SELECT line_id, tokens FROM s
+      WHERE regexp_matches(tokens[1], {_INT}) AND TRY_CAST(tokens[1] AS INTEGER) IS NOT NULL)
+SELECT line_id, CAST(tokens[1] AS INTEGER) AS label,
+  list_transform(CASE WHEN len(tokens) >= 3 THEN tokens[2:len(tokens) - 1] ELSE []::VARCHAR[] END,
+    lambda tok: CAST(CASE WHEN {_UTF16_HASH_SQL.format(tok="tok")} >= 2147483648
+                          THEN {_UTF16_HASH_SQL.format(tok="tok")} - 4294967296
+                          ELSE {_UTF16_HASH_SQL.format(tok="tok")} END AS DOUBLE)) AS features
+FROM v
+"""

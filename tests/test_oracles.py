@@ -50,6 +50,10 @@ PAIRS = [
     (stores.keyed_split, stores.KEYED_SPLIT_SQL),
     (stores.add_noise_columns, stores.ADD_NOISE_COLUMNS_SQL),
     (cells.cell_put_rejects, cells.CELL_PUT_REJECTS_SQL),
+    (landing.survival_line_rejects, landing.SURVIVAL_LINE_REJECTS_SQL),
+    (landing.read_hourly_csv, landing.READ_HOURLY_CSV_SQL),
+    (landing.read_libsvm_lines, landing.READ_LIBSVM_LINES_SQL),
+    (landing.hashed_token_features, landing.HASHED_TOKEN_FEATURES_SQL),
 ]
 
 
