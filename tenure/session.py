@@ -66,5 +66,9 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's configured shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    """The session's shuffle partition count, or the default parallelism if not numeric."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    try:
+        return max(int(value), 1)
+    except ValueError:
+        return max(spark.sparkContext.defaultParallelism, 1)
