@@ -102,3 +102,21 @@ def test_stream_transition_counts_equal_batch_counts(spark, mid_dir, scratch):
     want = S.transition_counts(S.purchase_sequence(P.current_purchases(log)))
     cols = ["from_state", "to_state", "n"]
     assert as_set(got, cols) == as_set(want, cols)
+
+
+def test_stream_transition_counts_resume_without_double_counting(spark, small_dir, scratch):
+    log = read_table(spark, small_dir, "purchases")
+    src = f"{scratch}/landing"
+    days = F.to_date("loaded_at")
+    bounds = [D(2021, 1, 1), D(2022, 1, 1), D(2023, 6, 1), D(2030, 1, 1)]
+    paths = (f"{scratch}/t", f"{scratch}/k", f"{scratch}/c")
+    for i in range(2):
+        land(log.where((days >= F.lit(bounds[i])) & (days < F.lit(bounds[i + 1]))), src, i)
+    jobs.stream_transition_counts(spark, f"{src}/*", *paths)
+    land(log.where(days >= F.lit(bounds[2])), src, 2)
+    got = jobs.stream_transition_counts(spark, f"{src}/*", *paths)
+    want = S.transition_counts(S.purchase_sequence(P.current_purchases(log)))
+    cols = ["from_state", "to_state", "n"]
+    assert as_set(got, cols) == as_set(want, cols)
+    batches = {r["batch"] for r in spark.read.parquet(paths[1]).select("batch").distinct().collect()}
+    assert batches == {0, 1, 2}
