@@ -1,16 +1,18 @@
 """Purchase feed loading and the end-to-end Markov transition job.
 
 The loader is restartable: it records loaded files in a registry table and
-skips them on the next run.  Table rows and quarantined lines are written
-into partitions named after their source file with dynamic partition
-overwrite, so re-running a file that was cut off half-way rewrites exactly
-its own partitions and never duplicates rows.  Rows are clustered by source
-file before writing, so each landing file becomes one output file (a landing
-file's size bounds the task).
+skips them on the next run.  Each run writes its table rows and quarantined
+lines into one partition named after the set of files it loads, and appends
+the file names to the registry last.  A run stopped before the registry
+append is replayed with the same files, so it overwrites the same partition
+instead of duplicating rows.
 """
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -26,10 +28,6 @@ from tenure.sources.writers import write_lines
 FEED_TABLE_COLUMNS = ["txn_id", "customer_id", "txn_date", "amount", "file_name", "line_no"]
 
 
-def _file_key(col):
-    return F.regexp_replace(col, "[^A-Za-z0-9._-]", "_")
-
-
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -41,33 +39,37 @@ def load_purchase_feed(spark: SparkSession, lines: DataFrame, table_path: str,
                        quarantine_path: str, registry_path: str) -> DataFrame:
     """Load feed files not yet in the registry; return the purchase table.
 
-    New valid rows whose txn_id is already in the table (from an earlier
-    file) are not loaded again; within the new files the smallest line_id
-    wins.  Rejected lines go to the quarantine with their reason.  The
-    registry is appended last, so a stop before it only causes the same files
-    to be rewritten idempotently on restart.
+    New valid rows whose txn_id is already in the table (from an earlier run)
+    are not loaded again; within the new files the smallest line_id wins.
+    Rejected lines go to the quarantine with their reason.  The run's
+    partition name is a digest of its sorted file names (a list of landing
+    files, metadata-sized).
     """
     feed = L.folder_lines(lines, "feed")
     registry = _read_or_none(spark, registry_path)
     if registry is not None:
         feed = feed.join(registry.select("file_name"), "file_name", "left_anti")
-    parsed = L.parse_feed_lines(feed)
-    fresh = L.first_line_per_txn(L.valid_feed(parsed))
-    existing = _read_or_none(spark, table_path)
-    if existing is not None:
-        fresh = fresh.join(existing.select("txn_id"), "txn_id", "left_anti")
-    (fresh.select(*FEED_TABLE_COLUMNS, _file_key(F.col("file_name")).alias("file_key"))
-     .repartition("file_key")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_key").parquet(table_path))
-    (parsed.where(~F.col("skipped") & F.col("reason").isNotNull())
-     .select("line_id", "file_name", "line_no", "line", "reason",
-             _file_key(F.col("file_name")).alias("file_key"))
-     .repartition("file_key")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_key").parquet(quarantine_path))
-    feed.select("file_name").distinct().write.mode("append").parquet(registry_path)
-    return spark.read.parquet(table_path).select(*FEED_TABLE_COLUMNS)
+    files = sorted(r["file_name"] for r in feed.select("file_name").distinct().collect())
+    if files:
+        run = hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()[:16]
+        parsed = L.parse_feed_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = L.first_line_per_txn(L.valid_feed(parsed)).select(*FEED_TABLE_COLUMNS)
+        existing = _read_or_none(spark, table_path)
+        if existing is not None:
+            earlier = existing.where(F.col("run") != run).select("txn_id")
+            fresh = fresh.join(earlier, "txn_id", "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{table_path}/run={run}")
+        (parsed.where(~F.col("skipped") & F.col("reason").isNotNull())
+         .select("line_id", "file_name", "line_no", "line", "reason")
+         .write.mode("overwrite").parquet(f"{quarantine_path}/run={run}"))
+        (spark.createDataFrame([(f, run) for f in files], "file_name string, run string")
+         .write.mode("append").parquet(registry_path))
+        parsed.unpersist()
+    loaded = _read_or_none(spark, table_path)
+    if loaded is None:
+        return spark.createDataFrame([], "txn_id bigint, customer_id string, txn_date date, "
+                                         "amount double, file_name string, line_no bigint")
+    return loaded.select(*FEED_TABLE_COLUMNS)
 
 
 def purchase_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +89,18 @@ def run_markov_job(spark: SparkSession, lines_path: str, output_path: str,
     reason.
     """
     lines = load_lines(spark, lines_path, lines_format)
-    parsed = L.parse_feed_lines(lines)
+    parsed = L.parse_feed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     (parsed.where(~F.col("skipped") & F.col("reason").isNotNull())
      .select("file_name", "line_no", "line", "reason")
      .write.mode("errorifexists").parquet(quarantine_path))
     purchases = L.first_line_per_txn(L.valid_feed(parsed))
     counts = S.transition_counts(S.purchase_sequence(purchases))
     write_lines(counts, output_path, template="%s,%s\t%d", cols=["from_state", "to_state", "n"])
-    return counts
+    parsed.unpersist()
+    return spark.read.option("lineSep", "\n").text(output_path).select(
+        F.split("value", "[,\t]").alias("_p")).select(
+        F.get("_p", 0).alias("from_state"), F.get("_p", 1).alias("to_state"),
+        F.get("_p", 2).cast("bigint").alias("n"))
 
 
 def markov_transition_job(spark: SparkSession, data_dir: str) -> DataFrame:

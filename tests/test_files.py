@@ -68,3 +68,19 @@ def test_markov_job_reads_text_files_like_the_table(spark, small_dir, scratch):
     q1 = sorted(map(tuple, spark.read.parquet(f"{scratch}/q1").select("file_name", "line_no", "reason").collect()))
     q2 = sorted(map(tuple, spark.read.parquet(f"{scratch}/q2").select("file_name", "line_no", "reason").collect()))
     assert q1 == q2
+
+
+def test_feed_loader_skips_loaded_files_and_replays_idempotently(spark, scratch):
+    from tenure.plans.feed import load_purchase_feed
+    # made-up feed files for the test
+    write(f"{scratch}/land/feed/a.csv", "C1,1,2024-01-01,5\nC1,2,2024-01-40,5\n")
+    paths = (f"{scratch}/t", f"{scratch}/q", f"{scratch}/r")
+    first = load_purchase_feed(spark, FS.read_landing_files(spark, f"{scratch}/land"), *paths)
+    assert sorted(r["txn_id"] for r in first.collect()) == [1]
+    write(f"{scratch}/land/feed/b.csv", "C2,1,2024-02-01,7\nC2,3,2024-02-02,8\n")
+    lines = FS.read_landing_files(spark, f"{scratch}/land")
+    second = load_purchase_feed(spark, lines, *paths)
+    assert sorted((r["txn_id"], r["customer_id"]) for r in second.collect()) == [(1, "C1"), (3, "C2")]
+    again = load_purchase_feed(spark, lines, *paths)
+    assert again.count() == 2
+    assert spark.read.parquet(paths[1]).count() == 1
