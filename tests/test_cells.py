@@ -19,6 +19,7 @@ def cells_of(df):
 
 
 def test_put_delete_get_sequence(spark):
+    # made-up cell writes for the test (likewise below)
     writes = [(1, "r", "info", "q", "v1", T(2024, 1, 1), "put"),
               (2, "r", "info", "q", "v2", T(2024, 1, 2), "put")]
     requests = spark.createDataFrame([(100, "r", "info", "q")],

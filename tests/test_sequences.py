@@ -14,6 +14,7 @@ D = dt.date
 
 
 def edge_rows(spark):
+    # made-up purchases for the test
     rows = [(1, "a", D(2020, 1, 1), 89.0), (2, "a", D(2020, 1, 30), 100.0),
             (3, "a", D(2020, 2, 29), 100.0), (4, "a", D(2020, 4, 28), 90.0),
             (5, "a", D(2020, 6, 27), 100.0), (6, "a", D(2020, 6, 27), 0.0),

@@ -38,6 +38,7 @@ def test_daily_upsert_restart_matches_one_run(spark, mid_dir, scratch):
 
 
 def test_stream_upserts_with_late_rows_and_restart(spark, scratch):
+    # made-up purchase log rows for the test
     rows = [(1, "c", D(2024, 1, 1), 5.0, "web", T(2024, 1, 2)),
             (2, "c", D(2024, 1, 3), 6.0, "app", T(2024, 1, 4)),
             (1, "c", D(2024, 1, 1), 9.0, None, T(2024, 3, 1)),
