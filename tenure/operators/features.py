@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler, VectorIndexer
+from pyspark.ml.feature import StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +52,12 @@ def to_array(df: DataFrame, vector_col: str, output: str | None = None) -> DataF
     return df.withColumn(output or vector_col, vector_to_array(F.col(vector_col)))
 
 
+def index_labels(df: DataFrame, input_col: str, output_col: str):
+    """Fit a label index numbering values by descending frequency, ties in string order."""
+    return StringIndexer(inputCol=input_col, outputCol=output_col,
+                         stringOrderType="frequencyDesc").fit(df)
+
+
 def index_categorical_slots(df: DataFrame, max_categories: int = 4, input_col: str = "features",
                             output_col: str = "indexed"):
     """Fit a slot indexer: slots with at most ``max_categories`` values become categories.

@@ -6,15 +6,16 @@ with a pushed-down prefix filter and parses lines with column expressions.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenure.operators import dedup as D
+from tenure.operators import features as FE
 from tenure.session import work_path
 from tenure.sources import landing as L
-from tenure.sources.tables import read_table
 from tenure.sources.files import read_lines
+from tenure.sources.tables import read_table
 from tenure.sources.writers import read_records_csv, write_lines, write_records_csv
 
 SEASONS = {1: "spring", 2: "summer", 3: "autumn", 4: "winter"}
@@ -160,8 +161,7 @@ def write_scored_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_index(df: DataFrame, input_col: str = "class", output_col: str = "class_index"):
     """Fit a frequency-ordered label index (descending count, ties alphabetical)."""
-    return StringIndexer(inputCol=input_col, outputCol=output_col,
-                         stringOrderType="frequencyDesc").fit(df)
+    return FE.index_labels(df, input_col, output_col)
 
 
 def decode_class_indices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ root.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegressionModel
+from pyspark.ml.feature import IndexToString, VectorIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     AFTSurvivalRegressionModel, DecisionTreeRegressor, GeneralizedLinearRegressionModel,
 )
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,12 +226,10 @@ def tree_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini tree over two-feature points; test rows with decoded predicted classes."""
     points = L.accepted(L.parse_point_lines(_lines(spark, data_dir)), ["line_id", "features", "class"])
     points = points.withColumn("features", array_to_vector("features"))
-    labeler = StringIndexer(inputCol="class", outputCol="indexed_label",
-                            stringOrderType="frequencyDesc").fit(points)
+    labeler = FE.index_labels(points, "class", "indexed_label")
     slots = VectorIndexer(inputCol="features", outputCol="indexed_features", maxCategories=3).fit(points)
     rows = FE.keyed_split(slots.transform(labeler.transform(points)), "line_id",
                           (0.7, 0.3), ("train", "test"), seed=42)
-    from pyspark.ml.classification import DecisionTreeClassifier
     tree = DecisionTreeClassifier(featuresCol="indexed_features", labelCol="indexed_label",
                                   maxDepth=5, maxBins=32, impurity="gini", seed=42)
     model = tree.fit(rows.where(F.col("split") == "train"))
@@ -251,8 +249,7 @@ def indexed_label_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression tree on class indices of iris-like lines, decoded by truncation."""
     iris = L.accepted(L.parse_iris_lines(_lines(spark, data_dir)), ["line_id", "features", "class"])
     iris = iris.withColumn("features", array_to_vector("features"))
-    labeler = StringIndexer(inputCol="class", outputCol="label",
-                            stringOrderType="frequencyDesc").fit(iris)
+    labeler = FE.index_labels(iris, "class", "label")
     slots = VectorIndexer(inputCol="features", outputCol="indexed_features", maxCategories=3).fit(iris)
     rows = FE.keyed_split(slots.transform(labeler.transform(iris)), "line_id",
                           (0.7, 0.3), ("train", "test"), seed=42)
@@ -339,11 +336,9 @@ def survival_cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _point_tree(spark: SparkSession, data_dir: str):
-    from pyspark.ml.classification import DecisionTreeClassifier
     points = L.accepted(L.parse_point_lines(_lines(spark, data_dir)), ["line_id", "features", "class"])
     points = points.withColumn("features", array_to_vector("features"))
-    labeler = StringIndexer(inputCol="class", outputCol="indexed_label",
-                            stringOrderType="frequencyDesc").fit(points)
+    labeler = FE.index_labels(points, "class", "indexed_label")
     slots = VectorIndexer(inputCol="features", outputCol="indexed_features", maxCategories=3).fit(points)
     rows = FE.keyed_split(slots.transform(labeler.transform(points)), "line_id",
                           (0.7, 0.3), ("train", "test"), seed=42)

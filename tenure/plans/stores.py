@@ -22,6 +22,7 @@ from tenure.operators import metrics as M
 from tenure.operators import survival as SV
 from tenure.operators import trees as T
 from tenure.operators.features import STORE_FEATURES
+from tenure.operators.tuning import holdout_grid
 from tenure.session import work_path
 from tenure.sources.tables import query_view, read_table
 from tenure.sources.writers import load_model, save_model
@@ -80,10 +81,9 @@ def store_feature_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_district_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """District index by descending row count, ties in binary string order."""
-    from tenure.plans.landing import class_index
     named = stores(spark, data_dir).select("district").where(F.col("district").isNotNull())
     counts = named.groupBy("district").agg(F.count(F.lit(1)).alias("n_rows"))
-    model = class_index(named, "district", "district_index")
+    model = FE.index_labels(named, "district", "district_index")
     labels = model.labelsArray[0]
     index = spark.createDataFrame([(d, float(i)) for i, d in enumerate(labels)],
                                   "district string, district_index double")
@@ -238,7 +238,6 @@ def fit_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_holdout_tuning(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
     """Holdout tuning of least squares over intercept, mix, iterations and penalty."""
-    from tenure.operators.tuning import holdout_grid
     rows = FE.keyed_split(_vectors(complete_rows(stores(spark, data_dir)), "lifetime_days"),
                           "store_id", (0.8, 0.2), ("train", "validation"), seed=seed)
     grid = [(fi, en, it, reg) for fi in (True, False) for en in (0.0, 0.5, 1.0)
@@ -249,7 +248,6 @@ def linear_holdout_tuning(spark: SparkSession, data_dir: str, seed: int = 12345)
 
 def linear_holdout_predictions(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
     """Validation predictions of the best holdout setting, refitted on the training rows."""
-    from tenure.operators.tuning import holdout_grid
     rows = FE.keyed_split(_vectors(complete_rows(stores(spark, data_dir)), "lifetime_days"),
                           "store_id", (0.8, 0.2), ("train", "validation"), seed=seed)
     grid = [(fi, en, it, reg) for fi in (True, False) for en in (0.0, 0.5, 1.0)
