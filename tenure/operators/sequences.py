@@ -136,21 +136,23 @@ def transition_probabilities(counts: DataFrame) -> DataFrame:
 def state_sequences(sequence: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Each customer's ordered list of states (customers with two or more purchases).
 
-    The lists are built in two levels: sorted partial lists per (customer,
-    position block), then one concatenation per customer ordered by block,
-    so sorting work is spread even for a customer with a very long history.
+    The lists are built in two levels: sorted partial lists and purchase
+    counts per (customer, position block), then one concatenation per
+    customer ordered by block, so sorting work is spread even for a customer
+    with a very long history.
     """
     stepped = sequence.withColumn("_blk", F.floor(F.col("pos") / block_rows))
-    counts = sequence.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_purchases"))
-    parts = (stepped.where(F.col("state").isNotNull())
-             .groupBy("customer_id", "_blk")
-             .agg(F.array_sort(F.collect_list(F.struct("pos", "state"))).alias("_part")))
+    step = F.when(F.col("state").isNotNull(), F.struct("pos", "state"))
+    parts = (stepped.groupBy("customer_id", "_blk")
+             .agg(F.array_sort(F.collect_list(step)).alias("_part"),
+                  F.count(F.lit(1)).alias("_n")))
     lists = (parts.groupBy("customer_id")
-             .agg(F.array_sort(F.collect_list(F.struct("_blk", "_part"))).alias("_parts"))
-             .select("customer_id",
-                     F.transform(F.flatten(F.transform("_parts", lambda p: p["_part"])),
-                                 lambda s: s["state"]).alias("states")))
-    return lists.join(counts, "customer_id").select("customer_id", "n_purchases", "states")
+             .agg(F.sum("_n").alias("n_purchases"),
+                  F.array_sort(F.collect_list(F.struct("_blk", "_part"))).alias("_parts")))
+    return (lists.where(F.col("n_purchases") >= 2)
+            .select("customer_id", "n_purchases",
+                    F.transform(F.flatten(F.transform("_parts", lambda p: p["_part"])),
+                                lambda s: s["state"]).alias("states")))
 
 
 def next_state_forecast(sequence: DataFrame, counts: DataFrame) -> DataFrame:
