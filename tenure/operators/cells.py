@@ -103,7 +103,8 @@ def replay_cells(writes: DataFrame, order_cols: Sequence[str] = ("seq",),
 
 def snapshot_as_of(writes: DataFrame, as_of, families: Sequence[str] = FAMILIES) -> DataFrame:
     """The store as it stood at ``as_of``: writes with ts <= as_of, applied in (ts, seq) order."""
-    cutoff = F.lit(as_of).cast(writes.schema["ts"].dataType)
+    text = as_of.isoformat(sep=" ") if hasattr(as_of, "isoformat") else str(as_of)
+    cutoff = F.lit(text).cast(writes.schema["ts"].dataType)
     return replay_cells(writes.where(F.col("ts") <= cutoff), ("ts", "seq"), families)
 
 

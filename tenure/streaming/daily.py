@@ -55,8 +55,8 @@ def apply_daily_batches(spark: SparkSession, log: DataFrame, target_path: str, s
     for start in range(0, len(days), days_per_commit):
         group = days[start:start + days_per_commit]
         lo, hi = group[0], group[-1] + dt.timedelta(days=1)
-        lower = F.lit(dt.datetime.combine(lo, dt.time())).cast(ts_type)
-        upper = F.lit(dt.datetime.combine(hi, dt.time())).cast(ts_type)
+        lower = F.lit(lo.isoformat()).cast("date").cast(ts_type)
+        upper = F.lit(hi.isoformat()).cast("date").cast(ts_type)
         batch = (log.where((F.col("loaded_at") >= lower) & (F.col("loaded_at") < upper))
                  .select(*PURCHASE_COLUMNS).withColumn("load_day", load_day))
         reduced = latest_per_key(batch, ["txn_id", "load_day"], ["loaded_at"],
