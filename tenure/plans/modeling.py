@@ -26,6 +26,7 @@ from tenure.operators import metrics as M
 from tenure.operators import survival as SV
 from tenure.operators import trees as T
 from tenure.operators import tuning as TU
+from tenure.operators.reports import prediction_report
 from tenure.session import work_path
 from tenure.sources import landing as L
 from tenure.sources.files import load_lines
@@ -124,8 +125,8 @@ def survival_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_predictions(scored: DataFrame, n: int = 12, digits: int = 2) -> DataFrame:
     """The ``n`` rows with the smallest label (ties by line_id), rounded."""
-    return (scored.orderBy("label", "line_id").limit(n)
-            .select("line_id", "label", "censor", F.round("prediction", digits).alias("prediction")))
+    return prediction_report(scored, ["line_id", "label", "censor", "prediction"],
+                             ["label", "line_id"], n, digits, rounded=["prediction"])
 
 
 def survival_quantile_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from tenure.operators import metrics as M
 from tenure.operators import survival as SV
 from tenure.operators import trees as T
 from tenure.operators.features import STORE_FEATURES
+from tenure.operators.reports import prediction_report
 from tenure.operators.tuning import holdout_grid
 from tenure.session import work_path
 from tenure.sources.tables import query_view, read_table
@@ -138,12 +139,12 @@ def survival_prediction_report(spark: SparkSession, data_dir: str, n: int = 12,
                                digits: int = 2) -> DataFrame:
     """The first ``n`` survival predictions by lifetime, rounded (half up)."""
     rows, model = _aft(spark, data_dir)
-    scored = SV.survival_quantiles(model, rows, [0.4, 0.5])
-    return (scored.orderBy("lifetime_days", "store_id").limit(n)
-            .select("store_id", "lifetime_days", "closed",
-                    F.round("prediction", digits).alias("prediction"),
-                    F.round(F.get("quantiles", 0), digits).alias("q40"),
-                    F.round(F.get("quantiles", 1), digits).alias("q50")))
+    scored = SV.survival_quantiles(model, rows, [0.4, 0.5]).select(
+        "store_id", "lifetime_days", "closed", "prediction",
+        F.get("quantiles", 0).alias("q40"), F.get("quantiles", 1).alias("q50"))
+    return prediction_report(scored, ["store_id", "lifetime_days", "closed", "prediction", "q40", "q50"],
+                             ["lifetime_days", "store_id"], n, digits,
+                             rounded=["prediction", "q40", "q50"])
 
 
 # ----------------------------------------------------------------------------- Gaussian GLM

@@ -89,3 +89,14 @@ def test_hashed_tokens_match_brute_force_hash(spark, mid_dir):
             tokens.pop()
         want = [float(jvm_hash(t)) for t in tokens[1:-1]] if len(tokens) >= 3 else []
         assert r["features"] == want
+
+
+def test_prediction_report_is_a_total_order_top_k(spark):
+    from tenure.operators.reports import prediction_report
+    rows = [(i, float(i % 5), i * 1.0137) for i in range(40)]
+    df = spark.createDataFrame(rows, "id bigint, label double, prediction double")
+    got = prediction_report(df, ["id", "label", "prediction"], ["label", "id"], n=6, digits=2,
+                            rounded=["prediction"]).collect()
+    want = sorted(rows, key=lambda r: (r[1], r[0]))[:6]
+    assert [(r["id"], r["label"]) for r in got] == [(w[0], w[1]) for w in want]
+    assert [r["prediction"] for r in got] == [round(w[2], 2) for w in want]
