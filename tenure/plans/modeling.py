@@ -246,8 +246,7 @@ def test_error(scored: DataFrame) -> DataFrame:
                       (1 - F.avg(F.col("is_correct").cast("double"))).alias("test_error"))
 
 
-def indexed_label_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regression tree on class indices of iris-like lines, decoded by truncation."""
+def _iris_tree(spark: SparkSession, data_dir: str):
     iris = L.accepted(L.parse_iris_lines(_lines(spark, data_dir)), ["line_id", "features", "class"])
     iris = iris.withColumn("features", array_to_vector("features"))
     labeler = FE.index_labels(iris, "class", "label")
@@ -257,26 +256,49 @@ def indexed_label_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = DecisionTreeRegressor(featuresCol="indexed_features", labelCol="label", maxDepth=5,
                                   maxBins=32, impurity="variance", seed=42).fit(
         rows.where(F.col("split") == "train"))
+    return rows, model, labeler.labelsArray[0]
+
+
+def indexed_label_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression tree on class indices of iris-like lines, decoded by truncation."""
+    rows, model, labels = _iris_tree(spark, data_dir)
     scored = model.transform(rows.where(F.col("split") == "test"))
     decoded = IndexToString(inputCol="prediction", outputCol="predicted_class",
-                            labels=labeler.labelsArray[0]).transform(scored)
+                            labels=labels).transform(scored)
     return decoded.select("line_id", "class", "prediction", "predicted_class",
                           (F.col("prediction") == F.col("label")).alias("is_exact"))
 
 
-def libsvm_tree_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Variance tree on sparse vectors with categorical slot detection; test metrics."""
+def iris_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits and leaves of the iris class-index tree as a node table."""
+    _, model, _ = _iris_tree(spark, data_dir)
+    return T.node_table(spark, model, ["x1", "x2", "x3"])
+
+
+def _libsvm_tree(spark: SparkSession, data_dir: str):
     rows = _libsvm(_lines(spark, data_dir))
     slots = VectorIndexer(inputCol="features", outputCol="indexed_features", maxCategories=4).fit(rows)
     rows = slots.transform(rows)
     model = DecisionTreeRegressor(featuresCol="indexed_features", labelCol="label", maxDepth=5,
                                   maxBins=32, impurity="variance", seed=42).fit(
         rows.where(F.col("split") == "train"))
+    return rows, model
+
+
+def libsvm_tree_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance tree on sparse vectors with categorical slot detection; test metrics."""
+    rows, model = _libsvm_tree(spark, data_dir)
     metrics = M.regression_metrics(model.transform(rows.where(F.col("split") == "test")))
     return metrics.select(F.col("n").alias("n_test"), "mse", "rmse", "mae", "r2",
                           F.lit(int(model.numNodes)).alias("num_nodes"))
 
 
+def libsvm_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits and leaves of the sparse-vector regression tree as a node table."""
+    _, model = _libsvm_tree(spark, data_dir)
+    return T.node_table(spark, model, LIBSVM_FEATURES)
+
+
 def hourly_rows(lines: DataFrame, require_all: bool = True) -> DataFrame:
     """Valid hourly rows with an 11-value feature vector and cnt as label.
 

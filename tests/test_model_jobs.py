@@ -100,3 +100,15 @@ def test_prediction_report_is_a_total_order_top_k(spark):
     want = sorted(rows, key=lambda r: (r[1], r[0]))[:6]
     assert [(r["id"], r["label"]) for r in got] == [(w[0], w[1]) for w in want]
     assert [r["prediction"] for r in got] == [round(w[2], 2) for w in want]
+
+
+def test_tree_rule_tables_are_consistent(spark, mid_dir):
+    for table in (modeling.iris_tree_rules(spark, mid_dir), modeling.libsvm_tree_rules(spark, mid_dir)):
+        nodes = {r["node_id"]: r for r in table.collect()}
+        inner = [r for r in nodes.values() if not r["is_leaf"]]
+        leaves = [r for r in nodes.values() if r["is_leaf"]]
+        assert len(leaves) == len(inner) + 1
+        for r in inner:
+            assert r["left_child"] in nodes and r["right_child"] in nodes
+            assert (r["threshold"] is None) != (r["left_categories"] is None)
+            assert r["gain"] >= 0
