@@ -54,8 +54,10 @@ def run_lifetime_workflow(spark: SparkSession, lines_path: str, output_path: str
     """Fit survival, tree and GLM models on 70% of survival records and compare them.
 
     Writes to ``output_path``: ``quarantine`` (rejected record lines),
-    ``models/<name>`` (each fitted model, reloaded for scoring) and
-    ``predictions`` (CSV part files of test predictions keyed by line_id).
+    ``models/<name>`` (each fitted model, reloaded for scoring),
+    ``predictions`` (CSV part files of test predictions keyed by line_id) and
+    ``reload_check`` (per model, test rows where the reloaded model's
+    prediction differs from the fitted one's; zero when saving is faithful).
     The target is the label whether censored or not; censored lifetimes bias
     every model's error in the same direction.
     """
@@ -73,13 +75,20 @@ def run_lifetime_workflow(spark: SparkSession, lines_path: str, output_path: str
         "tree": (T.tree_regressor_pipeline(4, 5, 32).fit(train), PipelineModel),
         "glm": (LM.fit_glm(train, reg=0.3, max_iter=10), GeneralizedLinearRegressionModel),
     }
-    scored = {}
+    scored, checks = {}, []
     for name, (model, cls) in fitted.items():
         path = save_model(model, f"{output_path}/models/{name}")
         scored[name] = load_model(cls, path).transform(test).select(
             "line_id", "label", "censor", "prediction", F.lit(name).alias("model"))
+        original = model.transform(test).select("line_id", F.col("prediction").alias("_original"))
+        checks.append(scored[name].join(original, "line_id")
+                      .agg(F.lit(name).alias("model"),
+                           F.sum(F.when(F.col("prediction") != F.col("_original"), 1).otherwise(0))
+                           .cast("bigint").alias("mismatches")))
     union = scored["survival"].unionByName(scored["tree"]).unionByName(scored["glm"])
     write_records_csv(union, f"{output_path}/predictions")
+    checks[0].unionByName(checks[1]).unionByName(checks[2]).write.parquet(
+        f"{output_path}/reload_check")
     result = TU.compare_models(scored)
     records.unpersist()
     return result

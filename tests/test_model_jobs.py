@@ -112,3 +112,15 @@ def test_tree_rule_tables_are_consistent(spark, mid_dir):
             assert r["left_child"] in nodes and r["right_child"] in nodes
             assert (r["threshold"] is None) != (r["left_categories"] is None)
             assert r["gain"] >= 0
+
+
+def test_lifetime_workflow_outputs_reload_identically(spark, mid_dir, scratch):
+    out = f"{scratch}/workflow"
+    table = modeling.run_lifetime_workflow(spark, f"{mid_dir}/raw_lines.parquet", out).toPandas()
+    checks = {r["model"]: r["mismatches"] for r in spark.read.parquet(f"{out}/reload_check").collect()}
+    assert checks == {"survival": 0, "tree": 0, "glm": 0}
+    predictions = spark.read.option("header", True).csv(f"{out}/predictions")
+    n_test = predictions.where("model = 'glm'").count()
+    assert predictions.count() == 3 * n_test and n_test > 0
+    assert spark.read.parquet(f"{out}/quarantine").count() == landing.survival_line_rejects(spark, mid_dir).count()
+    assert table["is_best"].sum() == 1
