@@ -131,3 +131,66 @@ def test_gap_quantiles_and_monthly_estimates_are_close(spark, mid_dir):
     exact = cur.groupby("month")["customer_id"].nunique()
     for _, r in months.iterrows():
         assert abs(r["approx_customers"] - exact[r["month"]]) <= 0.05 * exact[r["month"]]
+
+
+def test_approx_distinct_lines_within_bounds(spark, mid_dir):
+    from tenure.plans import landing
+    approx = landing.approx_distinct_lines_per_folder(spark, mid_dir).toPandas().set_index("folder")
+    lines = spark.read.parquet(f"{mid_dir}/raw_lines.parquet").toPandas()
+    lines["folder"] = lines["file_name"].str.split("/").str[0]
+    for folder, grp in lines.groupby("folder"):
+        exact = grp["line"].nunique()
+        assert approx.loc[folder, "n_lines"] == len(grp)
+        assert abs(approx.loc[folder, "approx_distinct"] - exact) <= 0.05 * exact
+        assert approx.loc[folder, "approx_distinct"] <= 1.05 * len(grp)
+
+
+def test_churn_survival_score_equations(spark, mid_dir):
+    params = {r["term"]: r["value"] for r in purchases.customer_churn_survival(spark, mid_dir).collect()}
+    rows = purchases.customer_purchase_lifetimes(spark, mid_dir).where("amount > 0").toPandas()
+    x, t, d = np.log(rows["amount"].to_numpy()), rows["label"].to_numpy(), rows["censor"].to_numpy()
+    z = (np.log(t) - params["intercept"] - params["log_amount"] * x) / params["scale"]
+    ez = np.exp(z)
+    assert abs(np.mean(ez - d)) < 1e-4 and abs(np.mean(d + (d - ez) * z)) < 1e-4
+
+
+def test_poisson_hourly_score_equations(spark, mid_dir):
+    from tenure.plans import modeling
+    from tenure.sources import landing as L
+    coef = {r["term"]: r["coefficient"] for r in modeling.glm_poisson_hourly(spark, mid_dir).collect()}
+    rows = modeling.hourly_rows(spark.read.parquet(f"{mid_dir}/raw_lines.parquet")).toPandas()
+    x = rows[L.HOURLY_FEATURES].to_numpy(dtype=float)
+    y = rows["cnt"].to_numpy(dtype=float)
+    mu = np.exp(coef["intercept"] + x @ np.array([coef[c] for c in L.HOURLY_FEATURES]))
+    assert abs(np.sum(y - mu)) < 1e-4 * np.sum(y)
+    assert np.all(np.abs((y - mu) @ x) < 1e-4 * np.abs(y @ x))
+
+
+def test_elastic_net_optimality_on_store_rows(spark, mid_dir, store_rows):
+    got = {r["term"]: r["coefficient"] for r in stores.fit_elastic_net(spark, mid_dir).collect()}
+    rows = complete(store_rows)
+    x, y = rows[STORE_FEATURES].to_numpy(), rows["lifetime_days"].to_numpy()
+    xc, yc = x - x.mean(0), y - y.mean()
+    cov, cxy, s = xc.T @ xc / len(y), xc.T @ yc / len(y), x.std(0)
+    beta = np.array([got[c] for c in STORE_FEATURES])
+    grad = -cxy + cov @ beta + 0.3 * 0.2 / y.std() * s ** 2 * beta
+    scale = 0.3 * 0.8 * s
+    for j in range(len(beta)):
+        if beta[j] != 0:
+            assert abs(grad[j] + scale[j] * np.sign(beta[j])) < 1e-3 * scale[j]
+        else:
+            assert abs(grad[j]) <= scale[j] * (1 + 1e-3)
+
+
+def test_holdout_grid_and_family_sweep(spark, mid_dir, store_rows):
+    grid = stores.linear_holdout_tuning(spark, mid_dir).toPandas()
+    assert len(grid) == 24 and grid["is_best"].sum() == 1
+    assert grid.loc[grid["is_best"], "rmse"].iloc[0] == grid["rmse"].min()
+    sweep = stores.glm_family_sweep(spark, mid_dir).toPandas().set_index(["family", "link"])
+    assert sweep.loc[("binomial", "identity"), "status"] == "unsupported"
+    rows = complete(store_rows).dropna(subset=["closed"])
+    rows = rows[rows["closed"].isin([0.0, 1.0])]
+    x = np.c_[rows[STORE_FEATURES].to_numpy(), np.ones(len(rows))]
+    y = rows["lifetime_days"].to_numpy()
+    rss = float(np.sum((y - x @ np.linalg.lstsq(x, y, rcond=None)[0]) ** 2))
+    assert abs(sweep.loc[("gaussian", "identity"), "deviance"] - rss) < 1e-6 * rss
