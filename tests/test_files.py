@@ -84,3 +84,26 @@ def test_feed_loader_skips_loaded_files_and_replays_idempotently(spark, scratch)
     again = load_purchase_feed(spark, lines, *paths)
     assert again.count() == 2
     assert spark.read.parquet(paths[1]).count() == 1
+
+
+def test_sinks_refuse_existing_folders_and_round_trip(spark, scratch):
+    import json
+
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tenure.sources.writers import read_records_csv, write_lines, write_records_csv
+    df = spark.createDataFrame([(1, [0.1, 2.5, -3e-07]), (2, [1.0, 0.0, 123456.789])],
+                               "line_id bigint, features array<double>")
+    write_records_csv(df, f"{scratch}/csv", array_cols=["features"])
+    with pytest.raises(AnalysisException):
+        write_records_csv(df, f"{scratch}/csv", array_cols=["features"])
+    write_records_csv(df, f"{scratch}/csv", array_cols=["features"], overwrite=True)
+    back = read_records_csv(spark, f"{scratch}/csv", "line_id bigint, features string").collect()
+    assert {r["line_id"]: json.loads(r["features"]) for r in back} == {
+        1: [0.1, 2.5, -3e-07], 2: [1.0, 0.0, 123456.789]}
+    counts = spark.createDataFrame([("SL", "ME", 3)], "a string, b string, n bigint")
+    write_lines(counts, f"{scratch}/txt", template="%s,%s\t%d", cols=["a", "b", "n"])
+    with pytest.raises(AnalysisException):
+        write_lines(counts, f"{scratch}/txt", template="%s,%s\t%d", cols=["a", "b", "n"])
+    assert [r["value"] for r in spark.read.text(f"{scratch}/txt").collect()] == ["SL,ME\t3"]
