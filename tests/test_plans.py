@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -37,3 +38,9 @@ def test_sequence_windows_never_group_by_customer(spark, small_dir):
     assert "Window" in plan
     assert "partitionby customer" not in plan.lower()
     assert "hashpartitioning(_blk" in plan
+
+
+def test_lookups_compute_the_store_once(spark, small_dir):
+    plan = plan_of(cells.lookup_cells(spark, small_dir))
+    scans = len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.MULTILINE))
+    assert 0 < scans <= 5, scans
