@@ -61,20 +61,12 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document's text and the verdict of the quality rules."""
-    judged = quality.judge(documents(spark, data_dir))
+    judged = quality.judge(documents(spark, data_dir)).select("doc_id", "quality.*")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
 
 
-def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words of every document that lie in benchmark passages, with a digest of the items concerned."""
-    found = decontamination.find_contamination(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-                        (F.col("n_hit") > 0).alias("contaminated"))
-
-
 #: Verdicts for hosts with their subdomains, and for paths below them.
 URL_RULES = [
     url_templates.UrlRule("allow", "org/"), url_templates.UrlRule("block", "example.org/es/"),
