@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 WINDOW_WORDS = 10
 #: Windows are broadcast in blocks of at most about this size.
 BLOCK_BYTES = 16 << 20
+#: A benchmark with up to so many distinct words has them broadcast.
+BROADCAST_WORDS = 200_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -45,9 +47,12 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFra
 
 def file_by_rarest(windows: DataFrame, documents: DataFrame) -> DataFrame:
     """Add each window's rarest word over the documents (``token``) and its place in the window (``at``, from 0)."""
-    vocabulary = windows.select(F.explode("window").alias("token")).distinct()
-    seen = (documents.select(F.explode(words_of(F.col("text"))).alias("token"))
-            .join(vocabulary, "token", "left_semi").groupBy("token").count())
+    vocabulary = windows.select(F.explode("window").alias("token")).distinct().checkpoint()
+    spoken = documents.select(F.explode(words_of(F.col("text"))).alias("token"))
+    if vocabulary.count() <= BROADCAST_WORDS:  # other words then never leave the scan
+        seen = spoken.join(F.broadcast(vocabulary), "token", "left_semi").groupBy("token").count()
+    else:
+        seen = spoken.groupBy("token").count().join(vocabulary, "token", "left_semi")
     placed = windows.select("window", "items", F.posexplode("window").alias("at", "token"))
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "token", "at"))
     return (placed.join(seen, "token", "left").groupBy("window").agg(rarest.alias("r"), F.first("items").alias("items"))
