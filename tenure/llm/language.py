@@ -100,7 +100,7 @@ def learn_profiles(documents: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
                     [pa.array([lang] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(sums.astype(np.int64))],
                     names=["lang", "gram", "n"])
 
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", 1 << 20):
             for lang, (grams, counts) in zip(part.column("lang").to_pylist(), text_grams(part.column("text"))):
                 found.setdefault(lang, []).append((grams, counts))
                 held += len(grams)
@@ -127,7 +127,7 @@ def identify(documents: DataFrame, profiles: Profiles, *keep: str) -> DataFrame:
     bound_batches(documents.sparkSession)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "__text"):
+        for part in text_slices(batches, "__text", 1 << 20):
             found = [profiles.nearest(*grams) for grams in text_grams(part.column("__text"))]
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in keep), pa.array([x[0] for x in found], pa.string()),
@@ -148,7 +148,7 @@ def keep_identified(documents: DataFrame, profiles: Profiles, least_score: float
     bound_batches(documents.sparkSession)
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", 1 << 20):
             found = [profiles.nearest(*grams) for grams in text_grams(part.column("text"))]
             yield part.filter(pa.array([lang != UNKNOWN and score >= least_score for lang, score in found], pa.bool_()))
 
