@@ -19,6 +19,7 @@ import heapq
 from collections.abc import Hashable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tenure.llm.numbering import numbered
 
@@ -140,4 +141,4 @@ def write_shards(planned: DataFrame, old_shard: str, path: str, all_shards: bool
 
 def read_shards(spark: SparkSession, path: str, schema) -> DataFrame:
     """The rows of all shards written to ``path``; ``schema`` is that of the planned rows and serves an empty table."""
-    return spark.read.schema(schema.add("slot", "long")).parquet(path)
+    return spark.read.schema(StructType([*schema.fields, StructField("slot", LongType())])).parquet(path)

@@ -3,8 +3,8 @@
 Rules for hosts and paths decide first.  Their verdicts are the labels from which the rest is judged: the
 paths of each host form a tree, in which segments that few of a node's pages share become a wildcard.
 A template whose share of blocked labels does not differ significantly from its siblings' is merged with
-them; the share is smoothed towards that of the host and of all pages, and a template is rejected if the
-smoothed share of blocked pages is high enough.
+them; the share is smoothed towards that of the host, and the host's towards a neutral prior, so that a host
+without labels is allowed.  A template is rejected if its smoothed share of blocked pages is high enough.
 
 Rows: a null url, or one without "://", has an empty host and path and is judged with the others like it;
 repeated urls are judged each; an empty table gives an empty result.
@@ -33,6 +33,7 @@ class TemplateSettings(NamedTuple):
     least_share: float = 0.05
     least_pages: int = 5
     similar_z: float = 2.0
+    prior: float = 0.5
     prior_weight: float = 10.0
     reject_purity: float = 0.8
 
@@ -77,14 +78,13 @@ def judge_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
     rate = lambda bad, n, prior: (F.col(bad) + settings.prior_weight * prior) / (F.col(n) + settings.prior_weight)
     templates = pages.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
     hosts = templates.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
-    overall = templates.agg(F.coalesce(F.try_divide(F.sum("bad"), F.sum("n")), F.lit(0.0)).alias("overall"))
-    both = templates.join(hosts, "host").crossJoin(F.broadcast(overall))  # one row
+    both = templates.join(hosts, "host")
     siblings_n, siblings_bad = F.col("host_n") - F.col("n"), F.col("host_bad") - F.col("bad")
     pooled = F.try_divide(F.col("host_bad").cast("double"), F.col("host_n"))
     error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), F.col("n")) + F.try_divide(F.lit(1.0), siblings_n)))
     apart = F.abs(F.try_divide(F.col("bad").cast("double"), F.col("n")) - F.try_divide(siblings_bad.cast("double"), siblings_n))
     differs = F.coalesce(apart > settings.similar_z * error, F.lit(False))
-    host_rate = rate("host_bad", "host_n", F.col("overall"))
+    host_rate = rate("host_bad", "host_n", F.lit(settings.prior))
     purity = F.when(differs, rate("bad", "n", host_rate)).otherwise(host_rate)
     return both.select("template", (purity >= settings.reject_purity).alias("rejected"), purity.alias("purity"))
 
