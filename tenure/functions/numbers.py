@@ -10,21 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \z is the end of the text; $ would also match before a final line break.
 # Optional sign, digits with optional fraction or a bare fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Plain decimal without exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Unsigned decimal: digits with an optional fraction, or a fraction alone.
-UNSIGNED_DECIMAL_PATTERN = r"^([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
+UNSIGNED_DECIMAL_PATTERN = r"^([0-9]+(\.[0-9]+)?|\.[0-9]+)\z"
 # Optionally signed integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
-def is_number(col: Column, pattern: str = NUMBER_PATTERN) -> Column:
-    """True when the text is a finite number under ``pattern`` (null-safe: false)."""
-    return F.coalesce(col.rlike(pattern), F.lit(False))
+def to_double_if(col: Column, pattern: str = NUMBER_PATTERN) -> Column:
+    """The text as double when all of it matches ``pattern`` and the value is finite, else null."""
+    value = col.try_cast("double")
+    return F.when(col.rlike(pattern) & (F.abs(value) < float("inf")), value)
 
 
-def to_double_if(col: Column, pattern: str = NUMBER_PATTERN) -> Column:
-    """Cast to double when the text matches ``pattern``, else null."""
-    return F.when(is_number(col, pattern), col.try_cast("double"))
+def is_number(col: Column, pattern: str = NUMBER_PATTERN) -> Column:
+    """True when the text is a finite number under ``pattern`` (null-safe: false)."""
+    return to_double_if(col, pattern).isNotNull()

@@ -92,23 +92,27 @@ def _f(v):
     return None if v is None else float(v)
 
 
+#: Links that Spark's generalized linear regression fits for each family.
+GLM_LINKS = {
+    "gaussian": ("identity", "log", "inverse"), "binomial": ("logit", "probit", "cloglog"),
+    "poisson": ("log", "identity", "sqrt"), "gamma": ("inverse", "identity", "log"),
+}
+
+
 def family_sweep(spark: SparkSession, df: DataFrame, pairs: Sequence[tuple[str, str, str]],
                  features: str = "features") -> DataFrame:
     """Fit one unpenalised GLM per (family, link, label column) over one input.
 
     Unsupported pairs are reported with status 'unsupported' and null
-    statistics rather than failing the sweep.
+    statistics; a fit that fails for its data fails the sweep.
     """
     rows = []
     for family, link, label in pairs:
-        try:
-            model = fit_glm(df, family, link, reg=0.0, label=label, features=features)
-            rows.append((family, link, "ok", float(model.summary.aic), float(model.summary.deviance)))
-        except Exception as exc:
-            if "does not support" not in str(exc) and "not supported" not in str(exc).lower() \
-                    and "IllegalArgument" not in type(exc).__name__ + str(exc):
-                raise
+        if link not in GLM_LINKS.get(family, ()):
             rows.append((family, link, "unsupported", None, None))
+            continue
+        model = fit_glm(df, family, link, reg=0.0, label=label, features=features)
+        rows.append((family, link, "ok", float(model.summary.aic), float(model.summary.deviance)))
     return spark.createDataFrame(
         rows, "family string, link string, status string, aic double, deviance double")
 

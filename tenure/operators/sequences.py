@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenure.functions.states import DEFAULT_GAPS, DEFAULT_RATIOS, purchase_state
-from tenure.session import shuffle_partitions, work_path
+from tenure.session import checkpoint_root, shuffle_partitions
 
 _LOW_33 = (1 << 33) - 1
 DEFAULT_BLOCK_ROWS = 1 << 16
@@ -34,7 +34,7 @@ def global_positions(df: DataFrame, order_cols: Sequence[str]) -> DataFrame:
 
     The ordering must be total (unique keys).  Rows are range partitioned and
     sorted, tagged with ``monotonically_increasing_id`` (partition index in
-    the high bits), and written to the checkpoint folder so the tags are
+    the high bits), and checkpointed so the tags are
     stable and the lineage is cut.  Per-partition row counts (one row per
     partition, a size bounded by the partition count) give each partition's
     offset, broadcast back to turn tags into positions.
@@ -43,9 +43,8 @@ def global_positions(df: DataFrame, order_cols: Sequence[str]) -> DataFrame:
     tagged = (df.repartitionByRange(shuffle_partitions(spark), *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_tag", F.monotonically_increasing_id()))
-    path = work_path(spark, "positions")
-    tagged.write.parquet(path)
-    staged = spark.read.parquet(path).withColumn("_part", F.shiftright("_tag", 33))
+    checkpoint_root(spark)
+    staged = tagged.checkpoint().withColumn("_part", F.shiftright("_tag", 33))
     counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -40,8 +40,11 @@ def cell_snapshot_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 def lookup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the lookup requests against the replayed store."""
-    store = C.replay_cells(read_table(spark, data_dir, "cell_writes"), ("seq",))
-    return C.lookup_cells(store, read_table(spark, data_dir, "cell_requests"))
+    requests = read_table(spark, data_dir, "cell_requests")
+    # every write names its row, so only the requested rows are replayed
+    writes = read_table(spark, data_dir, "cell_writes").join(
+        requests.select("row_key").distinct(), "row_key", "left_semi")
+    return C.lookup_cells(C.replay_cells(writes, ("seq",)), requests)
 
 
 # ----------------------------------------------------------------------------- reference SQL

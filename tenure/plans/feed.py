@@ -10,16 +10,16 @@ instead of duplicating rows.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tenure.operators import sequences as S
 from tenure.plans.landing import FEED_LINES_SQL
 from tenure.session import work_path
+from tenure.streaming.tables import read_or_none
 from tenure.sources import landing as L
 from tenure.sources.files import load_lines
 from tenure.sources.tables import read_table
@@ -28,48 +28,49 @@ from tenure.sources.writers import write_lines
 FEED_TABLE_COLUMNS = ["txn_id", "customer_id", "txn_date", "amount", "file_name", "line_no"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _load_run(feed: DataFrame, run: str, table_path: str, quarantine_path: str) -> None:
+    """Write the valid and the rejected lines of one run, over what an earlier attempt left."""
+    parsed = L.parse_feed_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    (L.first_line_per_txn(L.valid_feed(parsed)).select(*FEED_TABLE_COLUMNS, "line_id")
+     .write.mode("overwrite").parquet(f"{table_path}/run={run}"))
+    (parsed.where(~F.col("skipped") & F.col("reason").isNotNull())
+     .select("line_id", "file_name", "line_no", "line", "reason")
+     .write.mode("overwrite").parquet(f"{quarantine_path}/run={run}"))
+    parsed.unpersist()
 
 
 def load_purchase_feed(spark: SparkSession, lines: DataFrame, table_path: str,
                        quarantine_path: str, registry_path: str) -> DataFrame:
     """Load feed files not yet in the registry; return the purchase table.
 
-    New valid rows whose txn_id is already in the table (from an earlier run)
-    are not loaded again; within the new files the smallest line_id wins.
-    Rejected lines go to the quarantine with their reason.  The run's
-    partition name is a digest of its sorted file names (a list of landing
-    files, metadata-sized).
+    A run first records which files it takes, then writes them, then records
+    that it is done.  A run that stopped is repeated with the same files, so
+    its lines are never stored twice.  Of all lines with one txn_id the
+    smallest line_id counts, whatever order the files came in.
     """
     feed = L.folder_lines(lines, "feed")
-    registry = _read_or_none(spark, registry_path)
-    if registry is not None:
-        feed = feed.join(registry.select("file_name"), "file_name", "left_anti")
-    files = sorted(r["file_name"] for r in feed.select("file_name").distinct().collect())
-    if files:
-        run = hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()[:16]
-        parsed = L.parse_feed_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
-        fresh = L.first_line_per_txn(L.valid_feed(parsed)).select(*FEED_TABLE_COLUMNS)
-        existing = _read_or_none(spark, table_path)
-        if existing is not None:
-            earlier = existing.where(F.col("run") != run).select("txn_id")
-            fresh = fresh.join(earlier, "txn_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{table_path}/run={run}")
-        (parsed.where(~F.col("skipped") & F.col("reason").isNotNull())
-         .select("line_id", "file_name", "line_no", "line", "reason")
-         .write.mode("overwrite").parquet(f"{quarantine_path}/run={run}"))
-        (spark.createDataFrame([(f, run) for f in files], "file_name string, run string")
-         .write.mode("append").parquet(registry_path))
-        parsed.unpersist()
-    loaded = _read_or_none(spark, table_path)
+    planned_path, done_path = f"{registry_path}/planned", f"{registry_path}/done"
+    planned = read_or_none(spark, planned_path)
+    fresh = feed.select("file_name").distinct()
+    if planned is not None:
+        done = read_or_none(spark, done_path)
+        finished = set() if done is None else {r["run"] for r in done.select("run").distinct().collect()}
+        for run in sorted({r["run"] for r in planned.select("run").distinct().collect()} - finished):
+            own = planned.where(F.col("run") == run).select("file_name")
+            _load_run(feed.join(own, "file_name", "left_semi"), run, table_path, quarantine_path)
+            spark.createDataFrame([(run,)], "run string").write.mode("append").parquet(done_path)
+        fresh = fresh.join(planned.select("file_name"), "file_name", "left_anti")
+    if not fresh.isEmpty():
+        run = uuid.uuid4().hex
+        fresh.select("file_name", F.lit(run).alias("run")).write.mode("append").parquet(planned_path)
+        own = spark.read.parquet(planned_path).where(F.col("run") == run).select("file_name")
+        _load_run(feed.join(own, "file_name", "left_semi"), run, table_path, quarantine_path)
+        spark.createDataFrame([(run,)], "run string").write.mode("append").parquet(done_path)
+    loaded = read_or_none(spark, table_path)
     if loaded is None:
         return spark.createDataFrame([], "txn_id bigint, customer_id string, txn_date date, "
                                          "amount double, file_name string, line_no bigint")
-    return loaded.select(*FEED_TABLE_COLUMNS)
+    return L.first_line_per_txn(loaded).select(*FEED_TABLE_COLUMNS)
 
 
 def purchase_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:

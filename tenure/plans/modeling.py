@@ -72,7 +72,7 @@ def run_lifetime_workflow(spark: SparkSession, lines_path: str, output_path: str
     test = records.where(F.col("split") == "test")
     fitted = {
         "survival": (SV.fit_aft(train), AFTSurvivalRegressionModel),
-        "tree": (T.tree_regressor_pipeline(4, 5, 32).fit(train), PipelineModel),
+        "tree": (T.fit_tree_regressor(train, records, 4, 5, 32), PipelineModel),
         "glm": (LM.fit_glm(train, reg=0.3, max_iter=10), GeneralizedLinearRegressionModel),
     }
     scored, checks = {}, []

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenure.functions.numbers import (
-    DECIMAL_PATTERN, INTEGER_PATTERN, NUMBER_PATTERN, UNSIGNED_DECIMAL_PATTERN, is_number,
+    DECIMAL_PATTERN, INTEGER_PATTERN, NUMBER_PATTERN, UNSIGNED_DECIMAL_PATTERN, is_number, to_double_if,
 )
 from tenure.functions.strings import java_string_hash, split_drop_trailing, split_keep_empty
 
@@ -278,7 +278,7 @@ def parse_feed_lines(lines: DataFrame, folder: str = "feed") -> DataFrame:
     """
     f = F.col("_f")
     text_stage = folder_lines(lines, folder).withColumn(
-        "_text", F.regexp_replace(F.col("line"), "\r$", ""))
+        "_text", F.regexp_replace(F.col("line"), r"\r\z", ""))
     fields = _split_stage(text_stage, F.col("_text")).select(
         *LINE_COLUMNS, "_text", F.size(f).alias("_n"), _field(f, 0).alias("customer_id"),
         *[F.trim(_field(f, i)).alias(f"_t{i}") for i in (1, 2, 3)])
@@ -287,7 +287,7 @@ def parse_feed_lines(lines: DataFrame, folder: str = "feed") -> DataFrame:
         F.when(F.col("_t1").rlike(INTEGER_PATTERN), F.col("_t1").try_cast("bigint")).alias("txn_id"),
         F.when(F.col("_t2").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                F.try_to_date(F.col("_t2"), "yyyy-MM-dd")).alias("txn_date"),
-        F.when(F.col("_t3").rlike(DECIMAL_PATTERN), F.col("_t3").try_cast("double")).alias("amount"),
+        to_double_if(F.col("_t3"), DECIMAL_PATTERN).alias("amount"),
         ((F.col("_text") == "") | (F.col("_text") == FEED_HEADER)).alias("skipped"))
     reason = F.when(~F.col("skipped"), _first_failure([
         ("field_count", F.col("_n") == 4),

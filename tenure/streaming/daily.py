@@ -49,7 +49,8 @@ def apply_daily_batches(spark: SparkSession, log: DataFrame, target_path: str, s
     done = last_applied_day(spark, state_path)
     pending = log.select(load_day.alias("d")).distinct()
     if done is not None:
-        pending = pending.where(F.col("d") > F.lit(done))
+        # more rows may have been loaded on the last applied day: apply that day again
+        pending = pending.where(F.col("d") >= F.lit(done))
     days = sorted(r["d"] for r in pending.collect())
     commits = 0
     for start in range(0, len(days), days_per_commit):
@@ -61,7 +62,8 @@ def apply_daily_batches(spark: SparkSession, log: DataFrame, target_path: str, s
                  .select(*PURCHASE_COLUMNS).withColumn("load_day", load_day))
         reduced = latest_per_key(batch, ["txn_id", "load_day"], ["loaded_at"],
                                  PURCHASE_COLUMNS + ["load_day"])
-        reduced.write.mode("overwrite").parquet(f"{target_path}/through={group[-1].isoformat()}")
+        reduced.write.mode("overwrite").parquet(
+            f"{target_path}/days={group[0].isoformat()}_{group[-1].isoformat()}")
         spark.createDataFrame([(group[-1],)], "last_day date").write.mode("overwrite").parquet(
             state_path)
         commits += 1
