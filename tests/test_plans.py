@@ -40,7 +40,9 @@ def test_sequence_windows_never_group_by_customer(spark, small_dir):
     assert "hashpartitioning(_blk" in plan
 
 
-def test_lookups_compute_the_store_once(spark, small_dir):
+def test_lookups_replay_requested_rows_only_and_once(spark, small_dir):
     plan = plan_of(cells.lookup_cells(spark, small_dir))
-    scans = len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.MULTILINE))
+    scans = len(re.findall(r"^\(\d+\) Scan parquet[^\n]*\nOutput \[\d+\]: \[[^\]]*\bseq#", plan, flags=re.MULTILINE))
     assert 0 < scans <= 5, scans
+    tree = plan.split("\n\n")[0]
+    assert "LeftSemi" in plan and tree.index("Aggregate") < tree.rindex("Join")  # the last join lies below an aggregation
