@@ -12,7 +12,7 @@ def numbered(rows: DataFrame, group: list[str], key: list[str], name: str) -> Da
 
     Each group is dealt into chunks by a hash of ``key``, so that one large group is numbered by many
     tasks; chunk sizes are counted first and give each chunk its first number.  Rows that agree in
-    ``group`` and ``key`` may swap numbers.  ``rows`` is read twice.
+    ``group`` and ``key`` may swap numbers, and ``group`` must not be null.  ``rows`` is read twice.
     """
     total = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("__rows"))
     most = total.agg(F.max("__rows")).first()[0] or 0
@@ -23,7 +23,6 @@ def numbered(rows: DataFrame, group: list[str], key: list[str], name: str) -> Da
               .withColumn("__first", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n"))
     order = Window.partitionBy(*group, "__chunk").orderBy(*key)
     within = dealt.withColumn("__row", F.row_number().over(order) - 1)
-    both = within.alias("r").join(firsts.alias("f"), [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}"))
-                                                      for c in [*group, "__chunk"]])
-    return both.select("r.*", "f.__first").withColumn(name, F.col("__first") + F.col("__row")).drop(
-        "__chunk", "__row", "__first")
+    # the rows already lie by these columns, so the join moves none of them
+    return (within.join(firsts, [*group, "__chunk"]).withColumn(name, F.col("__first") + F.col("__row"))
+            .select(*rows.columns, name))
