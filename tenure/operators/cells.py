@@ -67,10 +67,24 @@ def merge_cells(current: DataFrame, puts: DataFrame) -> DataFrame:
     return latest_puts(current.select(*CELL_COLUMNS).unionByName(puts.select(*CELL_COLUMNS)))
 
 
-def delete_rows(cells: DataFrame, writes: DataFrame) -> DataFrame:
-    """Remove every cell of any row key named by a delete, whatever its scope or time."""
-    deleted = writes.where(F.col("op") == "delete").select("row_key").distinct()
-    return cells.join(deleted, "row_key", "left_anti").select(*CELL_COLUMNS)
+#: What a delete must name, beside the row key, to be held to it in each scope.
+DELETE_SCOPES = {"row": (), "family": ("family",), "column": ("family", "qualifier")}
+
+
+def delete_rows(cells: DataFrame, writes: DataFrame, scope: str = "row") -> DataFrame:
+    """Remove the cells that deletes name, whatever their time.
+
+    With scope ``row`` a delete removes every cell of its row key, with ``family`` only
+    those of the family it names, and with ``column`` only the cell it names.  A delete
+    that leaves its family or qualifier null covers the whole row or family.
+    """
+    named = DELETE_SCOPES[scope]
+    deleted = writes.where(F.col("op") == "delete").select(
+        *[F.col(c).alias(f"_{c}") for c in ("row_key", *named)]).distinct()
+    covered = F.lit(True)
+    for c in reversed(named):
+        covered = F.col(f"_{c}").isNull() | ((F.col(f"_{c}") == F.col(c)) & covered)
+    return cells.join(deleted, (F.col("row_key") == F.col("_row_key")) & covered, "left_anti").select(*CELL_COLUMNS)
 
 
 def replay_cells(writes: DataFrame, order_cols: Sequence[str] = ("seq",),

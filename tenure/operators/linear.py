@@ -80,12 +80,13 @@ def glm_summary_table(spark: SparkSession, model, names: Sequence[str]) -> DataF
     except Exception:
         se = tv = pv = [None] * len(terms)
     rows = [(t, c, _f(e), _f(tt), _f(p), float(s.dispersion), float(s.nullDeviance),
-             float(s.deviance), int(s.residualDegreeOfFreedom), float(s.aic))
+             float(s.deviance), int(s.residualDegreeOfFreedom), float(s.aic),
+             int(s.residualDegreeOfFreedomNull))
             for t, c, e, tt, p in zip(terms, coefs, se, tv, pv)]
     return spark.createDataFrame(
         rows, "term string, coefficient double, std_error double, t_value double, "
               "p_value double, dispersion double, null_deviance double, "
-              "residual_deviance double, residual_df bigint, aic double")
+              "residual_deviance double, residual_df bigint, aic double, null_df bigint")
 
 
 def _f(v):

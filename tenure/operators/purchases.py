@@ -15,6 +15,14 @@ PURCHASE_COLUMNS = ["txn_id", "customer_id", "txn_date", "amount", "channel", "l
 _VERSION_FIELDS = ["customer_id", "txn_date", "amount", "channel", "loaded_at"]
 
 
+def distinct_versions(purchases: DataFrame) -> DataFrame:
+    """One row per txn_id and loaded_at, co-located by txn_id; redeliveries collapse."""
+    row = F.struct(*_VERSION_FIELDS)
+    return (purchases.select(*PURCHASE_COLUMNS).repartition("txn_id")
+            .groupBy("txn_id", "loaded_at").agg(F.any_value(row).alias("r"))
+            .select("txn_id", *[f"r.{c}" for c in _VERSION_FIELDS]))
+
+
 def latest_versions(purchases: DataFrame, with_version_count: bool = False) -> DataFrame:
     """One row per txn_id: the row with the greatest loaded_at.
 
@@ -29,11 +37,8 @@ def latest_versions(purchases: DataFrame, with_version_count: bool = False) -> D
         return (purchases.groupBy("txn_id")
                 .agg(F.max_by(row, F.col("loaded_at")).alias("r"))
                 .select("txn_id", *[f"r.{c}" for c in _VERSION_FIELDS]))
-    versions = (purchases.select(*PURCHASE_COLUMNS).repartition("txn_id")
-                .groupBy("txn_id", "loaded_at")
-                .agg(F.any_value(row).alias("r")))
-    return (versions.groupBy("txn_id")
-            .agg(F.max_by(F.col("r"), F.col("loaded_at")).alias("r"),
+    return (distinct_versions(purchases).groupBy("txn_id")
+            .agg(F.max_by(row, F.col("loaded_at")).alias("r"),
                  F.count(F.lit(1)).alias("n_versions"))
             .select("txn_id", *[f"r.{c}" for c in _VERSION_FIELDS], "n_versions"))
 

@@ -77,12 +77,22 @@ def read_opening_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                       ["line_id", "code", "features", "label"])
 
 
+def opening_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined opening lines with the first rule they break."""
+    return L.rejected(L.parse_opening_lines(_lines(spark, data_dir)))
+
+
 def read_libsvm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse labelled vectors as a label and a dense twelve-value array."""
     return L.accepted(L.parse_libsvm_lines(_lines(spark, data_dir)),
                       ["line_id", "label", "features"])
 
 
+def libsvm_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined sparse-vector lines with the first rule they break."""
+    return L.rejected(L.parse_libsvm_lines(_lines(spark, data_dir)))
+
+
 def read_hourly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed hourly rental rows (header lines skipped, empty fields null)."""
     cols = ["line_id"] + [name for name, _ in L.HOURLY_COLUMNS]

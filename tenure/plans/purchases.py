@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tenure.operators import purchases as P
 from tenure.operators import sequences as S
 from tenure.operators.survival import fit_aft, aft_parameter_table
+from tenure.session import work_path
 from tenure.sources.tables import read_table
+from tenure.streaming.tables import write_batch
 
 
 def _sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +24,18 @@ def _sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current row per txn_id (latest loaded_at wins) with its version count."""
-    return P.latest_versions(read_table(spark, data_dir, "purchases"), with_version_count=True)
+    """Current row per txn_id (latest loaded_at wins) with its version count, kept in a table of its own."""
+    return upsert_purchase_versions(spark, read_table(spark, data_dir, "purchases"),
+                                    work_path(spark, "purchase-versions"), 0)
+
+
+def upsert_purchase_versions(spark: SparkSession, purchases: DataFrame, table_path: str, load_id) -> DataFrame:
+    """Upsert one load of the purchase log into the table at ``table_path`` and return its current rows.
+
+    The table keeps each load's distinct versions; loading the same ``load_id`` again replaces them.
+    """
+    write_batch(P.distinct_versions(purchases), table_path, load_id)
+    return P.latest_versions(spark.read.parquet(table_path), with_version_count=True)
 
 
 def purchase_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

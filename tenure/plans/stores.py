@@ -181,7 +181,7 @@ def glm_deviance_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def glm_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised Gaussian GLM term table and fit statistics."""
     model = _glm(stores(spark, data_dir), reg=0.0)
-    return LM.glm_summary_table(spark, model, STORE_FEATURES)
+    return LM.glm_summary_table(spark, model, STORE_FEATURES).drop("null_df")
 
 
 def save_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:

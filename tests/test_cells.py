@@ -81,3 +81,12 @@ def test_lookup_kinds(spark):
     for r in got.collect():
         per.setdefault(r["request_id"], set()).add(r["value"])
     assert per == {1: {"1", "2", "3"}, 2: {"1", "3"}, 3: {"1", "2"}, 4: {"3"}}
+
+
+def test_deletes_are_held_to_their_scope(spark):
+    writes = log(spark, [(k, row, family, qualifier, "v", T(2024, 1, 1), "put") for k, (row, family, qualifier) in enumerate(
+        [("r", "info", "a"), ("r", "info", "b"), ("r", "stats", "a"), ("s", "info", "a"), ("t", "info", "a")])] + [
+        (8, "r", "info", "a", None, T(2023, 1, 1), "delete"), (9, "s", None, None, None, T(2023, 1, 1), "delete")])
+    left = {scope: {k[0] + k[1][0] + k[2] for k in cells_of(C.delete_rows(C.upsert_cells(writes), writes, scope))}
+            for scope in C.DELETE_SCOPES}
+    assert left == {"row": {"tia"}, "family": {"rsa", "tia"}, "column": {"rib", "rsa", "tia"}}

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tenure.functions import UNSIGNED_DECIMAL_PATTERN, to_double_if
 from tenure.operators.linear import family_sweep
 from tenure.operators.metrics import area_under_roc
+from tenure.plans import purchases
 from tenure.plans.feed import load_purchase_feed
 from tenure.sources import landing as L
-from tenure.streaming import daily
+from tenure.streaming import daily, jobs
+from tenure.streaming.jobs import PURCHASE_SCHEMA
 
 
 def test_numbers_must_be_finite_and_match_to_the_end(spark):
@@ -65,3 +67,36 @@ def test_sweep_reports_only_unsupported_pairs(spark):
     assert family_sweep(spark, rows, [("poisson", "probit", "label")]).first()["status"] == "unsupported"
     with pytest.raises(Exception):
         family_sweep(spark, rows, [("poisson", "log", "label")])
+
+
+def test_opening_and_sparse_lines_are_quarantined_with_a_reason(spark):
+    good = "S1," + ",".join("12345678") + ",2.5,x"
+    opening = L.parse_opening_lines(_lines(
+        spark, (1, "opening/a", 1, good), (2, "opening/a", 2, good + ","), (3, "opening/a", 3, good.replace("2.5", "?"))))
+    assert [tuple(r) for r in L.accepted(opening, ["line_id", "code", "label"]).collect()] == [(1, "S1", 2.5)]
+    assert {(r["line_id"], r["reason"]) for r in L.rejected(opening).collect()} == {(2, "field_count"), (3, "number")}
+    sparse = L.parse_libsvm_lines(_lines(
+        spark, (1, "libsvm/a", 1, "1 2:0.5 12:3"), (2, "libsvm/a", 2, "1 3:1 2:1"), (3, "libsvm/a", 3, "1 13:1"),
+        (4, "libsvm/a", 4, "x 1:1"), (5, "libsvm/a", 5, "1 1:a")))
+    assert [r["features"] for r in L.accepted(sparse, ["features"]).collect()] == [[0, 0.5, *[0] * 9, 3]]
+    assert {(r["line_id"], r["reason"]) for r in L.rejected(sparse).collect()} == {
+        (2, "index_order"), (3, "index_range"), (4, "label"), (5, "pair")}
+
+
+def test_purchase_versions_are_upserted_load_by_load(spark, scratch):
+    day = dt.datetime(2024, 1, 1)
+    load = lambda *rows: spark.createDataFrame(
+        [(t, "C1", None, amount, None, day + dt.timedelta(days=d)) for t, amount, d in rows], PURCHASE_SCHEMA)
+    upsert = lambda rows, load_id: {(r["txn_id"], r["amount"], r["n_versions"]) for r in purchases.upsert_purchase_versions(
+        spark, rows, f"{scratch}/versions", load_id).collect()}
+    assert upsert(load((1, 5.0, 3), (1, 5.0, 3), (2, 1.0, 0)), 0) == {(1, 5.0, 1), (2, 1.0, 1)}
+    for _ in range(2):  # the second time repeats the load
+        assert upsert(load((1, 4.0, 1), (1, 5.0, 3), (2, None, 9)), 1) == {(1, 5.0, 2), (2, None, 2)}
+
+
+def test_stream_keeps_the_first_line_of_files_in_reverse_order(spark, scratch):
+    source = f"{scratch}/notes-landing"
+    for k, rows in enumerate([[(5, "notes/b", 1, "x"), (6, "notes/b", 2, "y")], [(1, "notes/a", 1, "x"), (9, "notes/a", 9, "y")]]):
+        _lines(spark, *rows).coalesce(1).write.parquet(f"{source}/{k}")
+        got = jobs.stream_distinct_lines(spark, f"{source}/*", f"{scratch}/notes-out", f"{scratch}/notes-progress")
+    assert {tuple(r) for r in got.collect()} == {("x", 1), ("y", 6)}

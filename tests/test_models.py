@@ -80,7 +80,7 @@ def test_glm_summary_fit_statistics(spark, linear_data):
     r = table[0]
     assert abs(r["residual_deviance"] - rss) < 1e-6 * rss
     assert abs(r["dispersion"] - rss / (n - 4)) < 1e-6 * rss
-    assert r["residual_df"] == n - 4
+    assert (r["residual_df"], r["null_df"]) == (n - 4, n - 1)
     assert abs(r["aic"] - (n * (math.log(2 * math.pi * rss / n) + 1) + 2 + 2 * 4)) < 1e-6 * n
     assert all(0 <= row["p_value"] <= 1 for row in table)
 
