@@ -50,7 +50,7 @@ def file_by_rarest(windows: DataFrame, documents: DataFrame) -> DataFrame:
     vocabulary = windows.select(F.explode("window").alias("token")).distinct().checkpoint()
     spoken = documents.select(F.explode(words_of(F.col("text"))).alias("token"))
     if vocabulary.count() <= BROADCAST_WORDS:  # other words then never leave the scan
-        seen = spoken.join(F.broadcast(vocabulary), "token", "left_semi").groupBy("token").count()
+        seen = F.broadcast(spoken.join(F.broadcast(vocabulary), "token", "left_semi").groupBy("token").count())
     else:
         seen = spoken.groupBy("token").count().join(vocabulary, "token", "left_semi")
     placed = windows.select("window", "items", F.posexplode("window").alias("at", "token"))
