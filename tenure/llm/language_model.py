@@ -1,18 +1,23 @@
-"""Interpolated modified Kneser-Ney language model over word pairs, kept as memory-mapped sorted arrays.
+"""Interpolated modified Kneser-Ney language model of any order, kept as memory-mapped sorted arrays.
 
-Spark counts words and pairs of neighbouring words in whole texts; tasks merge the counts of a part of all
-hashes each and write them as sorted arrays to a folder that all workers mount.  A word's number is the place
-of its hash among all training words, and a pair's key is made of the two numbers.  Workers map the files
-and look up the distinct words and pairs of their texts in order, so a file is read front to back and only
-where it is needed.
+Spark counts words and runs of ``order`` neighbouring words in whole texts; tasks merge the counts of a part of all
+runs each and write them as sorted arrays to a folder that all workers mount.  Shorter runs follow from the longer
+ones, order by order.  Workers map the files and look up the distinct runs of their texts in order, so a file is
+read front to back and only where it is needed.
 
-P(w | v) = max(c(v w) - D, 0) / c(v) + g(v) P(w), with a discount D for counts of 1, 2 and 3 or more.  P(w) is
-made likewise from the number of distinct words before w, and from a uniform share for unseen words.
+P(w | v) = max(a(v w) - D, 0) / a(v) + g(v) P(w | v without its first word), with a discount D of each order for counts
+of 1, 2 and 3 or more.  a(v w) is the count for the longest runs and for those at the start of a text, else the
+number of distinct words before the run; a(v) is its sum over all w.  Single words end in a uniform share for
+unseen ones.
+
+A word's number is the place of its hash among all training words.  Runs are counted by these numbers and stored by
+48 bits of a hash, which within a part tell them apart.  A run of words that goes on in one way only, once, needs no
+entry of its own as a context: it is known from its count as a run.
 
 Words are runs of characters other than white space, with A-Z lowered, and each text has an end token.
 Rows: a null or empty text is an end token alone; repeated rows count and are scored each; without training
 texts all tokens are unseen; an empty table gives an empty result; other columns are ignored.  A model holds
-up to 2**32 - 2 distinct words and says so if there are more.
+up to 2**32 - 3 distinct words and says so if there are more.
 """
 
 from __future__ import annotations
@@ -21,12 +26,13 @@ import os
 import shutil
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from tenure.llm.batches import bound_batches, text_slices, with_text
@@ -35,9 +41,11 @@ from tenure.session import work_path
 
 #: Text bytes whose counts make up one part of the model, about.
 PART_BYTES = 16 << 20
+ORDER = 3
 _END = np.uint64(0x5D1F3E7A9B24C680)
 _ID_BITS = np.uint64(32)
 _FLUSH = 3_000_000
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,47 +54,71 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, first[1:], _END), first + np.arange(len(first))
 
 
+def _heads(keys: np.ndarray) -> np.ndarray:
+    """Where each group of equal neighbours starts."""
+    return np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
+
+
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
-    heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
+    heads = _heads(keys)
     return keys[heads], np.add.reduceat(counts, heads) if len(heads) else counts
 
 
+def _sum_by_run(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge equal runs of words (one per row) and sort them by their columns."""
+    key = runs[:, 0].astype(np.uint64)
+    for k in range(1, runs.shape[1]):
+        if k > 1:
+            key = np.unique(key, return_inverse=True)[1].astype(np.uint64)
+        key = (key << _ID_BITS) | runs[:, k]
+    order = np.argsort(key, kind="stable")
+    heads = _heads(key[order])
+    return runs[order[heads]], np.add.reduceat(counts[order], heads, dtype=counts.dtype) if len(heads) else counts
+
+
 def _pack(values: np.ndarray) -> bytes:
-    """Bytes of an integer array, most alike side by side, which Spark's compression of shuffles shrinks well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Compressed bytes of an integer array, most alike side by side, after their number."""
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+def _unpack(data: bytes, kind: type, columns: int = 1) -> np.ndarray:
+    """The array of ``_pack``; one with several columns has a row for each value."""
+    plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    size = np.dtype(kind).itemsize * columns
+    values = np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(size, -1).T).view(kind)
+    return values if columns > 1 else values.ravel()
 
 
-def _blobs(parts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """One row per part with its keys and counts."""
+def _blobs(parts: np.ndarray, keys: np.ndarray, counts: np.ndarray, length: int = 1) -> pa.RecordBatch:
+    """One row per part with its keys, which are runs of ``length`` words, and counts."""
     order = np.argsort(parts, kind="stable")
     parts, keys, counts = parts[order], keys[order], counts[order]
-    heads = np.flatnonzero(np.concatenate(([True], parts[1:] != parts[:-1]))) if len(parts) else np.zeros(0, np.int64)
+    heads = _heads(parts)
     ends = np.append(heads[1:], len(parts))
     return pa.RecordBatch.from_arrays(
-        [pa.array(parts[heads].astype(np.int64)), pa.array([_pack(keys[s:e]) for s, e in zip(heads, ends[:len(heads)])], pa.binary()),
-         pa.array([_pack(counts[s:e]) for s, e in zip(heads, ends[:len(heads)])], pa.binary())], names=["part", "keys", "counts"])
+        [pa.array(np.full(len(heads), length)), pa.array(parts[heads].astype(np.int64)),
+         pa.array([_pack(keys[s:e]) for s, e in zip(heads, ends[:len(heads)])], pa.binary()),
+         pa.array([_pack(counts[s:e]) for s, e in zip(heads, ends[:len(heads)])], pa.binary())],
+        names=["length", "part", "keys", "counts"])
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _gathered(batches: Iterator[pa.RecordBatch], length: int = 1) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The merged keys and counts of each part; rows come sorted by part."""
     part, keys, counts = None, [], []
+    merge = _sum_by_key if length == 1 else _sum_by_run
     for batch in batches:
         for p, k, c in zip(*(batch.column(name) for name in ("part", "keys", "counts"))):
             if p.as_py() != part:
                 if keys:
-                    yield part, *_sum_by_key(np.concatenate(keys), np.concatenate(counts))
+                    yield part, *merge(np.concatenate(keys), np.concatenate(counts))
                 part, keys, counts = p.as_py(), [], []
-            keys.append(_unpack(k.as_py(), np.uint64))
-            counts.append(_unpack(c.as_py(), kind))
+            keys.append(_unpack(k.as_py(), np.uint64 if length == 1 else np.uint32, length))
+            counts.append(_unpack(c.as_py(), np.uint64 if length == 1 else np.uint32))
     if keys:
-        yield part, *_sum_by_key(np.concatenate(keys), np.concatenate(counts))
+        yield part, *merge(np.concatenate(keys), np.concatenate(counts))
 
 
 def _write(folder: str, name: str, values: np.ndarray) -> str:
@@ -101,6 +133,43 @@ def _mapped(path: str) -> np.ndarray:
     return np.load(path, mmap_mode="r")
 
 
+def _write_table(folder: str, name: str, hashes: np.ndarray, values: np.ndarray) -> str:
+    """Save rows of counts by hash.  The first count of a row is its largest; rows below 255 take a byte a count."""
+    order = np.argsort(hashes)
+    hashes, values = hashes[order], values[order]
+    large = np.flatnonzero(values[:, 0] >= 255)
+    sections = [np.array([len(hashes), len(large)], np.int64), (hashes >> _ID_BITS).astype(np.uint32), large.astype(np.uint32),
+                values[large].astype(np.uint32), (hashes >> np.uint64(16)).astype(np.uint16), np.minimum(values, 255).astype(np.uint8)]
+    return _write(folder, name, np.concatenate([x.ravel().view(np.uint8) for x in sections]))
+
+
+@cache
+def _table(path: str, columns: int) -> tuple[np.ndarray, ...]:
+    """The sections of a table: upper 32 bits, places and counts of large rows, next 16 bits, and small counts."""
+    data = _mapped(path)
+    n, m = data[:16].view(np.int64).tolist()
+    ends = 16 + np.cumsum([0, 4 * n, 4 * m, 4 * m * columns, 2 * n, n * columns])
+    kinds = (np.uint32, np.uint32, np.uint32, np.uint16, np.uint8)
+    high, places, large, low, small = (data[s:e].view(kind) for s, e, kind in zip(ends[:-1], ends[1:], kinds))
+    return high, places, large.reshape(m, columns), low, small.reshape(n, columns)
+
+
+def _find(path: str, hashes: np.ndarray, columns: int) -> np.ndarray:
+    """Counts by ascending hash; those of an unknown hash are 0."""
+    high, places, large, low, small = _table(path, columns)
+    upper, lower = (hashes >> _ID_BITS).astype(np.uint32), (hashes >> np.uint64(16)).astype(np.uint16)
+    at, out = np.searchsorted(high, upper), np.zeros((len(hashes), columns), np.int64)
+    left = np.arange(len(hashes))
+    while len(left := left[at[left] < len(high)]) and len(left := left[high[at[left]] == upper[left]]):
+        fits = low[at[left]] == lower[left]
+        out[left[fits]] = small[at[left[fits]]]
+        left = left[~fits]
+        at[left] += 1
+    big = np.flatnonzero(out[:, 0] == 255)
+    out[big] = large[np.searchsorted(places, at[big])]
+    return out
+
+
 def _discounts(n: np.ndarray) -> np.ndarray:
     """Modified Kneser-Ney discounts for counts 0, 1, 2 and 3 or more, from how many keys have counts 1 to 4."""
     n1, n2, n3, n4 = (float(x) for x in n)
@@ -113,30 +182,47 @@ def _count_of_counts(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5].tolist()
 
 
+def _context_hash(runs: np.ndarray, words: int) -> np.ndarray:
+    """Hash of the first ``words`` columns, which are the words before the last one, nearest first."""
+    out = np.zeros(len(runs), np.uint64)
+    for k in range(words):
+        out = mix(out + runs[:, k] + np.uint64(1))
+    return out
+
+
+def _run_hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(context ^ mix(word + np.uint64(1 << 40)))
+
+
 @dataclass
-class PairModel:
-    """Files of the model and its totals.  Part k of the words starts at number ``offsets[k]``."""
+class LanguageModel:
+    """Files of the model and its totals.  Part k of the words starts at number ``offsets[k]``.
+
+    ``runs`` and ``contexts`` have the files of each part by length of the run; ``about`` those of single words.
+    """
 
     folder: str
+    order: int
     parts: int
     offsets: np.ndarray
     words: list[tuple[str, str] | None]
-    pairs: list[tuple[str, str] | None]
     about: list[str | None]
     texts: int
     tokens: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
-    distinct_pairs: int
-    unseen_mass: float
+    frequent: np.ndarray
+    runs: dict[int, list[str | None]] = field(default_factory=dict)
+    contexts: dict[int, list[str | None]] = field(default_factory=dict)
+    discounts: dict[int, np.ndarray] = field(default_factory=dict)
+    distinct_pairs: int = 0
+    unseen_mass: float = 1.0
 
     @property
     def size(self) -> int:
         return int(self.offsets[-1])
 
     def numbers(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number and count of words by ascending hash; an unknown word has a count of 0."""
-        number, count = np.zeros(len(hashes), np.uint64), np.zeros(len(hashes), np.int64)
+        """Number and count of words by ascending hash; an unknown word has a count of 0 and a number of no word."""
+        number, count = np.full(len(hashes), self.size + 1, np.uint64), np.zeros(len(hashes), np.int64)
         part = _word_part(hashes, self.parts)
         for k in np.unique(part).tolist():
             if self.words[k] is None:
@@ -144,77 +230,90 @@ class PairModel:
             here = slice(*np.searchsorted(part, [k, k + 1]).tolist())
             keys, counts = map(_mapped, self.words[k])
             at = np.minimum(np.searchsorted(keys, hashes[here]), len(keys) - 1)
-            number[here] = self.offsets[k] + at
-            count[here] = np.where(keys[at] == hashes[here], counts[at], 0)
+            known = keys[at] == hashes[here]
+            number[here] = np.where(known, self.offsets[k] + at.astype(np.uint64), number[here])
+            count[here] = np.where(known, counts[at], 0)
         return number, count
 
-    def pair_part(self, first: np.ndarray, pair: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-        """A pair's part follows its first word; those of a frequent first word are spread over all parts."""
-        return (mix(np.where(frequent, pair, first)) % np.uint64(self.parts)).astype(np.int64)
-
-    def is_frequent(self, counts: np.ndarray) -> np.ndarray:
-        return counts * 8 * self.parts > self.tokens
+    def run_part(self, nearest: np.ndarray, context: np.ndarray, run: np.ndarray, length: int) -> np.ndarray:
+        """A run's part follows the word before its last; those of a frequent one are spread over all parts, but longer
+        runs with the same context stay together."""
+        spread = run if length == 2 else context
+        frequent = np.zeros(len(nearest), bool)
+        if len(self.frequent):
+            frequent = self.frequent[np.minimum(np.searchsorted(self.frequent, nearest), len(self.frequent) - 1)] == nearest
+        return (mix(np.where(frequent, spread, mix(nearest))) % np.uint64(self.parts)).astype(np.int64)
+
+    def hashed(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash of each run's context, hash of the run, and its part."""
+        runs = runs.astype(np.uint64)
+        context = _context_hash(runs, runs.shape[1] - 1)
+        run = _run_hash(context, runs[:, -1])
+        return context, run, self.run_part(runs[:, 0], context, run, runs.shape[1])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """For the tokens of all texts: bounds of the texts, distinct words' numbers and counts, each token's word,
-        and each token's predecessor as a distinct word (-1 at the start of a text)."""
+        """Bounds of the texts, distinct words' numbers and counts, each token's word, and its place in its text."""
         tokens, first = _tokens(texts)
         distinct, word = np.unique(tokens, return_inverse=True)
-        before = np.empty_like(word)
-        before[1:] = word[:-1]
-        before[first[:-1]] = -1
-        return first, *self.numbers(distinct), word, before
-
-    def pair_keys(self, number: np.ndarray, count: np.ndarray, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Key and part of each (predecessor, word) pair; a text's start has the number after the last word's."""
-        start = before < 0
-        first = np.where(start, np.uint64(self.size), number[before])
-        key = (first << _ID_BITS) | number[word]
-        return key, self.pair_part(first, key, self.is_frequent(np.where(start, self.texts, count[before])))
+        return first, *self.numbers(distinct), word, np.arange(len(word)) - np.repeat(first[:-1], np.diff(first))
+
+    def before(self, number: np.ndarray, place: np.ndarray, at: np.ndarray, back: int) -> np.ndarray:
+        """Numbers of the words ``back`` tokens before ``at``; a text's start has the number after the last word's."""
+        return np.where(place[at] >= back, number[at - back], np.uint64(self.size))
+
+    def look_up(self, files: list[str | None], hashes: np.ndarray, part: np.ndarray, columns: int) -> np.ndarray:
+        """Counts of each hash in the file of its part."""
+        distinct, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        out = np.zeros((len(distinct), columns), np.int64)
+        order = np.argsort(part[at], kind="stable")
+        cuts = np.searchsorted(part[at][order], np.arange(self.parts + 1))
+        for k in range(self.parts):
+            here = order[cuts[k]:cuts[k + 1]]
+            if len(here) and files[k] is not None:
+                out[here] = _find(files[k], distinct[here], columns)
+        return out[inverse]
 
     def scores(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and log10 probability by add-one word counts and by this model."""
-        first, number, count, word, before = self.encode(texts)
-        heads = first[:-1]
-        # what the distinct words stand for as second and as first word of a pair
-        about = np.zeros((len(number) + 1, 4), dtype=np.int64)  # the last row is the start of a text
-        part = np.searchsorted(self.offsets, np.append(number, self.size), side="right") - 1
+        first, distinct, count, word, place = self.encode(texts)
+        heads, number = first[:-1], distinct[word]
+        # what the distinct words stand for as context and as last word of a pair; the last row is the start of a text
+        about, named = np.zeros((len(distinct) + 1, 5), dtype=np.int64), np.append(distinct, np.uint64(self.size))
+        part = np.searchsorted(self.offsets, named, side="right") - 1
         part[-1] = self.parts
         seen = np.append(count > 0, True)
         for k in np.unique(part[seen]).tolist():
             here = np.flatnonzero((part == k) & seen)
             if self.about[k] is not None:
-                offset = self.size if k == self.parts else self.offsets[k]
-                about[here] = _mapped(self.about[k])[(np.append(number, np.uint64(self.size))[here] - np.uint64(offset)).astype(np.int64)]
-        alone = about[:-1, 3]
-        share = (np.maximum(alone - self.word_discounts[np.minimum(alone, 3)], 0) / max(self.distinct_pairs, 1)
+                offset = self.size if k == self.parts else int(self.offsets[k])
+                about[here] = _mapped(self.about[k])[named[here].astype(np.int64) - offset]
+        alone = about[:-1, 4]
+        share = (np.maximum(alone - self.discounts[1][np.minimum(alone, 3)], 0) / max(self.distinct_pairs, 1)
                  + self.unseen_mass / (self.size + 1))
-        total = np.append(count, self.texts)
-        weight = np.where(total > 0, about[:, :3] @ self.pair_discounts[1:] / np.maximum(total, 1), 1.0)
-
-        known = (np.append(count, self.texts)[before] > 0) & (count[word] > 0)
-        key, where = self.pair_keys(number, count, word[known], before[known])
-        distinct, at, inverse = np.unique(key, return_index=True, return_inverse=True)
-        where, found = where[at], np.zeros(len(distinct), dtype=np.int64)
-        order = np.argsort(where, kind="stable")
-        cuts = np.searchsorted(where[order], np.arange(self.parts + 1))
-        for k in range(self.parts):
-            here = order[cuts[k]:cuts[k + 1]]
-            if len(here) and self.pairs[k] is not None:
-                keys, counts = map(_mapped, self.pairs[k])
-                place = np.minimum(np.searchsorted(keys, distinct[here]), len(keys) - 1)
-                found[here] = np.where(keys[place] == distinct[here], counts[place], 0)
-        pair = np.zeros(len(word), dtype=np.int64)
-        pair[known] = found[inverse]
-        chance = (np.maximum(pair - self.pair_discounts[np.minimum(pair, 3)], 0) / np.maximum(total[before], 1)
-                  + weight[before] * share[word])
+        chance, context, shorter = share[word], np.zeros(len(word), np.uint64), None
+        for length in range(2, self.order + 1):
+            at = np.flatnonzero(place >= length - 2)
+            context[at] = mix(context[at] + self.before(number, place, at, length - 1) + np.uint64(1))
+            run = _run_hash(context[at], number[at])
+            part = self.run_part(self.before(number, place, at, 1), context[at], run, length)
+            found = self.look_up(self.runs[length], run, part, 1)[:, 0]
+            if length == 2:
+                follows = about[np.where(place > 0, np.roll(word, 1), len(distinct))]
+            else:
+                follows = self.look_up(self.contexts[length], context[at], part, 4)
+                follows[(follows[:, 0] == 0) & (shorter[at - 1] > 0)] = (1, 1, 0, 0)
+            total, discount = follows[:, 0], self.discounts[length]
+            weight = np.where(total > 0, follows[:, 1:4] @ discount[1:] / np.maximum(total, 1), 1.0)
+            chance[at] = np.maximum(found - discount[np.minimum(found, 3)], 0) / np.maximum(total, 1) + weight * chance[at]
+            shorter = np.zeros(len(word), np.int64)
+            shorter[at] = found
         base = np.log10((count + 1) / (self.tokens + self.size + 1))
         by_text = lambda values: np.add.reduceat(values, heads) if len(heads) else np.zeros(0)
         return {"n_tokens": np.diff(first), "n_known": by_text((count[word] > 0).astype(np.int64)),
                 "base_score": by_text(base[word]), "score": by_text(np.log10(chance))}
 
     def delete(self) -> None:
-        """Remove the model's folder, which ``fit_pair_model`` made."""
+        """Remove the model's folder, which ``fit_language_model`` made."""
         shutil.rmtree(self.folder, ignore_errors=True)
 
 
@@ -223,10 +322,29 @@ def _word_part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def fit_pair_model(documents: DataFrame) -> PairModel:
-    """Count the words and pairs of all documents and store the model in the session's shared work folder."""
+def _frequent(words: list[tuple[str, str] | None], offsets: np.ndarray, texts: int, tokens: int) -> np.ndarray:
+    """Numbers of the words, and of the start of a text, that make up more than an eighth of a part's tokens."""
+    least = tokens / (8 * len(words))
+    found = [np.flatnonzero(_mapped(w[1]) > least).astype(np.uint64) + offset for w, offset in zip(words, offsets) if w]
+    return np.concatenate([*found, offsets[-1:] if texts > least else offsets[:0]])
+
+
+def fit_language_model(documents: DataFrame, order: int = ORDER) -> LanguageModel:
+    """Count runs of up to ``order`` words of all documents and store the model in the session's shared work folder."""
+    if order < 2:
+        raise ValueError(f"the order must be 2 or more, not {order}")
     spark = documents.sparkSession
     bound_batches(spark)
+    kept = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")  # the counts of one length are not needed on disk once the next has them
+    try:
+        return _fit(documents, order)
+    finally:
+        spark.conf.unset(_CLEANUP) if kept is None else spark.conf.set(_CLEANUP, kept)
+
+
+def _fit(documents: DataFrame, order: int) -> LanguageModel:
+    spark = documents.sparkSession
     totals = documents.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length(F.col("text").cast("string"))).alias("b")).first()
     parts = max((totals["b"] or 0) // PART_BYTES, 1)
     place = urlparse(work_path(spark, "language-model"))
@@ -235,7 +353,7 @@ def fit_pair_model(documents: DataFrame) -> PairModel:
     folder = place.path
     os.makedirs(folder)
     texts = with_text(documents, "text")
-    row = "part long, keys binary, counts binary"
+    row = "length long, part long, keys binary, counts binary"
     by_part = lambda rows: rows.repartition(parts, "part").sortWithinPartitions("part")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +367,7 @@ def fit_pair_model(documents: DataFrame) -> PairModel:
             yield _blobs(_word_part(keys, parts), keys, counts.astype(np.uint64))
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, keys, counts in _gathered(batches, np.uint64):
+        for part, keys, counts in _gathered(batches):
             yield pa.RecordBatch.from_pylist([{
                 "part": part, "keys": _write(folder, f"words-{part}", keys), "counts": _write(folder, f"counts-{part}", counts),
                 "n": len(keys), "total": int(counts.sum())}])
@@ -259,81 +377,107 @@ def fit_pair_model(documents: DataFrame) -> PairModel:
     sizes, words = np.zeros(parts, np.int64), [None] * parts
     for r in stored:
         sizes[r["part"]], words[r["part"]] = r["n"], (r["keys"], r["counts"])
-    if sizes.sum() >= 2**32 - 1:
-        raise ValueError(f"{sizes.sum()} distinct words; the model's pair keys hold up to 2**32 - 2")
-    model = PairModel(folder, parts, np.concatenate(([0], np.cumsum(sizes))).astype(np.uint64), words, [None] * parts,
-                      [None] * (parts + 1), totals["n"], sum(r["total"] for r in stored), np.zeros(4), np.zeros(4), 0, 1.0)
+    if sizes.sum() >= 2**32 - 2:
+        raise ValueError(f"{sizes.sum()} distinct words; the model holds up to 2**32 - 3")
+    offsets, tokens = np.concatenate(([0], np.cumsum(sizes))).astype(np.uint64), sum(r["total"] for r in stored)
+    model = LanguageModel(folder, order, parts, offsets, words, [None] * (parts + 1), totals["n"], tokens,
+                          _frequent(words, offsets, totals["n"], tokens))
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-        size = 0
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs of ``order`` words, and the shorter ones that begin with the start of a text."""
+        waiting: dict[int, list[np.ndarray]] = {}
 
         def emptied() -> Iterator[pa.RecordBatch]:
-            for part, pieces in waiting.items():
-                keys, counts = _sum_by_key(*map(np.concatenate, zip(*pieces)))
-                yield _blobs(np.full(len(keys), part), keys, counts.astype(np.uint32))
+            for length, pieces in waiting.items():
+                runs = np.concatenate(pieces)
+                runs, counts = _sum_by_run(runs, np.ones(len(runs), np.uint32))
+                yield _blobs(model.hashed(runs)[2], runs, counts, length)
 
         for slice_ in text_slices(batches, "text"):
-            _, number, count, word, before = model.encode(slice_.column("text"))
-            keys, at, counts = np.unique(model.pair_keys(number, count, word, before)[0], return_index=True, return_counts=True)
-            where = model.pair_keys(number, count, word[at], before[at])[1]
-            order = np.argsort(where, kind="stable")
-            cuts = np.searchsorted(where[order], np.arange(parts + 1))
-            for part in range(parts):
-                if len(here := order[cuts[part]:cuts[part + 1]]):
-                    waiting.setdefault(part, []).append((keys[here], counts[here]))
-            size += len(keys)
-            if size > _FLUSH:
+            _, number, _, word, place = model.encode(slice_.column("text"))
+            number = number[word]
+            for length in range(2, order + 1):
+                at = np.flatnonzero(place >= order - 2 if length == order else place == length - 2)
+                columns = [*(model.before(number, place, at, back) for back in range(1, length)), number[at]]
+                waiting.setdefault(length, []).append(np.stack(columns, axis=1).astype(np.uint32))
+            if sum(map(len, waiting[order])) > _FLUSH:
                 yield from emptied()
-                waiting, size = {}, 0
+                waiting = {}
         yield from emptied()
 
-    def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Write the pairs of a part, and pass on what they say about their first and second words."""
-        for part, keys, counts in _gathered(batches, np.uint32):
-            kinds = np.minimum(counts, 3).astype(np.uint64) - np.uint64(1)
-            about = np.concatenate(((keys >> _ID_BITS) * np.uint64(4) + kinds,
-                                    (keys & np.uint64(2**32 - 1)) * np.uint64(4) + np.uint64(3)))
-            about, n = np.unique(about, return_counts=True)
-            owner = np.minimum(np.searchsorted(model.offsets, about // np.uint64(4), side="right") - 1, parts)
-            owner[about // np.uint64(4) == model.size] = parts
-            files = {"of": part, "pairs": _write(folder, f"pairs-{part}", keys), "pair_counts": _write(folder, f"pair-counts-{part}", counts),
-                     "n": _count_of_counts(counts)}
-            blobs = _blobs(owner, about, n.astype(np.uint32)).to_pylist()
-            yield pa.RecordBatch.from_pylist([{**b, **(files if k == 0 else dict.fromkeys(files))} for k, b in enumerate(blobs)],
-                                             schema=pa.schema([("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
-                                                               ("of", pa.int64()), ("pairs", pa.string()), ("pair_counts", pa.string()),
-                                                               ("n", pa.list_(pa.int64()))]))
+    fact = "runs string, contexts string, n array<long>, size long"
+    facts_schema = pa.schema([("length", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
+                              ("runs", pa.string()), ("contexts", pa.string()), ("n", pa.list_(pa.int64())), ("size", pa.int64())])
+
+    def store_runs(length: int):
+        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Write the runs of a part and their contexts, and pass on what they say about shorter runs."""
+            shorter: list[pa.RecordBatch] = []
+
+            def own() -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    fits = pc.equal(batch.column("length"), length)
+                    shorter.append(batch.filter(pc.invert(fits)))
+                    yield batch.filter(fits)
+
+            for part, runs, counts in _gathered(own(), length):
+                context, run, _ = model.hashed(runs)
+                stored = {"part": part, "runs": _write_table(folder, f"runs-{length}-{part}", run, counts[:, None]),
+                          "n": _count_of_counts(counts), "size": len(runs)}
+                kinds = np.minimum(counts, 3)
+                heads = _heads(context)  # runs come sorted by context
+                follows = np.stack([np.add.reduceat(x.astype(np.uint64), heads) for x in (counts, kinds == 1, kinds == 2, kinds == 3)], axis=1)
+                if length > 2:
+                    more = follows[:, 0] > 1
+                    stored["contexts"] = _write_table(folder, f"contexts-{length}-{part}", context[heads][more], follows[more])
+                    ends = np.delete(runs, length - 2, axis=1)
+                    ends, n = _sum_by_run(ends, np.ones(len(ends), np.uint32))
+                    blobs = _blobs(model.hashed(ends)[2], ends, n, length - 1)
+                else:
+                    last, n = np.unique(runs[:, 1], return_counts=True)
+                    keys = np.concatenate(((runs[heads, :1].astype(np.uint64) * np.uint64(5) + np.arange(4, dtype=np.uint64)).ravel(),
+                                           last.astype(np.uint64) * np.uint64(5) + np.uint64(4)))
+                    owner = np.searchsorted(model.offsets, keys // np.uint64(5), side="right") - 1
+                    owner[keys // np.uint64(5) == model.size] = parts
+                    n = np.concatenate((follows.ravel(), n.astype(np.uint64)))
+                    blobs = _blobs(owner[n > 0], keys[n > 0], n[n > 0])
+                yield pa.RecordBatch.from_pylist([stored, *blobs.to_pylist()], schema=facts_schema)
+            for batch in shorter:
+                yield pa.RecordBatch.from_pylist(batch.to_pylist(), schema=facts_schema)
+        return store
 
     def store_about(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each word: in how many pairs with a count of 1, 2, and 3 or more it comes first, and how many it ends."""
-        for part, keys, counts in _gathered(batches, np.uint32):
+        """For each word: the sum of counts of pairs that it begins, how many of them have a count of 1, 2, and 3 or
+        more, and how many pairs it ends."""
+        for part, keys, counts in _gathered(batches):
             start = model.size if part == parts else int(model.offsets[part])
-            table = np.zeros((1 if part == parts else int(model.offsets[part + 1]) - start, 4), dtype=np.uint32)
-            table.ravel()[(keys - np.uint64(4 * start)).astype(np.int64)] = counts
-            yield pa.RecordBatch.from_pylist([{"part": part, "path": _write(folder, f"about-{part}", table),
-                                               "n": _count_of_counts(table[:, 3]), "more": int((table[:, 3] > 2).sum())}])
-
-    facts = by_part(texts.mapInArrow(count_pairs, row)).mapInArrow(
-        store_pairs, f"{row}, of long, pairs string, pair_counts string, n array<long>").checkpoint()
-    seen = np.zeros(4)
-    for r in facts.where(F.col("of").isNotNull()).select("of", "pairs", "pair_counts", "n").collect():  # one row per part
-        model.pairs[r["of"]] = (r["pairs"], r["pair_counts"])
-        seen += r["n"]
-    model.pair_discounts = _discounts(seen)
+            table = np.zeros((1 if part == parts else int(model.offsets[part + 1]) - start, 5), dtype=np.uint64)
+            table.ravel()[(keys - np.uint64(5 * start)).astype(np.int64)] = counts
+            yield pa.RecordBatch.from_pylist([{"part": part, "path": _write(folder, f"about-{part}", table.astype(np.uint32)),
+                                               "n": _count_of_counts(table[:, 4]), "more": int((table[:, 4] > 2).sum())}])
+
+    rows = texts.mapInArrow(count_runs, row)
+    for length in range(order, 1, -1):
+        facts = by_part(rows).mapInArrow(store_runs(length), f"{row}, {fact}").checkpoint()
+        model.runs[length], model.contexts[length], seen, distinct = [None] * parts, [None] * parts, np.zeros(4), 0
+        for r in facts.where("length IS NULL").select("part", "runs", "contexts", "n", "size").collect():  # one row per part
+            model.runs[length][r["part"]], model.contexts[length][r["part"]] = r["runs"], r["contexts"]
+            seen += r["n"]
+            distinct += r["size"]
+        model.discounts[length], model.distinct_pairs = _discounts(seen), distinct
+        rows = facts.where("length IS NOT NULL").select("length", "part", "keys", "counts")
     alone, more = np.zeros(4), 0
-    for r in by_part(facts.select("part", "keys", "counts")).mapInArrow(store_about, "part long, path string, n array<long>, more long").collect():
+    for r in by_part(rows).mapInArrow(store_about, "part long, path string, n array<long>, more long").collect():
         model.about[r["part"]] = r["path"]
         alone += r["n"]
         more += r["more"]
-    model.word_discounts = _discounts(alone)
-    model.distinct_pairs = sum(len(_mapped(p[0])) for p in model.pairs if p)
+    model.discounts[1] = _discounts(alone)
     if model.distinct_pairs:
-        model.unseen_mass = float(model.word_discounts[1:] @ [alone[0], alone[1], more]) / model.distinct_pairs
+        model.unseen_mass = float(model.discounts[1][1:] @ [alone[0], alone[1], more]) / model.distinct_pairs
     return model
 
 
-def score_texts(documents: DataFrame, model: PairModel) -> DataFrame:
+def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Return doc_id, n_tokens, n_known, base_score and score (log10 probabilities) of every whole text."""
     bound_batches(documents.sparkSession)
 

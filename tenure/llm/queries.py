@@ -13,6 +13,7 @@ from tenure.sources.tables import read_table
 SHARDS = 40
 WINDOW_TOKENS = 1024
 TOKEN_LIMIT = 4096
+LANGUAGE_MODEL_ORDER = 3
 
 
 def tokenizer_file(name: str) -> str:
@@ -105,9 +106,9 @@ def link_near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log probability of every document under a pair model and under word counts, learned on six sevenths of them."""
+    """Log probability of every document under a model of three-word runs and under word counts, learned on six sevenths of them."""
     docs, fold = documents(spark, data_dir), language.fold_of(F.col("doc_id"), 7)
-    model = language_model.fit_pair_model(docs.where(fold != 2))
+    model = language_model.fit_language_model(docs.where(fold != 2), LANGUAGE_MODEL_ORDER)
     scores = language_model.score_texts(docs, model).checkpoint()
     model.delete()
     return scores.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known",

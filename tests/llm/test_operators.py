@@ -151,7 +151,7 @@ def test_benchmark_windows_match_a_plain_search(spark, docs, empty, texts, monke
 
 def test_pair_model_is_a_distribution_and_scores_like_a_plain_version(spark, docs, empty, monkeypatch):
     monkeypatch.setattr(language_model, "PART_BYTES", 4000)
-    model = language_model.fit_pair_model(docs)
+    model = language_model.fit_language_model(docs, order=2)
     rows = language_model.score_texts(docs, model).collect()
     tokens = [w for r in docs.collect() for w in [*re.findall(r"[^\x20\x09-\x0D]+", (r["text"] or "").translate(LOWER)), "\n"]]
     count = Counter(tokens)
@@ -166,11 +166,50 @@ def test_pair_model_is_a_distribution_and_scores_like_a_plain_version(spark, doc
     assert all(x < 0 for x in [*score.values(), *end.values()])
     model.delete()
     assert not os.path.exists(model.folder)
-    nothing = language_model.fit_pair_model(empty)
+    nothing = language_model.fit_language_model(empty)
     assert [r["score"] for r in language_model.score_texts(docs.limit(2), nothing).collect()] == [0.0, 0.0]
     assert language_model.score_texts(empty, nothing).count() == 0
 
 
+def plain_kneser_ney(texts: list, order: int):
+    """log10 probability of a text, straight from the definition with dictionaries."""
+    tokens = lambda t: ["<start>", *re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)), "<end>"]
+    raw = Counter(tuple(w[i - n + 1:i + 1]) for w in map(tokens, texts) for n in range(1, order + 1) for i in range(max(n - 1, 1), len(w)))
+    count = {order: {g: n for g, n in raw.items() if len(g) == order}}
+    for n in range(order - 1, 0, -1):
+        count[n] = Counter(g[1:] for g in count[n + 1])
+        count[n].update({g: c for g, c in raw.items() if len(g) == n and g[0] == "<start>"})
+    discount = {n: language_model._discounts(np.array([sum(c == k for c in count[n].values()) for k in (1, 2, 3, 4)])) for n in count}
+    follows = {}
+    for n in count:
+        for g, c in count[n].items():
+            follows.setdefault(g[:-1], []).append(c)
+
+    def chance(context, word):
+        n = len(context) + 1
+        lower = chance(context[1:], word) if context else 1 / (len(count[1]) + 1)
+        if context not in follows:
+            return lower
+        cut, c = discount[n], count[n].get((*context, word), 0)
+        return (max(c - cut[min(c, 3)], 0) + sum(cut[min(x, 3)] for x in follows[context]) * lower) / sum(follows[context])
+
+    def score(text):
+        w = tokens(text)
+        return sum(math.log10(chance(tuple(w[max(i - order + 1, 0):i]), w[i])) for i in range(1, len(w)))
+    return score
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_of_any_order_matches_the_definition(spark, docs, texts, monkeypatch, order):
+    monkeypatch.setattr(language_model, "PART_BYTES", 4000)
+    model = language_model.fit_language_model(docs, order)
+    plain = plain_kneser_ney([r[1] for r in texts], order)
+    probes = [*(r[1] for r in texts), "a b unseen a b", "the the unseen the the the", "a  b  c d", "unseen"]
+    got = language_model.score_texts(spark.createDataFrame(list(enumerate(probes)), "doc_id long, text string"), model).collect()
+    model.delete()
+    assert {r["doc_id"]: r["score"] for r in got} == pytest.approx({i: plain(t) for i, t in enumerate(probes)})
+
+
 def test_language_profiles(spark, docs, empty):
     taught = spark.createDataFrame(
         [("en", "the cat and the dog were in the house that they had"), ("de", "der hund und die katze sind nicht in dem haus"),
