@@ -85,8 +85,9 @@ URL_RULES = [
 
 
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's url is allowed, by the rules or by its path template."""
-    return url_templates.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether each page's url is allowed, by the rules or by its path template; toxic and poor documents are to be blocked."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
+    return url_templates.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, labels=labels)
 
 
 def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

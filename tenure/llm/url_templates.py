@@ -1,13 +1,14 @@
 """URL filter by path templates of each host.
 
-Rules for hosts and paths decide first.  Their verdicts are the labels from which the rest is judged: the
-paths of each host form a tree, in which segments that few of a node's pages share become a wildcard.
+Rules for hosts and paths decide first.  Their verdicts, and for pages without a rule the labels of the document
+whose number ends the path, are the labels from which the rest is judged: the paths of each host form a tree, in which segments that few of a node's pages share become a wildcard.
 A template whose share of blocked labels does not differ significantly from its siblings' is merged with
 them; the share is smoothed towards that of the host, and the host's towards a neutral prior, so that a host
 without labels is allowed.  A template is rejected if its smoothed share of blocked pages is high enough.
 
 Rows: a null url, or one without "://", has an empty host and path and is judged with the others like it;
-repeated urls are judged each; an empty table gives an empty result.
+repeated urls are judged each; an empty table gives an empty result.  A document with several labels is blocked if
+one of them says so; null labels are ignored.
 """
 
 from __future__ import annotations
@@ -89,13 +90,30 @@ def judge_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
     return both.select("template", (purity >= settings.reject_purity).alias("rejected"), purity.alias("purity"))
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], settings: TemplateSettings = TemplateSettings()) -> DataFrame:
-    """Return page_id, host, path, rule, verdict, template and purity for every page."""
+def add_document_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fill ``blocked`` where it is null from the label of the document whose number is the last segment of the path."""
+    number = F.when(F.col("blocked").isNull(), F.regexp_extract("path", r"/([0-9]+)/*$", 1).try_cast("long"))
+    nobody = -1 - F.pmod(F.xxhash64("page_id", "path"), F.lit(2**31))  # spreads the pages that need no label
+    known = (labels.where("doc_id >= 0 AND blocked IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("__number"))
+             .agg(F.max(F.col("blocked").cast("int")).alias("__label")))
+    return (pages.withColumn("__number", F.coalesce(number, nobody)).join(known, "__number", "left")
+            .withColumn("blocked", F.coalesce("blocked", "__label")).drop("__number", "__label"))
+
+
+def judge_urls(pages: DataFrame, rules: list[UrlRule], settings: TemplateSettings = TemplateSettings(),
+               labels: DataFrame | None = None) -> DataFrame:
+    """Return page_id, host, path, rule, verdict, template and purity for every page.
+
+    ``labels`` has a doc_id and whether that document is ``blocked``.
+    """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     ruled = parts.withColumn("__rule", longest_rule(F.col("host"), F.col("path"), rules))
     blocked = F.when(F.col("__rule").isNotNull(), (F.col("__rule.verdict") == "block").cast("int"))
-    rows = add_templates(ruled.withColumn("blocked", blocked), settings).checkpoint()
+    judged = ruled.withColumn("blocked", blocked)
+    if labels is not None:
+        judged = add_document_labels(judged, labels)
+    rows = add_templates(judged, settings).checkpoint()
     verdict = F.coalesce("__rule.verdict", F.when(F.col("rejected"), "block").otherwise("allow"))
     return rows.join(judge_templates(rows, settings), "template", "left").select(
         "page_id", "host", "path", F.col("__rule.rule").alias("rule"), verdict.alias("verdict"), "template", "purity")

@@ -268,3 +268,10 @@ def test_url_rules_and_templates(spark):
     assert (got[3]["host"], got[4]["path"], got[5]["rule"]) == ("", "", None)
     assert (got[6]["verdict"], got[6]["rule"], got[7]["verdict"]) == ("block", None, "allow")
     assert url_templates.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
+
+
+def test_templates_without_a_rule_are_judged_by_document_labels(spark):
+    urls = [(i, f"http://site.com/{'bad' if i < 40 else 'good'}/{i}") for i in range(100)]
+    labels = spark.createDataFrame([*((i, i < 40) for i in range(1, 90)), (None, True), (50, None)], "doc_id long, blocked boolean")
+    got = url_templates.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), [], labels=labels).collect()
+    assert {r["page_id"] for r in got if r["verdict"] == "block"} == set(range(40)) and len(got) == 100
