@@ -2,8 +2,8 @@
 
 Rules for hosts and paths decide first.  Their verdicts, and for pages without a rule the labels of the document
 whose number ends the path, are the labels from which the rest is judged: the paths of each host form a tree, in which segments that few of a node's pages share become a wildcard.
-A template whose share of blocked labels does not differ significantly from its siblings' is merged with
-them; the share is smoothed towards that of the host, and the host's towards a neutral prior, so that a host
+A template is pooled with all of its host whose shares of blocked labels do not differ significantly from its own;
+the pooled share is smoothed towards that of the host, and the host's towards a neutral prior, so that a host
 without labels is allowed.  A template is rejected if its smoothed share of blocked pages is high enough.
 
 Rows: a null url, or one without "://", has an empty host and path and is judged with the others like it;
@@ -79,14 +79,21 @@ def judge_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
     rate = lambda bad, n, prior: (F.col(bad) + settings.prior_weight * prior) / (F.col(n) + settings.prior_weight)
     templates = pages.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
     hosts = templates.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
-    both = templates.join(hosts, "host")
-    siblings_n, siblings_bad = F.col("host_n") - F.col("n"), F.col("host_bad") - F.col("bad")
-    pooled = F.try_divide(F.col("host_bad").cast("double"), F.col("host_n"))
-    error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), F.col("n")) + F.try_divide(F.lit(1.0), siblings_n)))
-    apart = F.abs(F.try_divide(F.col("bad").cast("double"), F.col("n")) - F.try_divide(siblings_bad.cast("double"), siblings_n))
-    differs = F.coalesce(apart > settings.similar_z * error, F.lit(False))
+
+    def similar(a: Column, b: Column) -> Column:
+        pooled = (a["bad"] + b["bad"]) / (a["n"] + b["n"])
+        error = F.sqrt(pooled * (1 - pooled) * (1 / a["n"] + 1 / b["n"]))
+        return F.abs(a["bad"] / a["n"] - b["bad"] / b["n"]) <= settings.similar_z * error
+
+    # templates with the same counts have the same pool, so a host's list holds each pair of counts once
+    shapes = templates.where("n > 0").groupBy("host", "n", "bad").agg(F.count(F.lit(1)).alias("times"))
+    listed = shapes.groupBy("host").agg(F.collect_list(F.struct("n", "bad", "times")).alias("others"))
+    alike = F.filter("others", lambda other: similar(other, F.struct("n", "bad")))
+    total = lambda name: F.aggregate(alike, F.lit(0).cast("long"), lambda sum_, x: sum_ + x[name] * x["times"])
+    pools = shapes.join(listed, "host").select("host", "n", "bad", total("n").alias("pool_n"), total("bad").alias("pool_bad"))
+    both = templates.join(hosts, "host").join(pools, ["host", "n", "bad"], "left")
     host_rate = rate("host_bad", "host_n", F.lit(settings.prior))
-    purity = F.when(differs, rate("bad", "n", host_rate)).otherwise(host_rate)
+    purity = F.when(F.col("pool_n") < F.col("host_n"), rate("pool_bad", "pool_n", host_rate)).otherwise(host_rate)
     return both.select("template", (purity >= settings.reject_purity).alias("rejected"), purity.alias("purity"))
 
 

@@ -275,3 +275,10 @@ def test_templates_without_a_rule_are_judged_by_document_labels(spark):
     labels = spark.createDataFrame([*((i, i < 40) for i in range(1, 90)), (None, True), (50, None)], "doc_id long, blocked boolean")
     got = url_templates.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), [], labels=labels).collect()
     assert {r["page_id"] for r in got if r["verdict"] == "block"} == set(range(40)) and len(got) == 100
+
+
+def test_similar_templates_are_judged_together(spark):
+    urls = [*((i, f"http://site.com/s{i % 8}/{i}") for i in range(40)), *((i, f"http://site.com/good/{i}") for i in range(40, 100))]
+    labels = spark.createDataFrame([(i, i < 40) for i in range(100)], "doc_id long, blocked boolean")
+    got = url_templates.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), [], labels=labels).collect()
+    assert {r["page_id"] for r in got if r["verdict"] == "block"} == set(range(40))
