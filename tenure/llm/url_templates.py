@@ -28,9 +28,8 @@ class UrlRule(NamedTuple):
 
 
 class TemplateSettings(NamedTuple):
-    """Depth of the tree, the share and number of pages that keep a segment, and the bounds of a verdict."""
+    """The share and number of pages that keep a segment, and the bounds of a verdict."""
 
-    depth: int = 3
     least_share: float = 0.05
     least_pages: int = 5
     similar_z: float = 2.0
@@ -60,10 +59,14 @@ def longest_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
 def add_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Add ``template``: the host and path with every segment that varies as a wildcard."""
     rows = pages.withColumns({"template": F.col("host"), "__segments": F.array_remove(F.split("path", "/"), "")})
-    for level in range(settings.depth):
-        rows = rows.withColumn("__segment", F.coalesce(F.get("__segments", F.lit(level)), F.lit("")))
+    level = 0
+    while True:
+        rows = rows.withColumn("__segment", F.coalesce(F.get("__segments", F.lit(level)), F.lit(""))).checkpoint()
         counts = rows.groupBy("template", "__segment").agg(F.count(F.lit(1)).alias("n"))
-        totals = counts.groupBy("template").agg(F.sum("n").alias("total"))
+        longer = F.sum(F.when(F.col("__segment") != "", F.col("n")))
+        totals = counts.groupBy("template").agg(F.sum("n").alias("total"), longer.alias("longer"))
+        if totals.where(F.col("longer") >= settings.least_pages).isEmpty():
+            break  # too few pages go on anywhere to keep a segment, so all that are left vary
         kept = (counts.join(totals, "template")
                 .where((F.col("n") >= settings.least_pages) & (F.col("n") >= settings.least_share * F.col("total")))
                 .select("template", "__segment", F.lit(True).alias("__kept")))
@@ -71,7 +74,9 @@ def add_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
                 .withColumn("template", F.when(F.col("__segment") == "", F.col("template")).otherwise(F.concat(
                     "template", F.lit("/"), F.when(F.col("__kept"), F.col("__segment")).otherwise(WILDCARD))))
                 .drop("__kept", "__segment"))
-    return rows.drop("__segments")
+        level += 1
+    rest = F.repeat(F.lit(f"/{WILDCARD}"), F.greatest(F.size("__segments") - level, F.lit(0)))
+    return rows.withColumn("template", F.concat("template", rest)).drop("__segments", "__segment")
 
 
 def judge_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:

@@ -282,3 +282,12 @@ def test_similar_templates_are_judged_together(spark):
     labels = spark.createDataFrame([(i, i < 40) for i in range(100)], "doc_id long, blocked boolean")
     got = url_templates.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), [], labels=labels).collect()
     assert {r["page_id"] for r in got if r["verdict"] == "block"} == set(range(40))
+
+
+def test_templates_tell_deep_paths_apart(spark):
+    urls = [(i, f"http://site.com/a/b/c/{'ads' if i < 40 else 'news'}/{i}") for i in range(100)] + [(100, "http://site.com" + "/x" * 300)]
+    labels = spark.createDataFrame([(i, i < 40) for i in range(100)], "doc_id long, blocked boolean")
+    got = {r["page_id"]: r for r in url_templates.judge_urls(
+        spark.createDataFrame(urls, "page_id long, url string"), [], labels=labels).collect()}
+    assert {i for i, r in got.items() if r["verdict"] == "block"} == set(range(40))
+    assert (got[0]["template"], got[99]["template"]) == ("site.com/a/b/c/ads/*", "site.com/a/b/c/news/*")
