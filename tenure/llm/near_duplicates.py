@@ -30,7 +30,8 @@ from tenure.llm.words import hash_words, shingle_hashes
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, BAND_VALUES = 30, 5
-TOLERANCE = 1e-5
+#: So low that pruning drops fewer pairs at the threshold than the bands miss.
+TOLERANCE = 1e-7
 #: Chunk of a bucket: so many classes, and so many shingles, at most on average.
 CHUNK_CLASSES, CHUNK_SHINGLES = 256, 500_000
 #: A list of classes up to this length is broadcast (16 bytes each).

@@ -103,6 +103,17 @@ def test_large_bucket_meets_in_chunks(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in got} == {(0, 59)}
 
 
+def test_pruning_drops_fewer_pairs_at_the_threshold_than_the_bands_miss():
+    step, agree = near_duplicates.BAND_VALUES, near_duplicates.THRESHOLD
+    same = [math.comb(step, k) * agree**k * (1 - agree)**(step - k) for k in range(step + 1)]
+    chance, dropped = np.ones(1), 0.0  # of each number of agreements so far
+    for least in near_duplicates.least_agreements():
+        chance = np.convolve(chance, same)
+        dropped += chance[:least].sum()
+        chance[:least] = 0
+    assert dropped < (1 - agree**step)**near_duplicates.BANDS
+
+
 def test_quality_measures_match_a_plain_version(docs, empty, texts):
     def plain(text):
         text = text or ""
