@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tenure.llm import decontamination, language, language_model, near_duplicates, packing, quality, sharding, token_counts, toxicity, url_templates
+from tenure.llm import decontamination, language, language_model, manifest, near_duplicates, packing, quality, sharding, token_counts, toxicity, url_templates
 from tenure.session import work_path
 from tenure.sources.tables import read_table
 
@@ -114,3 +114,15 @@ def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model.delete()
     return scores.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def verify_document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of all documents by language, checked after one more character is claimed for every seventh."""
+    docs = documents(spark, data_dir)
+    digest = lambda n_chars: manifest.row_digest(*(F.col(c) for c in ("doc_id", "source", "lang")), n_chars, F.col("text"))
+    changed = (language.fold_of(F.col("doc_id"), 7) == 0) & F.col("n_chars").isNotNull()
+    checked = F.when(changed, digest(F.col("n_chars").cast("decimal(38,0)") + 1))
+    rows = manifest.build_manifest(docs, "doc_id", F.col("lang"), digest(F.col("n_chars")), checked)
+    siblings = F.translate(F.array_join("proof", ""), "<>", "")
+    return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+                       "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
