@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tenure.llm import decontamination, language, language_model, manifest, near_duplicates, packing, quality, sharding, token_counts, toxicity, url_templates
+from tenure.llm import decontamination, hard_negatives, language, language_model, manifest, near_duplicates, packing, quality, sharding, token_counts, toxicity, url_templates
 from tenure.session import work_path
 from tenure.sources.tables import read_table
 
@@ -126,3 +126,10 @@ def verify_document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     siblings = F.translate(F.array_join("proof", ""), "<>", "")
     return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def mine_embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh has a wrong label on purpose."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("long") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id"), F.col("embedding"), label,
+                                              is_anchor=F.col("vec_id") % 100 == 0)
