@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tenure.llm import decontamination, hard_negatives, language, language_model, manifest, near_duplicates, packing, quality, sharding, token_counts, toxicity, url_templates
+from tenure.llm import decontamination, hard_negatives, language, language_model, manifest, near_duplicates, packing, personal_data, quality, sharding, token_counts, toxicity, url_templates
 from tenure.session import work_path
 from tenure.sources.tables import read_table
 
@@ -133,3 +133,15 @@ def mine_embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("long") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id"), F.col("embedding"), label,
                                               is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document, found by patterns and by a tagger learned from them."""
+    docs = documents(spark, data_dir)
+    found = personal_data.find_personal_data(docs, personal_data.fit_personal_data(docs), "doc_id")
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    listed = lambda spans: F.array_join(F.transform(spans, place), ",")
+    by_pattern = F.filter("spans", lambda s: s["by_pattern"])
+    count = lambda kind: F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+                        F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
