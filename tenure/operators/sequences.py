@@ -80,17 +80,18 @@ def ordered_neighbours(df: DataFrame, group_col: str, order_cols: Sequence[str],
             .drop("_blk"))
 
 
-def purchase_sequence(current: DataFrame, gaps=DEFAULT_GAPS, ratios=DEFAULT_RATIOS) -> DataFrame:
+def purchase_sequence(current: DataFrame, gaps=DEFAULT_GAPS, ratios=DEFAULT_RATIOS, lookahead: int = 2) -> DataFrame:
     """Steps, states and following states of current purchases.
 
     Input: one row per purchase with txn_id, customer_id, txn_date, amount
     (non-null).  Output adds pos, next_txn_id, next_txn_date, next_amount,
-    gap_days, state (null for a customer's last purchase) and next_state (the
-    state of the following step, null when there is none).
+    gap_days, state (null for a customer's last purchase), next_state and
+    next_gap_days (of the following step, null when there is none).  A
+    ``lookahead`` beyond 2 adds the transaction ids of later purchases.
     """
     base = current.select("customer_id", "txn_date", "txn_id", "amount")
     nb = ordered_neighbours(base, "customer_id", ["txn_date", "txn_id"],
-                            ["txn_id", "txn_date", "amount"], lookahead=2)
+                            ["txn_id", "txn_date", "amount"], lookahead)
     gap = F.datediff("next1_txn_date", "txn_date")
     next_gap = F.datediff("next2_txn_date", "next1_txn_date")
     return nb.select(
@@ -101,7 +102,9 @@ def purchase_sequence(current: DataFrame, gaps=DEFAULT_GAPS, ratios=DEFAULT_RATI
         gap.alias("gap_days"),
         purchase_state(gap, F.col("amount"), F.col("next1_amount"), gaps, ratios).alias("state"),
         purchase_state(next_gap, F.col("next1_amount"), F.col("next2_amount"),
-                       gaps, ratios).alias("next_state"))
+                       gaps, ratios).alias("next_state"),
+        next_gap.alias("next_gap_days"),
+        *[f"next{k}_txn_id" for k in range(3, lookahead + 1)])
 
 
 def purchase_steps(sequence: DataFrame) -> DataFrame:
@@ -196,3 +199,70 @@ def gap_quantiles(sequence: DataFrame, probabilities=(0.25, 0.5, 0.75, 0.9),
             .agg(F.count(F.lit(1)).alias("n_pairs"), q.alias("_q"))
             .select("state", "n_pairs",
                     *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)]))
+
+
+def sequence_likelihood(sequence: DataFrame) -> DataFrame:
+    """How usual each customer's transitions are under the transition probabilities of all customers.
+
+    Returns n_transitions and mean_log_likelihood per customer with a transition.  Transitions are counted per
+    customer once; both the probabilities (81 at most, broadcast) and the means follow from these counts.
+    """
+    counts = (sequence.where(F.col("next_state").isNotNull())
+              .groupBy("customer_id", F.col("state").alias("from_state"), F.col("next_state").alias("to_state"))
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    learned = transition_probabilities(counts.groupBy("from_state", "to_state").agg(F.sum("n").alias("n"))).drop("n")
+    return (counts.join(F.broadcast(learned), ["from_state", "to_state"]).groupBy("customer_id")
+            .agg(F.sum("n").alias("n_transitions"),
+                 (F.sum(F.col("n") * F.log("probability")) / F.sum("n")).alias("mean_log_likelihood")))
+
+
+def forecast_backtest(sequence: DataFrame) -> DataFrame:
+    """Forecast each customer's last transition from all other transitions.
+
+    ``sequence`` must look ahead by three purchases: a transition is a customer's last if no third purchase
+    follows.  One aggregation to 81 pairs of states separates what is learned from what is held out.
+    """
+    last = F.col("next3_txn_id").isNull()
+    counts = (sequence.where(F.col("next_state").isNotNull())
+              .groupBy(F.col("state").alias("from_state"), F.col("next_state").alias("to_state"))
+              .agg(F.count_if(~last).alias("learned"), F.count_if(last).alias("held_out")).checkpoint())
+    best = (counts.where("learned > 0").groupBy("from_state")
+            .agg(F.min_by("to_state", F.struct(-F.col("learned"), F.col("to_state"))).alias("predicted_state")))
+    hits = F.when(F.col("to_state") == F.col("predicted_state"), F.col("held_out")).otherwise(0)
+    return (counts.where("held_out > 0").join(F.broadcast(best), "from_state", "left")
+            .groupBy("from_state", "predicted_state").agg(F.sum("held_out").alias("n_held_out"), F.sum(hits).alias("n_correct"))
+            .withColumn("accuracy", F.col("n_correct") / F.col("n_held_out")))
+
+
+def purchase_plan(sequence: DataFrame) -> DataFrame:
+    """When each customer with two or more purchases should buy again, and whether that day has passed.
+
+    The wait after a state is the smallest gap that at least half of all gaps after that state do not exceed.
+    Gaps are counted per state and length first, so the ordered table has a row per state and day at most.
+    """
+    gaps = (sequence.where(F.col("next_gap_days").isNotNull()).groupBy("state", "next_gap_days")
+            .agg(F.count(F.lit(1)).alias("n")))
+    of_state = Window.partitionBy("state")
+    enough = 2 * F.sum("n").over(of_state.orderBy("next_gap_days")) >= F.sum("n").over(of_state)
+    waits = (gaps.withColumn("_enough", enough).where("_enough").groupBy(F.col("state").alias("last_state"))
+             .agg(F.min("next_gap_days").cast("int").alias("wait_days")))
+    last = (sequence.groupBy("customer_id")
+            .agg(F.max("txn_date").alias("last_date"),
+                 F.max_by("state", F.when(F.col("state").isNotNull(), F.col("pos"))).alias("last_state")).checkpoint())
+    today = last.agg(F.max("last_date").alias("_today"))
+    due = F.date_add("last_date", F.col("wait_days"))
+    return (last.where(F.col("last_state").isNotNull()).join(F.broadcast(waits), "last_state", "left")
+            .crossJoin(F.broadcast(today))
+            .select("customer_id", "last_date", "last_state", "wait_days", due.alias("due_date"),
+                    (due < F.col("_today")).alias("is_overdue")))
+
+
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """Share of the customers won in each month who buy in that and every later month."""
+    months = (purchases.groupBy("customer_id").agg(F.collect_set(F.trunc("txn_date", "month")).alias("months"))
+              .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = months.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("n_active"))
+    customers = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", "months_since", customers.alias("n_customers"), "n_active",
+                         (F.col("n_active") / customers).alias("retention"))

@@ -148,7 +148,7 @@ def describe_hourly_rows(hourly: DataFrame) -> DataFrame:
              word("holiday", HOLIDAYS), word("weekday", WEEKDAYS),
              word("workingday", WORKING_DAYS), word("weathersit", WEATHER)]
     for col, (label, factor) in MEASURE_SCALES.items():
-        parts.append(F.concat(F.lit(label + " "), (F.col(col) * factor).cast("int").cast("string")))
+        parts.append(F.concat(F.lit(label + " "), (F.col(col) * factor).try_cast("bigint").cast("string")))
     described = hourly.select("line_id", "instant", F.array(*parts).alias("_parts"))
     return (described.where(F.forall("_parts", lambda p: p.isNotNull()))
             .select("line_id", "instant", F.array_join("_parts", ", ").alias("description")))

@@ -343,8 +343,9 @@ def glm_poisson_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- k-means job
 
 def point_token_rows(lines: DataFrame) -> DataFrame:
-    """Numeric-token vectors of point lines with the most common width."""
-    tokens = L.numeric_tokens(lines, ("points",)).withColumn("_w", F.size("features"))
+    """Numeric-token vectors of point lines with the most common width; a number beyond a double's range drops its line."""
+    tokens = L.numeric_tokens(lines, ("points",)).where(F.forall("features", lambda x: x < float("inf"))).withColumn(
+        "_w", F.size("features"))
     mode = (tokens.groupBy("_w").agg(F.count(F.lit(1)).alias("_c"))
             .orderBy(F.desc("_c"), "_w").limit(1).select(F.col("_w").alias("_mode")))
     return tokens.join(F.broadcast(mode), F.col("_w") == F.col("_mode")).drop("_w", "_mode")

@@ -102,6 +102,34 @@ def approx_customers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.approx_count_distinct("customer_id", 0.01).alias("approx_customers")))
 
 
+def customer_sequence_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean log likelihood of each customer's transitions; low values are unusual customers."""
+    return S.sequence_likelihood(_sequence(spark, data_dir))
+
+
+def state_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the next-state forecast is right on each customer's held-out last transition."""
+    current = P.current_purchases(read_table(spark, data_dir, "purchases"))
+    return S.forecast_backtest(S.purchase_sequence(current, lookahead=3))
+
+
+def write_purchase_plan(spark: SparkSession, purchases: DataFrame, path: str) -> DataFrame:
+    """Work out the purchase plan from a purchase log, write it as a table and return it."""
+    S.purchase_plan(S.purchase_sequence(P.current_purchases(purchases))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def next_purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each customer should buy again, and who is overdue."""
+    return write_purchase_plan(spark, read_table(spark, data_dir, "purchases"), work_path(spark, "purchase-plan"))
+
+
+def purchase_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy in every later month."""
+    current = P.latest_versions(read_table(spark, data_dir, "purchases"))
+    return S.cohort_retention(current.where(F.col("txn_date").isNotNull()))
+
+
 # ----------------------------------------------------------------------------- reference SQL
 
 CURRENT_PURCHASES_SQL = """
@@ -204,3 +232,48 @@ SELECT customer_id, CAST(count(*) AS BIGINT) AS n_purchases,
        list(state ORDER BY txn_date, txn_id) FILTER (WHERE state IS NOT NULL) AS states
 FROM states GROUP BY customer_id HAVING count(*) >= 2
 """
+
+CUSTOMER_SEQUENCE_LIKELIHOOD_SQL = f"""
+WITH {CURRENT_PURCHASES_SQL}, counts AS (
+  SELECT state, next_state, count(*) AS n FROM states WHERE next_state IS NOT NULL GROUP BY 1, 2
+), learned AS (SELECT state, next_state, ln(n / sum(n) OVER (PARTITION BY state)) AS log_p FROM counts)
+SELECT customer_id, CAST(count(*) AS BIGINT) AS n_transitions, avg(log_p) AS mean_log_likelihood
+FROM states JOIN learned USING (state, next_state) GROUP BY 1
+"""
+
+STATE_FORECAST_BACKTEST_SQL = f"""
+WITH {CURRENT_PURCHASES_SQL}, transitions AS (
+  SELECT state, next_state, row_number() OVER (PARTITION BY customer_id ORDER BY txn_date DESC, txn_id DESC) = 1 AS held
+  FROM states WHERE next_state IS NOT NULL
+), counts AS (SELECT state, next_state, count(*) AS n FROM transitions WHERE NOT held GROUP BY 1, 2
+), best AS (SELECT state, arg_min(next_state, (-n, next_state)) AS predicted_state FROM counts GROUP BY 1
+), tested AS (SELECT t.state AS from_state, predicted_state, coalesce(next_state = predicted_state, false) AS hit
+              FROM transitions t LEFT JOIN best USING (state) WHERE held)
+SELECT from_state, predicted_state, CAST(count(*) AS BIGINT) AS n_held_out,
+       CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS n_correct, count(*) FILTER (WHERE hit) / count(*) AS accuracy
+FROM tested GROUP BY 1, 2
+"""
+
+NEXT_PURCHASE_PLAN_SQL = f"""
+WITH {CURRENT_PURCHASES_SQL}, waits AS (
+  SELECT state AS last_state, quantile_disc(next2_date - next_date, 0.5) AS wait_days
+  FROM states WHERE next_state IS NOT NULL GROUP BY 1
+), last AS (
+  SELECT customer_id, max(txn_date) AS last_date, arg_max(state, (txn_date, txn_id)) FILTER (WHERE state IS NOT NULL) AS last_state
+  FROM states GROUP BY 1 HAVING count(*) >= 2)
+SELECT customer_id, last_date, last_state, CAST(wait_days AS INTEGER) AS wait_days,
+       CAST(last_date + CAST(wait_days AS INTEGER) AS DATE) AS due_date,
+       last_date + CAST(wait_days AS INTEGER) < (SELECT max(txn_date) FROM states) AS is_overdue
+FROM last LEFT JOIN waits USING (last_state)
+"""
+
+PURCHASE_COHORT_RETENTION_SQL = f"""
+WITH cur AS (SELECT customer_id, txn_date FROM ({CURRENT_PURCHASE_TABLE_SQL}) WHERE txn_date IS NOT NULL
+), firsts AS (SELECT customer_id, date_trunc('month', min(txn_date)) AS cohort FROM cur GROUP BY 1
+), sizes AS (SELECT cohort, count(*) AS n FROM firsts GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort_month,
+       CAST(date_diff('month', cohort, date_trunc('month', txn_date)) AS INTEGER) AS months_since,
+       CAST(any_value(n) AS BIGINT) AS n_customers, CAST(count(DISTINCT customer_id) AS BIGINT) AS n_active,
+       count(DISTINCT customer_id) / any_value(n) AS retention
+FROM cur JOIN firsts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, 2
+"""

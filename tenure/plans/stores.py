@@ -147,6 +147,27 @@ def survival_prediction_report(spark: SparkSession, data_dir: str, n: int = 12,
                              rounded=["prediction", "q40", "q50"])
 
 
+def open_store_closure_risk(spark: SparkSession, data_dir: str, horizon: float = 365.0) -> DataFrame:
+    """Probability that each store still open closes within the horizon, from the Weibull model."""
+    rows, model = _aft(spark, data_dir)
+    risk = SV.closure_risk(F.col("lifetime_days"), F.col("prediction"), float(model.scale), horizon)
+    return model.transform(rows.where(F.col("closed") == 0)).select(
+        "store_id", "lifetime_days", "prediction", risk.alias("closure_risk"))
+
+
+def store_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of stores that survive past each age, from the records alone."""
+    rows = stores(spark, data_dir).where(
+        F.col("closed").isin(0.0, 1.0) & (F.col("lifetime_days") > 0)).distinct()
+    return SV.survival_curve(rows, "lifetime_days", "closed")
+
+
+def survival_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the Weibull model orders stores by lifetime, open stores censored."""
+    rows, model = _aft(spark, data_dir)
+    return SV.concordance(model.transform(rows), "lifetime_days", "closed")
+
+
 # ----------------------------------------------------------------------------- Gaussian GLM
 
 def fit_gaussian_glm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,6 +307,14 @@ def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.area_under_roc(_hard_scores(stores(spark, data_dir)))
 
 
+def closure_auc_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district: how well the closure model's scores rank closed stores above open ones."""
+    rows, model = _logistic(stores(spark, data_dir))
+    scored = LM.linear_score(rows, model, STORE_FEATURES, "score").select(
+        "district", "score", F.col("closed").cast("long").alias("is_closed"), (1 - F.col("closed")).cast("long").alias("is_open"))
+    return M.area_under_roc_by(scored, ["district"], "score", "is_closed", "is_open")
+
+
 # ----------------------------------------------------------------------------- clustering
 
 def _kmeans(spark: SparkSession, data_dir: str):
@@ -391,3 +420,11 @@ ADD_NOISE_COLUMNS_SQL = "SELECT store_id, " + ", ".join(
     f"sqrt(-2.0 * ln({_keyed_uniform_sql('store_id', f'42:{j}:radius')})) * "
     f"cos(2.0 * pi() * {_keyed_uniform_sql('store_id', f'42:{j}:angle')}) AS noise_{j}"
     for j in range(1, 15)) + " FROM store_lifetimes"
+
+STORE_SURVIVAL_CURVE_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM store_lifetimes WHERE lifetime_days > 0 AND closed IN (0, 1)),
+ages AS (SELECT lifetime_days, count(*) AS n, CAST(count(*) FILTER (WHERE closed = 1) AS BIGINT) AS n_closed FROM rows GROUP BY 1),
+risk AS (SELECT lifetime_days, CAST(sum(n) OVER (ORDER BY lifetime_days DESC) AS BIGINT) AS n_at_risk, n_closed FROM ages)
+SELECT lifetime_days, n_at_risk, n_closed, product(1 - n_closed / n_at_risk) OVER (ORDER BY lifetime_days) AS survival
+FROM risk WHERE n_closed > 0
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenure.functions.numbers import (
-    DECIMAL_PATTERN, INTEGER_PATTERN, NUMBER_PATTERN, UNSIGNED_DECIMAL_PATTERN, is_number, to_double_if,
+    DECIMAL_PATTERN, INTEGER_PATTERN, UNSIGNED_DECIMAL_PATTERN, is_number, to_double_if,
 )
 from tenure.functions.strings import java_string_hash, split_drop_trailing, split_keep_empty
 
@@ -143,7 +143,7 @@ def parse_libsvm_lines(lines: DataFrame, folder: str = "libsvm", width: int = 12
                         F.substring_index(t, ":", 1).try_cast("int").alias("i"),
                         F.when(F.instr(t, ":") > 0, F.substring_index(t, ":", -1))
                         .try_cast("double").alias("v"),
-                        t.rlike(r"^[0-9]+:" + NUMBER_PATTERN[1:]).alias("ok"))).alias("_pairs"))
+                        (t.rlike(r"^[0-9]+:[^:]*\z") & is_number(F.substring_index(t, ":", -1))).alias("ok"))).alias("_pairs"))
     pairs = F.col("_pairs")
     idx = F.transform(pairs, lambda p: p["i"])
     ascending = F.forall(F.sequence(F.lit(1), F.greatest(F.size(idx) - 1, F.lit(1))),
@@ -151,7 +151,7 @@ def parse_libsvm_lines(lines: DataFrame, folder: str = "libsvm", width: int = 12
     reason = _first_failure([
         ("label", is_number(F.col("_label"))),
         ("pair", F.forall(pairs, lambda p: p["ok"])),
-        ("index_range", F.forall(idx, lambda i: (i >= 1) & (i <= width))),
+        ("index_range", F.forall(idx, lambda i: F.coalesce((i >= 1) & (i <= width), F.lit(False)))),
         ("index_order", ascending),
     ])
     dense = F.transform(

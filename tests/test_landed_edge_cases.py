@@ -12,6 +12,8 @@ from tenure.operators.linear import family_sweep
 from tenure.operators.metrics import area_under_roc
 from tenure.plans import purchases
 from tenure.plans.feed import load_purchase_feed
+from tenure.plans.landing import describe_hourly_rows
+from tenure.plans.modeling import point_token_rows
 from tenure.sources import landing as L
 from tenure.streaming import daily, jobs
 from tenure.streaming.jobs import PURCHASE_SCHEMA
@@ -100,3 +102,14 @@ def test_stream_keeps_the_first_line_of_files_in_reverse_order(spark, scratch):
         _lines(spark, *rows).coalesce(1).write.parquet(f"{source}/{k}")
         got = jobs.stream_distinct_lines(spark, f"{source}/*", f"{scratch}/notes-out", f"{scratch}/notes-progress")
     assert {tuple(r) for r in got.collect()} == {("x", 1), ("y", 6)}
+
+
+def test_no_line_brings_in_a_number_that_is_too_large(spark):
+    sparse = L.parse_libsvm_lines(_lines(
+        spark, (1, "libsvm/a", 1, "1 1:1e999"), (2, "libsvm/a", 2, "1 99999999999:1"), (3, "libsvm/a", 3, "1 1:2:3"), (4, "libsvm/a", 4, "1 1:1e9")))
+    assert [(r["line_id"], r["reason"]) for r in sparse.orderBy("line_id").collect()] == [(1, "pair"), (2, "index_range"), (3, "pair"), (4, None)]
+    points = point_token_rows(_lines(spark, (1, "points/a", 1, "9" * 400 + ",2,x"), (2, "points/a", 2, "1,2,x")))
+    assert [r["line_id"] for r in points.collect()] == [2]
+    hour = lambda i, temp: (i, "hour/a", i, f"{i},2011-01-01,1,0,1,0,0,6,0,1,{temp},0.3,0.8,0,3,13,16")
+    described = describe_hourly_rows(L.parse_hourly_lines(_lines(spark, hour(2, "0.24"), hour(3, "1e9"), hour(4, "1e300")))).collect()
+    assert {r["line_id"]: r["description"].split(", ")[7] for r in described} == {2: "temp 9", 3: "temp 41000000000"}

@@ -49,6 +49,11 @@ PAIRS = [
     (stores.index_district_labels, stores.INDEX_DISTRICT_LABELS_SQL),
     (stores.keyed_split, stores.KEYED_SPLIT_SQL),
     (stores.add_noise_columns, stores.ADD_NOISE_COLUMNS_SQL),
+    (purchases.customer_sequence_likelihood, purchases.CUSTOMER_SEQUENCE_LIKELIHOOD_SQL),
+    (purchases.state_forecast_backtest, purchases.STATE_FORECAST_BACKTEST_SQL),
+    (purchases.next_purchase_plan, purchases.NEXT_PURCHASE_PLAN_SQL),
+    (purchases.purchase_cohort_retention, purchases.PURCHASE_COHORT_RETENTION_SQL),
+    (stores.store_survival_curve, stores.STORE_SURVIVAL_CURVE_SQL),
     (cells.cell_put_rejects, cells.CELL_PUT_REJECTS_SQL),
     (landing.survival_line_rejects, landing.SURVIVAL_LINE_REJECTS_SQL),
     (landing.read_hourly_csv, landing.READ_HOURLY_CSV_SQL),
