@@ -10,8 +10,9 @@ Instead of one client call per cell, the write log is applied in bulk:
 
 The order of writes is a parameter: ``("seq",)`` replays arrival order,
 ``("ts", "seq")`` applies client write times with the sequence breaking ties.
-Joins are equi-joins on the scope keys of already-aggregated tables; adaptive
-execution splits any skewed partition.
+The write log is read once: its reduced rows are checkpointed, which also lets
+adaptive execution split a skewed partition in the joins that follow (it leaves
+a join whole if one side is aggregated in the same stage).
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenure.session import checkpoint_root
+
 FAMILIES = ("info", "stats")
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "ts", "seq"]
@@ -94,25 +97,23 @@ def replay_cells(writes: DataFrame, order_cols: Sequence[str] = ("seq",),
     A delete with null family removes the row, with null qualifier the family,
     otherwise the cell; it removes only what was written before it.
     """
-    order = _order(order_cols)
-    last = (valid_puts(writes, families).groupBy(*CELL_KEY)
-            .agg(F.max_by(F.struct("value", "ts", "seq"), order).alias("r"),
-                 F.max(order).alias("_put"))
-            .select(*CELL_KEY, "r.value", "r.ts", "r.seq", "_put"))
-    deletes = writes.where(F.col("op") == "delete")
-    row_del = (deletes.where(F.col("family").isNull()).groupBy("row_key")
-               .agg(F.max(order).alias("_row_del")))
-    fam_del = (deletes.where(F.col("family").isNotNull() & F.col("qualifier").isNull())
-               .groupBy("row_key", "family").agg(F.max(order).alias("_fam_del")))
-    cell_del = (deletes.where(F.col("family").isNotNull() & F.col("qualifier").isNotNull())
-                .groupBy(*CELL_KEY).agg(F.max(order).alias("_cell_del")))
-    joined = (last.join(row_del, "row_key", "left")
-              .join(fam_del, ["row_key", "family"], "left")
-              .join(cell_del, CELL_KEY, "left"))
+    order, kept = _order(order_cols), (F.col("op") == "put") & F.col("family").isin(*families)
+    # a cell's writes shrink to one row; with the null keys of row and family deletes beside them, one pass reads all
+    checkpoint_root(writes.sparkSession)
+    qualifier = F.when(F.col("family").isNotNull(), F.col("qualifier")).alias("qualifier")
+    reduced = (writes.where(kept | (F.col("op") == "delete")).groupBy("row_key", "family", qualifier)
+               .agg(F.max_by(F.struct("value", "ts", "seq"), F.when(kept, order)).alias("r"),
+                    F.max(F.when(kept, order)).alias("_put"),
+                    F.max(F.when(F.col("op") == "delete", order)).alias("_del")).checkpoint())
+    row_del = reduced.where(F.col("family").isNull()).select("row_key", F.col("_del").alias("_row_del"))
+    fam_del = (reduced.where(F.col("family").isNotNull() & F.col("qualifier").isNull() & F.col("_del").isNotNull())
+               .select("row_key", "family", F.col("_del").alias("_fam_del")))
+    joined = (reduced.where(F.col("_put").isNotNull())
+              .join(row_del, "row_key", "left").join(fam_del, ["row_key", "family"], "left"))
     alive = F.lit(True)
-    for c in ("_row_del", "_fam_del", "_cell_del"):
+    for c in ("_row_del", "_fam_del", "_del"):
         alive = alive & (F.col(c).isNull() | (F.col("_put") > F.col(c)))
-    return joined.where(alive).select(*CELL_COLUMNS)
+    return joined.where(alive).select(*CELL_KEY, "r.value", "r.ts", "r.seq")
 
 
 def snapshot_as_of(writes: DataFrame, as_of, families: Sequence[str] = FAMILIES) -> DataFrame:

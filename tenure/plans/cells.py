@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tenure.operators import cells as C
+from tenure.session import work_path
 from tenure.sources.tables import read_table
+from tenure.streaming import cell_table
 
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1, 0, 0, 0)
 
@@ -47,6 +49,20 @@ def lookup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.lookup_cells(C.replay_cells(writes, ("seq",)), requests)
 
 
+def delete_cells_by_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest cells without the row, family or cell that each delete names."""
+    writes = read_table(spark, data_dir, "cell_writes")
+    return C.delete_rows(C.upsert_cells(writes), writes, "column")
+
+
+def stored_cell_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the latest cells in a stored table, apply the deletes to it, and answer requests from it."""
+    path, writes = work_path(spark, "cell-table"), read_table(spark, data_dir, "cell_writes")
+    cell_table.merge_puts(spark, path, writes, 0)
+    cell_table.delete_cells(spark, path, writes, 1)
+    return cell_table.lookup(spark, path, read_table(spark, data_dir, "cell_requests"))
+
+
 # ----------------------------------------------------------------------------- reference SQL
 
 _REPLAY_TEMPLATE = """
@@ -77,6 +93,18 @@ SELECT * FROM ({UPSERT_CELLS_SQL}) c
 WHERE c.row_key NOT IN (SELECT row_key FROM cell_writes WHERE op = 'delete')
 """
 
+DELETE_CELLS_BY_SCOPE_SQL = f"""
+SELECT * FROM ({UPSERT_CELLS_SQL}) c WHERE NOT EXISTS (
+  SELECT 1 FROM cell_writes d WHERE d.op = 'delete' AND d.row_key = c.row_key
+    AND (d.family IS NULL OR (d.family = c.family AND (d.qualifier IS NULL OR d.qualifier = c.qualifier))))
+"""
+
+STORED_CELL_LOOKUP_SQL = f"""
+SELECT r.request_id, c.row_key, c.family, c.qualifier, c.value, c.ts
+FROM cell_requests r JOIN ({DELETE_CELLS_BY_SCOPE_SQL}) c ON c.row_key = r.row_key
+  AND (r.family IS NULL OR r.family = c.family) AND (r.qualifier IS NULL OR r.qualifier = c.qualifier)
+"""
+
 CELL_STORE_REPLAY_SQL = _REPLAY_BY_SEQ + "\nSELECT * FROM store"
 
 CELL_SNAPSHOT_AS_OF_SQL = _REPLAY_TEMPLATE.format(

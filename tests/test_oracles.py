@@ -54,6 +54,8 @@ PAIRS = [
     (purchases.next_purchase_plan, purchases.NEXT_PURCHASE_PLAN_SQL),
     (purchases.purchase_cohort_retention, purchases.PURCHASE_COHORT_RETENTION_SQL),
     (stores.store_survival_curve, stores.STORE_SURVIVAL_CURVE_SQL),
+    (cells.delete_cells_by_scope, cells.DELETE_CELLS_BY_SCOPE_SQL),
+    (cells.stored_cell_lookup, cells.STORED_CELL_LOOKUP_SQL),
     (cells.cell_put_rejects, cells.CELL_PUT_REJECTS_SQL),
     (landing.survival_line_rejects, landing.SURVIVAL_LINE_REJECTS_SQL),
     (landing.read_hourly_csv, landing.READ_HOURLY_CSV_SQL),

@@ -40,9 +40,12 @@ def test_sequence_windows_never_group_by_customer(spark, small_dir):
     assert "hashpartitioning(_blk" in plan
 
 
-def test_lookups_replay_requested_rows_only_and_once(spark, small_dir):
-    plan = plan_of(cells.lookup_cells(spark, small_dir))
-    scans = len(re.findall(r"^\(\d+\) Scan parquet[^\n]*\nOutput \[\d+\]: \[[^\]]*\bseq#", plan, flags=re.MULTILINE))
-    assert 0 < scans <= 5, scans
-    tree = plan.split("\n\n")[0]
-    assert "LeftSemi" in plan and tree.index("Aggregate") < tree.rindex("Join")  # the last join lies below an aggregation
+def test_lookups_replay_requested_rows_only_and_once(spark, small_dir, monkeypatch):
+    replayed, replay = [], cells.C.replay_cells
+    monkeypatch.setattr(cells.C, "replay_cells", lambda writes, *rest: replayed.append(writes) or replay(writes, *rest))
+    scans = lambda plan: len(re.findall(r"^\(\d+\) Scan parquet[^\n]*\nOutput \[\d+\]: \[[^\]]*\bseq#", plan, flags=re.MULTILINE))
+    answered = plan_of(cells.lookup_cells(spark, small_dir))
+    asked = plan_of(replayed[0])
+    assert "LeftSemi" in asked and scans(asked) == 1
+    assert scans(answered) == 0  # what follows works on the reduced log
+
