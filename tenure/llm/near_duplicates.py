@@ -276,7 +276,8 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
     links = verified.groupBy("class").agg(F.sum("links").alias("links"))
     joined = (classes.select("class", "first_id", "copies").join(roots.withColumnRenamed("node", "class"), "class", "left")
               .join(links, "class", "left").withColumn("root", F.coalesce("root", "class")))
-    names = joined.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    joined = joined.checkpoint()
+    names = joined.groupBy("root").agg(F.min("first_id").alias("class_id")).checkpoint()  # so that a large group can be split
     result = joined.join(names, "root").select(
         "class", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return sketches.select("doc_id", "class").join(result, "class", "left").select(

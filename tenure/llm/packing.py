@@ -34,7 +34,7 @@ def tokenise_pieces(documents: DataFrame, tokenizer: str, window: int, end_id: i
     bound_batches(documents.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = worker_store("ids", tokenizer)
+        store = worker_store(tokenizer)
         for part in text_slices(batches, "text"):
             data, offsets = text_buffer(part.column("text"))
             starts, ends, first = pretoken_spans(data, offsets)

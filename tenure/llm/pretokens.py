@@ -52,13 +52,13 @@ def pretoken_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 
 class PieceStore:
-    """Piece ids, or only their number, of every pre-token that this worker has met.
+    """Piece ids of every pre-token that this worker has met.
 
     It starts anew when it holds ``limit`` pre-tokens, which bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keep_ids: bool, limit: int = 1_000_000):
-        self.encode, self.keep_ids, self.limit = encode, keep_ids, limit
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000):
+        self.encode, self.limit = encode, limit
         self._clear()
 
     def _clear(self) -> None:
@@ -70,14 +70,12 @@ class PieceStore:
     def _add(self, keys: np.ndarray, texts: list[str]) -> None:
         pieces = self.encode(texts)
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        begins = np.zeros(len(pieces), dtype=np.int64)
-        if self.keep_ids:
-            total = int(counts.sum())
-            while self.used + total > len(self.ids):
-                self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-            self.ids[self.used:self.used + total] = np.fromiter((i for p in pieces for i in p), np.uint32, total)
-            begins = self.used + np.cumsum(counts) - counts
-            self.used += total
+        total = int(counts.sum())
+        while self.used + total > len(self.ids):
+            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
+        self.ids[self.used:self.used + total] = np.fromiter((i for p in pieces for i in p), np.uint32, total)
+        begins = self.used + np.cumsum(counts) - counts
+        self.used += total
         at = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, at, keys)
         self.counts = np.insert(self.counts, at, counts)
@@ -107,16 +105,14 @@ class PieceStore:
         return self.ids[np.arange(len(shift)) + shift]
 
 
-_STORES: dict[tuple, PieceStore] = {}
+_STORES: dict[str, PieceStore] = {}
 
 
-def worker_store(kind: str, path: str) -> PieceStore:
-    """This worker's store for a model file: ``ids`` of a byte-level merge table, or piece ``counts`` of a word-start model."""
-    key = (kind, path)
-    if key not in _STORES:
-        _STORES[key] = (PieceStore(byte_level_encoder(path), keep_ids=True) if kind == "ids"
-                        else PieceStore(word_start_encoder(path), keep_ids=False))
-    return _STORES[key]
+def worker_store(path: str) -> PieceStore:
+    """This worker's store for the file of a byte-level merge table."""
+    if path not in _STORES:
+        _STORES[path] = PieceStore(byte_level_encoder(path))
+    return _STORES[path]
 
 
 def word_start_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:

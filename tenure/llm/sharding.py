@@ -108,8 +108,13 @@ def assign_blocks(blocks: list[tuple[int | None, int, int]], shards: int) -> lis
 
 
 def plan_shards(documents: DataFrame, old_shard: str, shards: int) -> DataFrame:
-    """Add ``shard`` (0 to ``shards`` - 1) and ``size`` to every row; ``old_shard`` names an integer column."""
+    """Add ``shard`` (0 to ``shards`` - 1) and ``size`` to every row; ``old_shard`` names an integer column.
+
+    Columns of the input that are called ``shard``, ``size`` or ``slot`` get ``old_`` before their name.
+    """
     spark = documents.sparkSession
+    clashing = {c: f"old_{c}" for c in documents.columns if c in ("shard", "size", "slot")}
+    documents, old_shard = documents.withColumnsRenamed(clashing), clashing.get(old_shard, old_shard)
     sized = documents.withColumn("size", F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long") + ROW_BYTES)
     totals = sized.groupBy(F.col(old_shard).alias("old")).agg(F.sum("size").alias("size")).collect()
     limit = max(int(sum(r["size"] for r in totals) / shards * BLOCK_SHARE), 1)

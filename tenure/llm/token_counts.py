@@ -1,11 +1,13 @@
 """Token counts of whole texts without token ids.
 
-The pieces of each distinct pre-token are counted once per worker and kept; a document's
-count is the sum over its pre-tokens.  Nothing is shuffled, so a frequent word or a group of
-copies costs no more than other rows.
+The distinct pre-tokens of all texts are gathered first, and the pieces of each are counted once.  A document is
+the frequencies of its pre-tokens; joined with these counts and summed up they give its number of tokens.
 
-Rows: a null or empty text has 0 tokens; texts of any length are counted whole; repeated rows
-stay repeated; an empty table gives an empty result; other columns of the input are ignored.
+The counts are broadcast up to a size, and joined by pre-token beyond it; there a frequent word is one row per
+document, and adaptive execution splits its partition.
+
+Rows: a null or empty text has 0 tokens; texts of any length are counted whole; repeated rows stay repeated; an
+empty table gives an empty result; other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -14,11 +16,77 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from tenure.llm.batches import bound_batches, text_slices, with_text
-from tenure.llm.pretokens import pretoken_spans, worker_store
-from tenure.llm.words import text_buffer
+from tenure.llm.pretokens import pretoken_spans, word_start_encoder
+from tenure.llm.words import ByteSums, text_buffer
+from tenure.session import checkpoint_root
+
+#: So many pre-tokens at most are broadcast with their counts (some 50 bytes each).
+BROADCAST_ROWS = 2_000_000
+#: A worker remembers so many pre-tokens that it has passed on; forgetting them only repeats some.
+REMEMBERED = 500_000
+
+
+def _spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes and offsets of texts, with the start, end and hash of every pre-token, and each text's bounds in them."""
+    data, offsets = text_buffer(texts)
+    starts, ends, first = pretoken_spans(data, offsets)
+    # the model puts a space before a text itself: leave out the one that parts two pre-tokens
+    inner = np.ones(len(starts), dtype=bool)
+    inner[first[:-1][np.diff(first) > 0]] = False
+    starts = starts + inner
+    return data, offsets, starts, ends, ByteSums(data, fold=False).hashes(starts, ends).view(np.int64), first
+
+
+def distinct_pretokens(texts: DataFrame) -> DataFrame:
+    """key and pretoken of every distinct pre-token."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, dtype=np.int64)
+        for part in text_slices(batches, "text"):
+            data, _, starts, ends, keys, _ = _spans(part.column("text"))
+            keys, at = np.unique(keys, return_index=True)
+            new = ~np.isin(keys, seen, assume_unique=True)
+            keys, at, raw = keys[new], at[new], data.tobytes()
+            seen = np.concatenate((seen, keys)) if len(seen) < REMEMBERED else keys
+            words = [raw[s:e].decode("utf-8", "replace") for s, e in zip(starts[at].tolist(), ends[at].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(words, pa.string())], names=["key", "pretoken"])
+
+    return texts.mapInArrow(gather, "key long, pretoken string").groupBy("key").agg(F.first("pretoken").alias("pretoken"))
+
+
+def piece_counts(pretokens: DataFrame, model: str) -> DataFrame:
+    """key and number of pieces of every pre-token."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = word_start_encoder(model)
+        for part in text_slices(batches, "pretoken"):
+            pieces = pa.array(map(len, encode(part.column("pretoken").to_pylist())), pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column("key"), pieces], names=["key", "pieces"])
+
+    return pretokens.mapInArrow(count, "key long, pieces long")
+
+
+def pretoken_frequencies(texts: DataFrame) -> DataFrame:
+    """The input's other columns with n_bytes, and the keys and frequencies of the text's pre-tokens."""
+    keep = [c for c in texts.columns if c != "text"]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            _, offsets, _, _, keys, first = _spans(part.column("text"))
+            row = np.repeat(np.arange(part.num_rows), np.diff(first))
+            order = np.lexsort((keys, row))
+            row, keys = row[order], keys[order]
+            head = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), dtype=bool), (row[1:] != row[:-1]) | (keys[1:] != keys[:-1]))))
+            bounds = pa.array(np.searchsorted(row[head], np.arange(part.num_rows + 1)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (keys[head], np.diff(np.append(head, len(keys))))]
+            yield pa.RecordBatch.from_arrays([*[part.column(c) for c in keep], pa.array(np.diff(offsets)), *lists],
+                                             names=[*keep, "n_bytes", "keys", "times"])
+
+    kinds = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in keep)
+    return texts.mapInArrow(measure, f"{kinds}, n_bytes long, keys array<long>, times array<long>")
 
 
 def count_tokens(documents: DataFrame, model: str, limit: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -27,23 +95,14 @@ def count_tokens(documents: DataFrame, model: str, limit: int, doc_id: str = "do
     ``model`` is the path of a sentencepiece model on every worker; begin and end tokens are not counted.
     """
     bound_batches(documents.sparkSession)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = worker_store("counts", model)
-        for part in text_slices(batches, "text"):
-            data, offsets = text_buffer(part.column("text"))
-            starts, ends, first = pretoken_spans(data, offsets)
-            # the model puts a space before a text itself: leave out the one that parts two pre-tokens
-            inner = np.ones(len(starts), dtype=bool)
-            inner[first[:-1][np.diff(first) > 0]] = False
-            places = store.find(data, starts + inner, ends)
-            sums = np.concatenate(([0], np.cumsum(store.counts[places])))
-            tokens = sums[first[1:]] - sums[first[:-1]]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(tokens), pa.array(tokens > limit)],
-                names=["doc_id", "n_bytes", "n_tokens", "over_limit"])
-
-    rows = with_text(documents.withColumnsRenamed({doc_id: "doc_id", text: "text"})
-                     if (doc_id, text) != ("doc_id", "text") else documents, "text", "doc_id")
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(count, f"doc_id {kind}, n_bytes long, n_tokens long, over_limit boolean")
+    checkpoint_root(documents.sparkSession)
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    pieces = piece_counts(distinct_pretokens(with_text(rows, "text")), model).checkpoint()
+    few = pieces.count() <= BROADCAST_ROWS
+    # ids may repeat or be null, so a row is told apart by its place
+    rows = pretoken_frequencies(with_text(rows.withColumn("row", F.monotonically_increasing_id()), "text", "row", "doc_id"))
+    words = rows.select("row", "doc_id", "n_bytes", F.explode_outer(F.arrays_zip("keys", "times")).alias("word")).select(
+        "row", "doc_id", "n_bytes", F.col("word.keys").alias("key"), F.col("word.times").alias("times"))
+    tokens = F.coalesce(F.sum(F.col("times") * F.col("pieces")), F.lit(0)).alias("n_tokens")
+    return (words.join(F.broadcast(pieces) if few else pieces, "key", "left").groupBy("row", "doc_id", "n_bytes").agg(tokens)
+            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

@@ -302,3 +302,35 @@ def test_templates_tell_deep_paths_apart(spark):
         spark.createDataFrame(urls, "page_id long, url string"), [], labels=labels).collect()}
     assert {i for i, r in got.items() if r["verdict"] == "block"} == set(range(40))
     assert (got[0]["template"], got[99]["template"]) == ("site.com/a/b/c/ads/*", "site.com/a/b/c/news/*")
+
+
+def test_near_duplicate_classes_are_the_connected_groups(docs, texts):
+    sets = {}
+    for i, text, *_ in texts:
+        w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
+        sets.setdefault(i, {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
+    sets.pop(None)
+    group = {i: i for i in sets}
+    for _ in sets:
+        for i, a in sets.items():
+            for j, b in sets.items():
+                if a and b and len(a & b) >= 0.8 * len(a | b):
+                    group[i] = group[j] = min(group[i], group[j])
+    got = near_duplicates.link_near_duplicates(docs).where("doc_id is not null").collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == group
+
+
+def test_token_counts_join_frequent_words_beyond_the_broadcast_size(docs, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    want = token_counts.count_tokens(docs, path, 50).collect()
+    monkeypatch.setattr(token_counts, "BROADCAST_ROWS", 0)
+    assert same(token_counts.count_tokens(docs, path, 50).collect(), want)
+
+
+def test_resharding_renames_columns_that_clash(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text {i}", i % 3, i, "x") for i in range(50)], "doc_id long, text string, shard long, size long, slot string")
+    planned = sharding.plan_shards(docs, "shard", 4)
+    assert planned.columns == ["doc_id", "text", "old_shard", "old_size", "old_slot", "size", "shard"]
+    sharding.write_shards(planned, "old_shard", f"{scratch}/clash", all_shards=True)
+    rows = sharding.read_shards(spark, f"{scratch}/clash", planned.schema).collect()
+    assert sorted((r["doc_id"], r["old_size"], r["old_slot"]) for r in rows) == [(i, i, "x") for i in range(50)]
