@@ -320,10 +320,11 @@ def test_near_duplicate_classes_are_the_connected_groups(docs, texts):
     assert {r["doc_id"]: r["class_id"] for r in got} == group
 
 
-def test_token_counts_join_frequent_words_beyond_the_broadcast_size(docs, monkeypatch):
+@pytest.mark.parametrize("most", [0, 60])
+def test_token_counts_join_what_is_not_broadcast(docs, monkeypatch, most):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     want = token_counts.count_tokens(docs, path, 50).collect()
-    monkeypatch.setattr(token_counts, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(token_counts, "BROADCAST_ROWS", most)
     assert same(token_counts.count_tokens(docs, path, 50).collect(), want)
 
 
