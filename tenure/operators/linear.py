@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
@@ -167,6 +168,60 @@ def lasso_coordinate_descent(gram: np.ndarray, corr: np.ndarray, alpha: float,
     return beta
 
 
+@dataclass
+class Moments:
+    """Counts, sums and cross-products of some rows' features and label (last), measured from a common centre."""
+
+    centre: np.ndarray
+    n: int
+    sums: np.ndarray
+    products: np.ndarray
+
+    def fit_elastic_net(self, fit_intercept: bool, reg: float, elastic_net: float, max_iter: int) -> tuple[np.ndarray, float]:
+        """Coefficients and intercept as Spark's ``LinearRegression`` defines them, with features and label scaled.
+
+        Without an L1 part the normal equations give them; with one, ``max_iter`` sweeps of coordinate descent.
+        """
+        spread = np.sqrt(np.maximum(np.diag(self.products) / self.n - (self.sums / self.n) ** 2, 0))
+        if fit_intercept:
+            second = self.products / self.n - np.outer(self.sums, self.sums) / self.n**2
+        else:
+            shifted = np.outer(self.sums, self.centre)
+            second = (self.products + shifted + shifted.T) / self.n + np.outer(self.centre, self.centre)
+        scale = np.where(spread > 0, spread, 1.0)
+        scaled, penalty = second / np.outer(scale, scale), reg / scale[-1]
+        gram, corr = scaled[:-1, :-1] + np.eye(len(scale) - 1) * penalty * (1 - elastic_net), scaled[:-1, -1]
+        beta = (lasso_coordinate_descent(gram, corr, penalty * elastic_net, max_sweeps=max_iter) if penalty * elastic_net
+                else np.linalg.lstsq(gram, corr, rcond=None)[0])
+        beta = np.where(spread[:-1] > 0, beta * scale[-1] / scale[:-1], 0.0)
+        means = self.centre + self.sums / self.n
+        return beta, float(means[-1] - means[:-1] @ beta) if fit_intercept else 0.0
+
+    def rmse(self, beta: np.ndarray, intercept: float) -> float:
+        """Root mean squared error of a linear model on these rows."""
+        weights = np.append(-beta, 1.0)
+        shift = float(self.centre @ weights) - intercept
+        squares = weights @ self.products @ weights + 2 * shift * float(self.sums @ weights) + self.n * shift**2
+        return math.sqrt(max(float(squares), 0.0) / self.n)
+
+
+def moments_by(df: DataFrame, group: str, cols: Sequence[str], label: str) -> dict[str, Moments]:
+    """The moments of each group of rows, in two passes: common means first, then products around them."""
+    names = [*cols, label]
+    centre = np.array([float(v or 0.0) for v in df.agg(*[F.avg(c) for c in names]).first()])
+    moved = df.select(group, *[(F.col(c) - float(m)).alias(f"_{i}") for i, (c, m) in enumerate(zip(names, centre))])
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    rows = moved.groupBy(group).agg(F.count(F.lit(1)), *[F.sum(f"_{i}") for i in range(len(names))],
+                                    *[F.sum(F.col(f"_{i}") * F.col(f"_{j}")) for i, j in pairs]).collect()
+    out = {}
+    for name, n, *values in rows:
+        products = np.zeros((len(names), len(names)))
+        for (i, j), value in zip(pairs, values[len(names):]):
+            products[i, j] = products[j, i] = value
+        out[name] = Moments(centre, n, np.array(values[:len(names)]), products)
+    return out
+
+
 def lasso_path(df: DataFrame, cols: Sequence[str], label: str = "label", n_alphas: int = 30,
                ratio: float = 1e-3):
     """Exact lasso solutions over a geometric penalty grid from one Gram matrix.

@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenure.operators.linear import fit_linear
+from tenure.operators.linear import moments_by
 from tenure.operators.metrics import regression_metrics
 
 
@@ -23,36 +23,26 @@ def _rmse(scored: DataFrame) -> float:
     return float(scored.agg(F.sqrt(F.avg(e * e))).first()[0])
 
 
-def holdout_grid(spark: SparkSession, rows: DataFrame, grid: Sequence[tuple],
-                 split_col: str = "split", parallelism: int = 4):
+def holdout_grid(rows: DataFrame, cols: Sequence[str], label: str, grid: Sequence[tuple], split_col: str = "split"):
     """Least-squares holdout over (fit_intercept, elastic_net, max_iter, reg) settings.
 
-    Returns the per-setting table (is_best marks the lowest validation RMSE;
-    ties prefer no penalty, then an intercept, a smaller mix, fewer
-    iterations), the best model refitted on train, and its validation
-    predictions.
+    Every setting is fitted and scored on the cross-products of the ``train`` rows and of all others, so the table
+    is read twice however many settings there are.  Returns the per-setting table (is_best marks the lowest
+    validation RMSE; ties prefer no penalty, then an intercept, a smaller mix, fewer iterations) and the best
+    setting's validation predictions.
     """
-    train = rows.where(F.col(split_col) == "train").cache()
-    valid = rows.where(F.col(split_col) != "train").cache()
-
-    def one(setting):
-        fi, en, it, reg = setting
-        model = fit_linear(train, fit_intercept=fi, reg=reg, elastic_net=en, max_iter=it)
-        return setting, _rmse(model.transform(valid))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(one, grid))
-    best = min(results, key=lambda r: (r[1], r[0][3], not r[0][0], r[0][1], r[0][2]))
-    table = spark.createDataFrame(
-        [(fi, float(en), int(it), float(reg), rmse, (fi, en, it, reg) == best[0])
-         for (fi, en, it, reg), rmse in results],
-        "fit_intercept boolean, elastic_net double, max_iter int, reg double, rmse double, "
-        "is_best boolean")
-    fi, en, it, reg = best[0]
-    best_model = fit_linear(train, fit_intercept=fi, reg=reg, elastic_net=en, max_iter=it)
-    predictions = best_model.transform(valid)
-    train.unpersist()
-    return table, best_model, predictions
+    split = F.when(F.col(split_col) == "train", "train").otherwise("validation")
+    parts = moments_by(rows.withColumn("_part", split), "_part", cols, label)
+    fits = {s: parts["train"].fit_elastic_net(s[0], s[3], s[1], s[2]) for s in grid}
+    errors = {s: parts["validation"].rmse(*fit) for s, fit in fits.items()}
+    # settings that differ only by rounding are ties
+    best = min(grid, key=lambda s: (float(f"{errors[s]:.10g}"), s[3], not s[0], s[1], s[2]))
+    table = rows.sparkSession.createDataFrame(
+        [(fi, float(en), int(it), float(reg), errors[fi, en, it, reg], (fi, en, it, reg) == best) for fi, en, it, reg in grid],
+        "fit_intercept boolean, elastic_net double, max_iter int, reg double, rmse double, is_best boolean")
+    beta, intercept = fits[best]
+    prediction = sum((F.lit(float(b)) * F.col(c) for b, c in zip(beta, cols)), F.lit(intercept))
+    return table, rows.where(split == "validation").withColumn("prediction", prediction)
 
 
 def kfold_grid(spark: SparkSession, rows: DataFrame, make_estimator: Callable,

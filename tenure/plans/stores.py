@@ -258,24 +258,23 @@ def fit_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     return LM.coefficient_table(spark, model, STORE_FEATURES)
 
 
+#: Intercept, elastic-net mix, iterations and penalty of each setting.
+HOLDOUT_GRID = [(fi, en, it, reg) for fi in (True, False) for en in (0.0, 0.5, 1.0) for it in (10, 100) for reg in (0.0, 0.3)]
+
+
+def _holdout(spark: SparkSession, data_dir: str, seed: int):
+    rows = FE.keyed_split(complete_rows(stores(spark, data_dir)), "store_id", (0.8, 0.2), ("train", "validation"), seed=seed)
+    return holdout_grid(rows, STORE_FEATURES, "lifetime_days", HOLDOUT_GRID)
+
+
 def linear_holdout_tuning(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
     """Holdout tuning of least squares over intercept, mix, iterations and penalty."""
-    rows = FE.keyed_split(_vectors(complete_rows(stores(spark, data_dir)), "lifetime_days"),
-                          "store_id", (0.8, 0.2), ("train", "validation"), seed=seed)
-    grid = [(fi, en, it, reg) for fi in (True, False) for en in (0.0, 0.5, 1.0)
-            for it in (10, 100) for reg in (0.0, 0.3)]
-    table, _, _ = holdout_grid(spark, rows, grid)
-    return table
+    return _holdout(spark, data_dir, seed)[0]
 
 
 def linear_holdout_predictions(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
-    """Validation predictions of the best holdout setting, refitted on the training rows."""
-    rows = FE.keyed_split(_vectors(complete_rows(stores(spark, data_dir)), "lifetime_days"),
-                          "store_id", (0.8, 0.2), ("train", "validation"), seed=seed)
-    grid = [(fi, en, it, reg) for fi in (True, False) for en in (0.0, 0.5, 1.0)
-            for it in (10, 100) for reg in (0.0, 0.3)]
-    _, _, predictions = holdout_grid(spark, rows, grid)
-    return predictions.select("store_id", "lifetime_days", "prediction")
+    """Validation predictions of the best holdout setting."""
+    return _holdout(spark, data_dir, seed)[1].select("store_id", "lifetime_days", "prediction")
 
 
 # ----------------------------------------------------------------------------- logistic

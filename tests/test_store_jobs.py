@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tenure.operators import features as FE
 from tenure.operators.features import STORE_FEATURES
+from tenure.operators.linear import fit_linear
+from tenure.operators.metrics import regression_metrics
 from tenure.plans import purchases, stores
 
 
@@ -194,3 +197,17 @@ def test_holdout_grid_and_family_sweep(spark, mid_dir, store_rows):
     y = rows["lifetime_days"].to_numpy()
     rss = float(np.sum((y - x @ np.linalg.lstsq(x, y, rcond=None)[0]) ** 2))
     assert abs(sweep.loc[("gaussian", "identity"), "deviance"] - rss) < 1e-6 * rss
+
+
+def test_grid_from_cross_products_equals_separate_fits(spark, mid_dir):
+    rows = FE.keyed_split(stores.complete_rows(stores.stores(spark, mid_dir)), "store_id", (0.8, 0.2), ("train", "validation"), seed=12345)
+    rows = FE.assemble_vector(rows, STORE_FEATURES).withColumn("label", F.col("lifetime_days")).cache()
+    train, valid = rows.where("split = 'train'"), rows.where("split = 'validation'")
+    table = {(r.fit_intercept, r.elastic_net, r.reg): r.rmse for r in stores.linear_holdout_tuning(spark, mid_dir).where("max_iter = 100").collect()}
+    for (intercept, mix, reg), rmse in table.items():
+        if mix != 0.5:
+            model = fit_linear(train, fit_intercept=intercept, reg=reg, elastic_net=mix, max_iter=1000, tol=1e-12)
+            assert rmse == pytest.approx(regression_metrics(model.transform(valid)).first()["rmse"], rel=1e-6), (intercept, mix, reg)
+    best = stores.linear_holdout_predictions(spark, mid_dir).withColumnRenamed("lifetime_days", "label")
+    assert regression_metrics(best).first()["rmse"] == pytest.approx(min(table.values()), rel=1e-6)
+    rows.unpersist()
