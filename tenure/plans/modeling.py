@@ -187,6 +187,28 @@ def glm_libsvm_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id", (F.col("label") - F.col("prediction")).alias("residual"))
 
 
+def run_opening_glm(spark: SparkSession, lines: DataFrame, output_path: str) -> DataFrame:
+    """Fit the penalised Gaussian model of log lifetime on opening records and return its terms with fit statistics.
+
+    Writes to ``output_path``: ``model``, and ``predictions`` of every valid line with its line_id.
+    """
+    records = L.accepted(L.parse_opening_lines(lines), ["line_id", "label", "features"]).withColumn(
+        "features", array_to_vector("features")).persist()
+    try:
+        model = LM.fit_glm(records, reg=0.3)
+        terms = LM.glm_summary_table(spark, model, SURVIVAL_FEATURES).withColumn("n", F.lit(int(model.summary.numInstances)).cast("bigint"))
+        save_model(model, f"{output_path}/model")
+        model.transform(records).select("line_id", "label", "prediction").write.mode("overwrite").parquet(f"{output_path}/predictions")
+    finally:
+        records.unpersist()
+    return terms.select("term", "coefficient", "n", "null_deviance", "null_df", "residual_deviance", "residual_df", "dispersion", "aic")
+
+
+def opening_glm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms and fit statistics of the opening-data model, with its model and predictions saved."""
+    return run_opening_glm(spark, _lines(spark, data_dir), work_path(spark, "opening-glm"))
+
+
 # ----------------------------------------------------------------------------- token logistic
 
 def token_vectors(lines: DataFrame) -> DataFrame:

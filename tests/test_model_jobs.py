@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
 from tenure.plans import landing, modeling
 from tenure.sources import landing as L
 from tenure.sources.tables import read_table
+from tenure.sources.writers import load_model
 
 
 def test_survival_quantile_report_laws(spark, mid_dir):
@@ -124,3 +127,23 @@ def test_lifetime_workflow_outputs_reload_identically(spark, mid_dir, scratch):
     assert predictions.count() == 3 * n_test and n_test > 0
     assert spark.read.parquet(f"{out}/quarantine").count() == landing.survival_line_rejects(spark, mid_dir).count()
     assert table["is_best"].sum() == 1
+
+
+def test_opening_model_solves_the_penalised_normal_equations(spark, mid_dir, scratch):
+    lines = read_table(spark, mid_dir, "raw_lines")
+    got = modeling.run_opening_glm(spark, lines, f"{scratch}/opening").toPandas().set_index("term")
+    valid = L.accepted(L.parse_opening_lines(lines), ["line_id", "label", "features"]).toPandas()
+    x, y = np.stack(valid["features"]), valid["label"].to_numpy()
+    cov = np.cov(x.T, bias=True)
+    beta = np.linalg.solve(cov + 0.3 / y.std() * np.diag(np.diag(cov)), (x - x.mean(axis=0)).T @ (y - y.mean()) / len(y))
+    intercept = y.mean() - x.mean(axis=0) @ beta
+    n, rss = len(y), float(np.sum((y - x @ beta - intercept) ** 2))
+    assert got["coefficient"].tolist() == pytest.approx([*beta, intercept], rel=1e-6, abs=1e-12)
+    first = got.iloc[0]
+    assert (first["n"], first["null_df"], first["residual_df"]) == (n, n - 1, n - 9)
+    assert [first[c] for c in ("null_deviance", "residual_deviance", "dispersion", "aic")] == pytest.approx(
+        [np.sum((y - y.mean()) ** 2), rss, rss / (n - 9), n * (np.log(2 * np.pi * rss / n) + 1) + 20])
+    written = spark.read.parquet(f"{scratch}/opening/predictions")
+    model = load_model(GeneralizedLinearRegressionModel, f"{scratch}/opening/model")
+    again = dict(zip(valid["line_id"], x @ model.coefficients.toArray() + model.intercept))
+    assert {r["line_id"]: r["prediction"] for r in written.collect()} == pytest.approx(again)

@@ -211,3 +211,39 @@ def test_grid_from_cross_products_equals_separate_fits(spark, mid_dir):
     best = stores.linear_holdout_predictions(spark, mid_dir).withColumnRenamed("lifetime_days", "label")
     assert regression_metrics(best).first()["rmse"] == pytest.approx(min(table.values()), rel=1e-6)
     rows.unpersist()
+
+
+def test_few_valued_slots_become_category_indices(spark, mid_dir, store_rows):
+    got = stores.index_categorical_slots(spark, mid_dir).toPandas()
+    want = store_rows.dropna(subset=STORE_FEATURES)[["store_id", *STORE_FEATURES]].copy()
+    for c in STORE_FEATURES:
+        values = sorted(want[c].unique(), key=lambda v: (v != 0, v))  # zero keeps index 0
+        if len(values) <= 4:
+            want[c] = want[c].map({v: float(i) for i, v in enumerate(values)})
+    assert len(got) == len(want)
+    assert sorted((i, *v) for i, v in zip(got["store_id"], got["indexed"])) == sorted(map(tuple, want.to_numpy().tolist()))
+
+
+def test_scores_and_residuals_follow_the_coefficients(spark, mid_dir, store_rows):
+    glm = {r["term"]: r["coefficient"] for r in stores.fit_gaussian_glm(spark, mid_dir).collect()}
+    features = store_rows.dropna(subset=STORE_FEATURES)
+    want = features[STORE_FEATURES].to_numpy() @ [glm[c] for c in STORE_FEATURES] + glm["intercept"]
+    got = stores.score_stores(spark, mid_dir).toPandas()
+    assert sorted(got["prediction"]) == pytest.approx(sorted(want), rel=1e-9)
+
+    rows = complete(store_rows)
+    x, y = np.c_[rows[STORE_FEATURES].to_numpy(), np.ones(len(rows))], rows["lifetime_days"].to_numpy()
+    residuals = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    fit = stores.linear_fit_summary(spark, mid_dir).toPandas()
+    assert sorted(fit["residual"]) == pytest.approx(sorted(residuals), abs=1e-5)
+    assert fit["rmse"].unique() == pytest.approx([math.sqrt(np.mean(residuals**2))])
+    assert fit["r2"].unique() == pytest.approx([1 - np.sum(residuals**2) / np.sum((y - y.mean())**2)])
+
+
+def test_closure_tree_beats_the_most_common_class(spark, mid_dir, store_rows):
+    got = stores.fit_tree_classifier(spark, mid_dir).toPandas()
+    rows = complete(store_rows, ()).dropna(subset=["closed"])
+    rows = rows[rows["closed"].isin([0.0, 1.0])]
+    assert sorted(zip(got["store_id"], got["class"])) == sorted(zip(rows["store_id"], rows["closed"].map({1.0: "closed", 0.0: "open"})))
+    assert set(got["predicted_class"]) <= {"closed", "open"}
+    assert (got["class"] == got["predicted_class"]).mean() > got["class"].value_counts(normalize=True).max()
