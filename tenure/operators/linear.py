@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
+from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation, Summarizer
@@ -78,7 +79,7 @@ def glm_summary_table(spark: SparkSession, model, names: Sequence[str]) -> DataF
         coefs.append(float(model.intercept))
     try:
         se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
-    except Exception:
+    except UnsupportedOperationException:  # a penalised fit has no standard errors
         se = tv = pv = [None] * len(terms)
     rows = [(t, c, _f(e), _f(tt), _f(p), float(s.dispersion), float(s.nullDeviance),
              float(s.deviance), int(s.residualDegreeOfFreedom), float(s.aic),
