@@ -93,6 +93,11 @@ def libsvm_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.rejected(L.parse_libsvm_lines(_lines(spark, data_dir)))
 
 
+def feature_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening and sparse-vector lines that fail validation, with the first rule they break."""
+    return opening_line_rejects(spark, data_dir).unionByName(libsvm_line_rejects(spark, data_dir))
+
+
 def read_hourly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed hourly rental rows (header lines skipped, empty fields null)."""
     cols = ["line_id"] + [name for name, _ in L.HOURLY_COLUMNS]
@@ -386,3 +391,22 @@ SELECT line_id, CAST(tokens[1] AS INTEGER) AS label,
                           ELSE {_UTF16_HASH_SQL.format(tok="tok")} END AS DOUBLE)) AS features
 FROM v
 """
+
+_FINITE = "coalesce(regexp_matches({0}, " + _NUM + ") AND isfinite(TRY_CAST({0} AS DOUBLE)), false)"
+
+FEATURE_LINE_REJECTS_SQL = f"""
+WITH o AS (SELECT *, string_split(line, ',') AS a FROM raw_lines WHERE file_name LIKE 'opening/%'),
+s AS (SELECT *, string_split(line, ' ') AS t FROM raw_lines WHERE file_name LIKE 'libsvm/%'),
+i AS (SELECT *, list_transform(t[2:], lambda x: TRY_CAST(split_part(x, ':', 1) AS HUGEINT)) AS idx FROM s),
+r AS (
+  SELECT line_id, file_name, line_no, line, CASE WHEN len(a) IS DISTINCT FROM 11 THEN 'field_count'
+    WHEN len(list_filter(a[2:9], lambda x: NOT {_FINITE.format('x')})) > 0 THEN 'feature'
+    WHEN NOT {_FINITE.format('a[10]')} THEN 'label' END AS reason FROM o
+  UNION ALL
+  SELECT line_id, file_name, line_no, line, CASE WHEN NOT {_FINITE.format('t[1]')} THEN 'label'
+    WHEN len(list_filter(t[2:], lambda x: NOT (regexp_matches(x, '^-?[0-9]+:[^:]*$')
+      AND {_FINITE.format("split_part(x, ':', 2)")}))) > 0 THEN 'pair'
+    WHEN len(list_filter(idx, lambda k: k IS NULL OR k < 1 OR k > 12)) > 0 THEN 'index'
+    WHEN len(idx) > 1 AND len(list_filter(range(2, len(idx) + 1), lambda k: idx[k] <= idx[k - 1])) > 0 THEN 'order' END FROM i)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

@@ -209,6 +209,35 @@ def opening_glm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_opening_glm(spark, _lines(spark, data_dir), work_path(spark, "opening-glm"))
 
 
+def run_lifetime_forecast(spark: SparkSession, lines: DataFrame, output_path: str) -> DataFrame:
+    """Learn lifetimes from the survival records and forecast those of the opening stores, with three quantiles.
+
+    Writes to ``output_path``: ``model``, ``forecasts`` by line_id, made by the saved model, and ``calibration``: for each
+    quantile the share of stores whose actual lifetime is at most it, which is near the quantile's own share if the
+    forecasts hold.  The stores' labels are logarithms of their lifetimes and take no part in the fit.
+    """
+    records = _survival_records(lines).persist()
+    try:
+        path = save_model(SV.fit_aft(records, max_iter=500, tol=1e-9), f"{output_path}/model")
+    finally:
+        records.unpersist()
+    stores = L.accepted(L.parse_opening_lines(lines), ["line_id", "code", "label", "features"]).withColumn(
+        "features", array_to_vector("features"))
+    quantiles = {"q10": 0.1, "q30": 0.3, "q60": 0.6}
+    scored = SV.survival_quantiles(load_model(AFTSurvivalRegressionModel, path), stores, list(quantiles.values()))
+    scored.select("line_id", "code", "label", "prediction", *[F.get("quantiles", F.lit(k)).alias(q) for k, q in enumerate(quantiles)]
+                  ).write.parquet(f"{output_path}/forecasts")
+    forecasts = spark.read.parquet(f"{output_path}/forecasts")
+    forecasts.agg(F.count(F.lit(1)).alias("n"), *[F.avg((F.col("label") <= F.ln(q)).cast("double")).alias(q) for q in quantiles]
+                  ).write.parquet(f"{output_path}/calibration")
+    return forecasts
+
+
+def opening_lifetime_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast lifetime and its 0.1, 0.3 and 0.6 quantiles for every opening store."""
+    return run_lifetime_forecast(spark, _lines(spark, data_dir), work_path(spark, "lifetime-forecast"))
+
+
 # ----------------------------------------------------------------------------- token logistic
 
 def token_vectors(lines: DataFrame) -> DataFrame:

@@ -117,16 +117,17 @@ def parse_opening_lines(lines: DataFrame, folder: str = "opening", n_fields: int
     """Opening records ``code, f1..f8, label, flag``; fields 1-9 must be numbers."""
     f = F.col("_f")
     numeric = F.lit(True)
-    for p in list(feature_pos) + [label_pos]:
+    for p in feature_pos:
         numeric = numeric & is_number(_field(f, p))
     typed = _split_stage(folder_lines(lines, folder), F.col("line")).select(
         *LINE_COLUMNS, F.size(f).alias("_n"), numeric.alias("_numeric"),
-        _field(f, code_pos).alias("code"),
+        is_number(_field(f, label_pos)).alias("_labelled"), _field(f, code_pos).alias("code"),
         F.array(*[_num(f, p) for p in feature_pos]).alias("features"),
         _num(f, label_pos).alias("label"))
     reason = _first_failure([
         ("field_count", F.col("_n") == n_fields),
-        ("number", F.col("_numeric")),
+        ("feature", F.col("_numeric")),
+        ("label", F.col("_labelled")),
     ])
     return typed.select(*LINE_COLUMNS, "code", "features", "label", reason.alias("reason"))
 
@@ -143,7 +144,7 @@ def parse_libsvm_lines(lines: DataFrame, folder: str = "libsvm", width: int = 12
                         F.substring_index(t, ":", 1).try_cast("int").alias("i"),
                         F.when(F.instr(t, ":") > 0, F.substring_index(t, ":", -1))
                         .try_cast("double").alias("v"),
-                        (t.rlike(r"^[0-9]+:[^:]*\z") & is_number(F.substring_index(t, ":", -1))).alias("ok"))).alias("_pairs"))
+                        (t.rlike(r"^-?[0-9]+:[^:]*\z") & is_number(F.substring_index(t, ":", -1))).alias("ok"))).alias("_pairs"))
     pairs = F.col("_pairs")
     idx = F.transform(pairs, lambda p: p["i"])
     ascending = F.forall(F.sequence(F.lit(1), F.greatest(F.size(idx) - 1, F.lit(1))),
@@ -151,8 +152,8 @@ def parse_libsvm_lines(lines: DataFrame, folder: str = "libsvm", width: int = 12
     reason = _first_failure([
         ("label", is_number(F.col("_label"))),
         ("pair", F.forall(pairs, lambda p: p["ok"])),
-        ("index_range", F.forall(idx, lambda i: F.coalesce((i >= 1) & (i <= width), F.lit(False)))),
-        ("index_order", ascending),
+        ("index", F.forall(idx, lambda i: F.coalesce((i >= 1) & (i <= width), F.lit(False)))),
+        ("order", ascending),
     ])
     dense = F.transform(
         F.sequence(F.lit(1), F.lit(width)),

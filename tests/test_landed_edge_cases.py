@@ -76,13 +76,13 @@ def test_opening_and_sparse_lines_are_quarantined_with_a_reason(spark):
     opening = L.parse_opening_lines(_lines(
         spark, (1, "opening/a", 1, good), (2, "opening/a", 2, good + ","), (3, "opening/a", 3, good.replace("2.5", "?"))))
     assert [tuple(r) for r in L.accepted(opening, ["line_id", "code", "label"]).collect()] == [(1, "S1", 2.5)]
-    assert {(r["line_id"], r["reason"]) for r in L.rejected(opening).collect()} == {(2, "field_count"), (3, "number")}
+    assert {(r["line_id"], r["reason"]) for r in L.rejected(opening).collect()} == {(2, "field_count"), (3, "label")}
     sparse = L.parse_libsvm_lines(_lines(
         spark, (1, "libsvm/a", 1, "1 2:0.5 12:3"), (2, "libsvm/a", 2, "1 3:1 2:1"), (3, "libsvm/a", 3, "1 13:1"),
         (4, "libsvm/a", 4, "x 1:1"), (5, "libsvm/a", 5, "1 1:a")))
     assert [r["features"] for r in L.accepted(sparse, ["features"]).collect()] == [[0, 0.5, *[0] * 9, 3]]
     assert {(r["line_id"], r["reason"]) for r in L.rejected(sparse).collect()} == {
-        (2, "index_order"), (3, "index_range"), (4, "label"), (5, "pair")}
+        (2, "order"), (3, "index"), (4, "label"), (5, "pair")}
 
 
 def test_purchase_versions_are_upserted_load_by_load(spark, scratch):
@@ -107,7 +107,7 @@ def test_stream_keeps_the_first_line_of_files_in_reverse_order(spark, scratch):
 def test_no_line_brings_in_a_number_that_is_too_large(spark):
     sparse = L.parse_libsvm_lines(_lines(
         spark, (1, "libsvm/a", 1, "1 1:1e999"), (2, "libsvm/a", 2, "1 99999999999:1"), (3, "libsvm/a", 3, "1 1:2:3"), (4, "libsvm/a", 4, "1 1:1e9")))
-    assert [(r["line_id"], r["reason"]) for r in sparse.orderBy("line_id").collect()] == [(1, "pair"), (2, "index_range"), (3, "pair"), (4, None)]
+    assert [(r["line_id"], r["reason"]) for r in sparse.orderBy("line_id").collect()] == [(1, "pair"), (2, "index"), (3, "pair"), (4, None)]
     points = point_token_rows(_lines(spark, (1, "points/a", 1, "9" * 400 + ",2,x"), (2, "points/a", 2, "1,2,x")))
     assert [r["line_id"] for r in points.collect()] == [2]
     hour = lambda i, temp: (i, "hour/a", i, f"{i},2011-01-01,1,0,1,0,0,6,0,1,{temp},0.3,0.8,0,3,13,16")

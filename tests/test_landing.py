@@ -61,7 +61,7 @@ def test_libsvm_lines(spark):
     df = lines(spark, "libsvm", ["2.5 1:0.5 12:-1", "1 3:1 2:1", "1 13:1", "1 2:x", "-3"])
     got = {r["line_id"]: (r["reason"], r["features"]) for r in L.parse_libsvm_lines(df).collect()}
     assert got[1][1] == [0.5] + [0.0] * 10 + [-1.0]
-    assert got[2][0] == "index_order" and got[3][0] == "index_range" and got[4][0] == "pair"
+    assert got[2][0] == "order" and got[3][0] == "index" and got[4][0] == "pair"
     assert got[5] == (None, [0.0] * 12)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from tenure.plans import cells, feed, landing, purchases, stores
+from tenure.plans import cells, feed, landing, profiles, purchases, stores, strict_load
 from tenure.streaming import daily
 from tests.oracle import assert_same
 
@@ -61,6 +61,9 @@ PAIRS = [
     (landing.read_hourly_csv, landing.READ_HOURLY_CSV_SQL),
     (landing.read_libsvm_lines, landing.READ_LIBSVM_LINES_SQL),
     (landing.hashed_token_features, landing.HASHED_TOKEN_FEATURES_SQL),
+    (landing.feature_line_rejects, landing.FEATURE_LINE_REJECTS_SQL),
+    (strict_load.strict_file_load, strict_load.STRICT_FILE_LOAD_SQL),
+    (profiles.row_profile_table, profiles.ROW_PROFILE_TABLE_SQL),
 ]
 
 
