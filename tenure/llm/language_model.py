@@ -27,7 +27,7 @@ import shutil
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -45,6 +45,8 @@ ORDER = 3
 _END = np.uint64(0x5D1F3E7A9B24C680)
 _ID_BITS = np.uint64(32)
 _FLUSH = 3_000_000
+#: Files that a worker keeps mapped; a process may have some 65,000 mappings.
+_MAPPED_FILES = 8192
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -128,7 +130,7 @@ def _write(folder: str, name: str, values: np.ndarray) -> str:
     return path
 
 
-@cache
+@lru_cache(_MAPPED_FILES)
 def _mapped(path: str) -> np.ndarray:
     return np.load(path, mmap_mode="r")
 
@@ -143,7 +145,7 @@ def _write_table(folder: str, name: str, hashes: np.ndarray, values: np.ndarray)
     return _write(folder, name, np.concatenate([x.ravel().view(np.uint8) for x in sections]))
 
 
-@cache
+@lru_cache(_MAPPED_FILES)
 def _table(path: str, columns: int) -> tuple[np.ndarray, ...]:
     """The sections of a table: upper 32 bits, places and counts of large rows, next 16 bits, and small counts."""
     data = _mapped(path)
@@ -266,11 +268,11 @@ class LanguageModel:
         distinct, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         out = np.zeros((len(distinct), columns), np.int64)
         order = np.argsort(part[at], kind="stable")
-        cuts = np.searchsorted(part[at][order], np.arange(self.parts + 1))
-        for k in range(self.parts):
-            here = order[cuts[k]:cuts[k + 1]]
-            if len(here) and files[k] is not None:
-                out[here] = _find(files[k], distinct[here], columns)
+        heads = _heads(part[at][order])
+        for here in np.split(order, heads[1:]) if len(order) else []:
+            file = files[part[at[here[0]]]]
+            if file is not None:
+                out[here] = _find(file, distinct[here], columns)
         return out[inverse]
 
     def scores(self, texts: pa.Array) -> dict[str, np.ndarray]:

@@ -16,6 +16,9 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from tenure.session import work_path
 
 WILDCARD = "*"
 
@@ -57,49 +60,72 @@ def longest_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
 
 
 def add_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Add ``template``: the host and path with every segment that varies as a wildcard."""
+    """Add ``template``: the host and path with every segment that varies as a wildcard.
+
+    Each level of the tree is written by itself and holds only the pages whose paths reach it.
+    """
+    folder = work_path(pages.sparkSession, "url-templates")
+    size, step = F.size("__segments"), 0
     rows = pages.withColumns({"template": F.col("host"), "__segments": F.array_remove(F.split("path", "/"), "")})
-    level = 0
+    schema = StructType([*rows.schema, StructField("tree_done", IntegerType()), StructField("tree_step", IntegerType())])
+
+    def stored(found: DataFrame) -> DataFrame:
+        """Rows with templates of up to ``step`` segments; those with no further ones are done."""
+        (found.withColumn("tree_done", (size <= step).cast("int")).write.partitionBy("tree_done")
+         .parquet(f"{folder}/tree_step={step}"))
+        return pages.sparkSession.read.schema(schema).parquet(folder).where(F.col("tree_step") == step)
+
+    rows = stored(rows)
     while True:
-        rows = rows.withColumn("__segment", F.coalesce(F.get("__segments", F.lit(level)), F.lit(""))).checkpoint()
-        counts = rows.groupBy("template", "__segment").agg(F.count(F.lit(1)).alias("n"))
-        longer = F.sum(F.when(F.col("__segment") != "", F.col("n")))
-        totals = counts.groupBy("template").agg(F.sum("n").alias("total"), longer.alias("longer"))
-        if totals.where(F.col("longer") >= settings.least_pages).isEmpty():
+        here = rows.where(size >= step).withColumn("__segment", F.coalesce(F.get("__segments", F.lit(step)), F.lit("")))
+        going_on = rows.where("tree_done = 0").groupBy("template").agg(F.count(F.lit(1)).alias("n"))
+        if going_on.where(F.col("n") >= settings.least_pages).isEmpty():
             break  # too few pages go on anywhere to keep a segment, so all that are left vary
-        kept = (counts.join(totals, "template")
-                .where((F.col("n") >= settings.least_pages) & (F.col("n") >= settings.least_share * F.col("total")))
-                .select("template", "__segment", F.lit(True).alias("__kept")))
-        rows = (rows.join(kept, ["template", "__segment"], "left")
-                .withColumn("template", F.when(F.col("__segment") == "", F.col("template")).otherwise(F.concat(
-                    "template", F.lit("/"), F.when(F.col("__kept"), F.col("__segment")).otherwise(WILDCARD))))
-                .drop("__kept", "__segment"))
-        level += 1
-    rest = F.repeat(F.lit(f"/{WILDCARD}"), F.greatest(F.size("__segments") - level, F.lit(0)))
-    return rows.withColumn("template", F.concat("template", rest)).drop("__segments", "__segment")
+        counts = here.groupBy("template", "__segment").agg(F.count(F.lit(1)).alias("n"))
+        totals = counts.groupBy("template").agg(F.sum("n").alias("total"))
+        kept = (counts.where((F.col("n") >= settings.least_pages) & (F.col("__segment") != "")).join(totals, "template")
+                .where(F.col("n") >= settings.least_share * F.col("total"))
+                .select("template", "__segment", F.lit(True).alias("__kept")).checkpoint())
+        longer = F.concat("template", F.lit("/"), F.when(F.col("__kept"), F.col("__segment")).otherwise(WILDCARD))
+        found = (here.where("tree_done = 0").join(kept, ["template", "__segment"], "left")
+                 .withColumn("template", longer).select(*schema.names[:-2]))
+        step += 1
+        rows = stored(found)
+    every = pages.sparkSession.read.schema(schema).parquet(folder).where((F.col("tree_done") == 1) | (F.col("tree_step") == step))
+    rest = F.repeat(F.lit(f"/{WILDCARD}"), F.greatest(size - step, F.lit(0)))
+    return every.withColumn("template", F.concat("template", rest)).drop("__segments", "tree_done", "tree_step")
 
 
 def judge_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """For each template whether it is rejected, from pages with ``host``, ``template`` and ``blocked`` (1, 0 or null)."""
+    """For each template whether it is rejected, from pages with ``host``, ``template`` and ``blocked`` (1, 0 or null).
+
+    Templates of a host with about the same number of labels and share of blocked ones are compared with the others as
+    one, by their averages, so that a host of any size has at most a few thousand of these groups.
+    """
     rate = lambda bad, n, prior: (F.col(bad) + settings.prior_weight * prior) / (F.col(n) + settings.prior_weight)
     templates = pages.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
-    hosts = templates.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
+    some = F.greatest("n", F.lit(1))
+    templates = templates.withColumns({"size": F.when(F.col("n") > 0, F.floor(2 * F.log2(some))).otherwise(-1),
+                                       "share": F.round(50 * F.col("bad") / some).cast("int")})
 
     def similar(a: Column, b: Column) -> Column:
-        pooled = (a["bad"] + b["bad"]) / (a["n"] + b["n"])
-        error = F.sqrt(pooled * (1 - pooled) * (1 / a["n"] + 1 / b["n"]))
-        return F.abs(a["bad"] / a["n"] - b["bad"] / b["n"]) <= settings.similar_z * error
-
-    # templates with the same counts have the same pool, so a host's list holds each pair of counts once
-    shapes = templates.where("n > 0").groupBy("host", "n", "bad").agg(F.count(F.lit(1)).alias("times"))
-    listed = shapes.groupBy("host").agg(F.collect_list(F.struct("n", "bad", "times")).alias("others"))
-    alike = F.filter("others", lambda other: similar(other, F.struct("n", "bad")))
-    total = lambda name: F.aggregate(alike, F.lit(0).cast("long"), lambda sum_, x: sum_ + x[name] * x["times"])
-    pools = shapes.join(listed, "host").select("host", "n", "bad", total("n").alias("pool_n"), total("bad").alias("pool_bad"))
-    both = templates.join(hosts, "host").join(pools, ["host", "n", "bad"], "left")
+        pooled = (a["each_bad"] + b["each_bad"]) / (a["each_n"] + b["each_n"])
+        error = F.sqrt(pooled * (1 - pooled) * (1 / a["each_n"] + 1 / b["each_n"]))
+        return F.abs(a["each_bad"] / a["each_n"] - b["each_bad"] / b["each_n"]) <= settings.similar_z * error
+
+    groups = templates.groupBy("host", "size", "share").agg(
+        F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.avg("n").alias("each_n"), F.avg("bad").alias("each_bad"))
+    group = F.struct("n", "bad", "each_n", "each_bad")
+    hosts = groups.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"),
+                                       F.collect_list(F.when(F.col("n") > 0, group)).alias("others"))
+    alike = F.when(F.col("n") > 0, F.filter("others", lambda other: similar(other, group))).otherwise(F.slice("others", 1, 0))
+    total = lambda name: F.aggregate("alike", F.lit(0).cast("long"), lambda sum_, x: sum_ + x[name])
+    pools = groups.join(hosts, "host").withColumn("alike", alike).select(
+        "host", "size", "share", "host_n", "host_bad", total("n").alias("pool_n"), total("bad").alias("pool_bad")).checkpoint()
     host_rate = rate("host_bad", "host_n", F.lit(settings.prior))
     purity = F.when(F.col("pool_n") < F.col("host_n"), rate("pool_bad", "pool_n", host_rate)).otherwise(host_rate)
-    return both.select("template", (purity >= settings.reject_purity).alias("rejected"), purity.alias("purity"))
+    return templates.join(pools, ["host", "size", "share"]).select(
+        "template", (purity >= settings.reject_purity).alias("rejected"), purity.alias("purity"))
 
 
 def add_document_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
@@ -107,7 +133,7 @@ def add_document_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
     number = F.when(F.col("blocked").isNull(), F.regexp_extract("path", r"/([0-9]+)/*$", 1).try_cast("long"))
     nobody = -1 - F.pmod(F.xxhash64("page_id", "path"), F.lit(2**31))  # spreads the pages that need no label
     known = (labels.where("doc_id >= 0 AND blocked IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("__number"))
-             .agg(F.max(F.col("blocked").cast("int")).alias("__label")))
+             .agg(F.max(F.col("blocked").cast("int")).alias("__label")).checkpoint())
     return (pages.withColumn("__number", F.coalesce(number, nobody)).join(known, "__number", "left")
             .withColumn("blocked", F.coalesce("blocked", "__label")).drop("__number", "__label"))
 
@@ -125,7 +151,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], settings: TemplateSetting
     judged = ruled.withColumn("blocked", blocked)
     if labels is not None:
         judged = add_document_labels(judged, labels)
-    rows = add_templates(judged, settings).checkpoint()
+    rows = add_templates(judged, settings)
     verdict = F.coalesce("__rule.verdict", F.when(F.col("rejected"), "block").otherwise("allow"))
-    return rows.join(judge_templates(rows, settings), "template", "left").select(
+    return rows.join(judge_templates(rows, settings).checkpoint(), "template", "left").select(
         "page_id", "host", "path", F.col("__rule.rule").alias("rule"), verdict.alias("verdict"), "template", "purity")

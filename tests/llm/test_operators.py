@@ -295,6 +295,27 @@ def test_similar_templates_are_judged_together(spark):
     assert {r["page_id"] for r in got if r["verdict"] == "block"} == set(range(40))
 
 
+def plain_templates(paths: list[str], least: int = 5, share: float = 0.05) -> list[str]:
+    """Templates of one host's paths by walking its tree page by page."""
+    segments = [[s for s in path.split("/") if s] for path in paths]
+    found = ["h.com"] * len(paths)
+    for level in range(max(map(len, segments))):
+        counts = Counter((t, s[level] if len(s) > level else "") for t, s in zip(found, segments) if len(s) >= level)
+        totals = Counter()
+        for (template, _), n in counts.items():
+            totals[template] += n
+        keep = {key for key, n in counts.items() if n >= least and n >= share * totals[key[0]]}
+        found = [t if len(s) <= level else f"{t}/{s[level] if (t, s[level]) in keep else '*'}" for t, s in zip(found, segments)]
+    return found
+
+
+def test_templates_equal_a_walk_through_the_tree(spark):
+    paths = [f"/{'ab'[i % 2]}/{i % 7}/{i}" for i in range(150)] + ["", "/", "/a", "/a//0/", "/a/0"] * 3 + ["/t" * 12] * 5 + ["/u" * 30]
+    pages = spark.createDataFrame([(i, "h.com", path) for i, path in enumerate(paths)], "page_id long, host string, path string")
+    got = {r["page_id"]: r["template"] for r in url_templates.add_templates(pages, url_templates.TemplateSettings()).collect()}
+    assert [got[i] for i in range(len(paths))] == plain_templates(paths) and len(got) == len(paths)
+
+
 def test_templates_tell_deep_paths_apart(spark):
     urls = [(i, f"http://site.com/a/b/c/{'ads' if i < 40 else 'news'}/{i}") for i in range(100)] + [(100, "http://site.com" + "/x" * 300)]
     labels = spark.createDataFrame([(i, i < 40) for i in range(100)], "doc_id long, blocked boolean")
