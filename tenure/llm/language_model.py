@@ -265,13 +265,13 @@ class LanguageModel:
 
     def look_up(self, files: list[str | None], hashes: np.ndarray, part: np.ndarray, columns: int) -> np.ndarray:
         """Counts of each hash in the file of its part."""
-        distinct, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct, inverse = np.unique(hashes, return_inverse=True)
+        owner = np.zeros(len(distinct), np.min_scalar_type(self.parts))  # few bytes sort faster
+        owner[inverse] = part
         out = np.zeros((len(distinct), columns), np.int64)
-        order = np.argsort(part[at], kind="stable")
-        heads = _heads(part[at][order])
-        for here in np.split(order, heads[1:]) if len(order) else []:
-            file = files[part[at[here[0]]]]
-            if file is not None:
+        order = np.argsort(owner, kind="stable")
+        for here in np.split(order, _heads(owner[order])[1:]) if len(order) else []:
+            if (file := files[owner[here[0]]]) is not None:
                 out[here] = _find(file, distinct[here], columns)
         return out[inverse]
 
