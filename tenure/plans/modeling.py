@@ -218,7 +218,7 @@ def run_lifetime_forecast(spark: SparkSession, lines: DataFrame, output_path: st
     """
     records = _survival_records(lines).persist()
     try:
-        path = save_model(SV.fit_aft(records, max_iter=500, tol=1e-9), f"{output_path}/model")
+        path = save_model(SV.fit_aft(records), f"{output_path}/model")
     finally:
         records.unpersist()
     stores = L.accepted(L.parse_opening_lines(lines), ["line_id", "code", "label", "features"]).withColumn(
