@@ -8,7 +8,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tenure.plans import cells, landing, purchases, stores
+from tenure.plans import cells, landing, modeling, purchases, stores
 
 
 def plan_of(df) -> str:
@@ -49,3 +49,8 @@ def test_lookups_replay_requested_rows_only_and_once(spark, small_dir, monkeypat
     assert "LeftSemi" in asked and scans(asked) == 1
     assert scans(answered) == 0  # what follows works on the reduced log
 
+
+
+@pytest.mark.parametrize("rows", [modeling._libsvm, modeling.hourly_rows])
+def test_valid_lines_are_split_once(spark, small_dir, rows):
+    assert plan_of(rows(modeling._lines(spark, small_dir))).count("split(line") == 1
