@@ -7,6 +7,7 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.ml.base import Estimator
 
 from tenure.plans import cells, landing, modeling, purchases, stores
 
@@ -54,3 +55,13 @@ def test_lookups_replay_requested_rows_only_and_once(spark, small_dir, monkeypat
 @pytest.mark.parametrize("rows", [modeling._libsvm, modeling.hourly_rows])
 def test_valid_lines_are_split_once(spark, small_dir, rows):
     assert plan_of(rows(modeling._lines(spark, small_dir))).count("split(line") == 1
+
+
+@pytest.mark.parametrize("job", [
+    modeling.libsvm_tree_rules,
+])
+def test_fits_do_not_parse_lines_in_every_pass(spark, small_dir, monkeypatch, job):
+    fitted, fit = [], Estimator.fit
+    monkeypatch.setattr(Estimator, "fit", lambda self, rows, *rest: fitted.append(plan_of(rows)) or fit(self, rows, *rest))
+    job(spark, small_dir)
+    assert fitted and all("InMemoryTableScan" in plan for plan in fitted)
