@@ -63,6 +63,7 @@ def test_valid_lines_are_split_once(spark, small_dir, rows):
     modeling.hourly_split_summary,
     modeling.glm_poisson_hourly,
     modeling.glm_libsvm_residuals,
+    modeling.hourly_demand_tree_job,
 ])
 def test_fits_do_not_parse_lines_in_every_pass(spark, small_dir, monkeypatch, job):
     fitted, fit = [], Estimator.fit
