@@ -27,6 +27,7 @@ from tenure.session import checkpoint_root, shuffle_partitions
 
 _LOW_33 = (1 << 33) - 1
 DEFAULT_BLOCK_ROWS = 1 << 16
+BLOCKS_PER_TASK = 8
 
 
 def global_positions(df: DataFrame, order_cols: Sequence[str]) -> DataFrame:
@@ -62,13 +63,15 @@ def ordered_neighbours(df: DataFrame, group_col: str, order_cols: Sequence[str],
     column (``next1_`` is the immediate successor); values are null where the
     successor belongs to another group or does not exist.  Window groups are
     blocks of ``block_rows`` consecutive positions plus a ``lookahead`` halo,
-    so no group is larger than that bound.
+    so no group is larger than that bound.  The number of tasks grows with the
+    rows, so a task sorts about ``BLOCKS_PER_TASK`` blocks however many there are.
     """
     positioned = global_positions(df, [group_col, *order_cols])
+    tasks = max(shuffle_partitions(df.sparkSession), positioned.count() // (block_rows * BLOCKS_PER_TASK) + 1)
     block = F.floor(F.col("pos") / block_rows)
     in_halo = (F.col("pos") % block_rows < lookahead) & (block > 0)
     spread = positioned.withColumn(
-        "_blk", F.explode(F.when(in_halo, F.array(block, block - 1)).otherwise(F.array(block))))
+        "_blk", F.explode(F.when(in_halo, F.array(block, block - 1)).otherwise(F.array(block)))).repartition(tasks, "_blk")
     w = Window.partitionBy("_blk").orderBy("pos")
     cols = []
     for k in range(1, lookahead + 1):
@@ -157,6 +160,11 @@ def state_sequences(sequence: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -
                                 lambda s: s["state"]).alias("states")))
 
 
+def last_pairs(sequence: DataFrame) -> DataFrame:
+    """The last pair of purchases of each customer with two or more: the one that no further step follows."""
+    return sequence.where(F.col("state").isNotNull() & F.col("next_state").isNull())
+
+
 def next_state_forecast(sequence: DataFrame, counts: DataFrame) -> DataFrame:
     """Most likely next state from each customer's last state.
 
@@ -246,12 +254,11 @@ def purchase_plan(sequence: DataFrame) -> DataFrame:
     enough = 2 * F.sum("n").over(of_state.orderBy("next_gap_days")) >= F.sum("n").over(of_state)
     waits = (gaps.withColumn("_enough", enough).where("_enough").groupBy(F.col("state").alias("last_state"))
              .agg(F.min("next_gap_days").cast("int").alias("wait_days")))
-    last = (sequence.groupBy("customer_id")
-            .agg(F.max("txn_date").alias("last_date"),
-                 F.max_by("state", F.when(F.col("state").isNotNull(), F.col("pos"))).alias("last_state")).checkpoint())
-    today = last.agg(F.max("last_date").alias("_today"))
+    last = last_pairs(sequence).select("customer_id", F.col("next_txn_date").alias("last_date"),
+                                       F.col("state").alias("last_state"))
+    today = sequence.agg(F.max("txn_date").alias("_today"))
     due = F.date_add("last_date", F.col("wait_days"))
-    return (last.where(F.col("last_state").isNotNull()).join(F.broadcast(waits), "last_state", "left")
+    return (last.join(F.broadcast(waits), "last_state", "left")
             .crossJoin(F.broadcast(today))
             .select("customer_id", "last_date", "last_state", "wait_days", due.alias("due_date"),
                     (due < F.col("_today")).alias("is_overdue")))

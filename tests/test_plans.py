@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.ml.base import Estimator
 
+from tenure.operators import sequences as S
 from tenure.plans import cells, landing, modeling, purchases, stores
 
 
@@ -70,3 +71,14 @@ def test_fits_do_not_parse_lines_in_every_pass(spark, small_dir, monkeypatch, jo
     monkeypatch.setattr(Estimator, "fit", lambda self, rows, *rest: fitted.append(plan_of(rows)) or fit(self, rows, *rest))
     job(spark, small_dir)
     assert fitted and all("InMemoryTableScan" in plan for plan in fitted)
+
+
+def test_last_purchases_need_no_group_per_customer(spark, small_dir):
+    sequence = purchases._sequence(spark, small_dir)
+    assert "hashpartitioning(customer_id" not in plan_of(S.purchase_plan(sequence))
+
+
+def test_neighbours_use_more_tasks_for_more_rows(spark):
+    rows = spark.range(1000).selectExpr("id % 7 AS k", "id")
+    plan = plan_of(S.ordered_neighbours(rows, "k", ["id"], ["id"], block_rows=4))
+    assert re.search(r"hashpartitioning\(_blk#\d+L?, 32\)", plan)
