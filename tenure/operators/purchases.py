@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenure.session import shuffle_partitions
+
 PURCHASE_COLUMNS = ["txn_id", "customer_id", "txn_date", "amount", "channel", "loaded_at"]
 _VERSION_FIELDS = ["customer_id", "txn_date", "amount", "channel", "loaded_at"]
 
+ROWS_PER_TASK = 1 << 19
+
 
 def distinct_versions(purchases: DataFrame) -> DataFrame:
     """One row per txn_id and loaded_at, co-located by txn_id; redeliveries collapse."""
@@ -44,8 +48,13 @@ def latest_versions(purchases: DataFrame, with_version_count: bool = False) -> D
 
 
 def current_purchases(purchases: DataFrame) -> DataFrame:
-    """Latest version per txn_id with a usable date and amount (sequence input)."""
-    return (latest_versions(purchases)
+    """Latest version per txn_id with a usable date and amount (sequence input).
+
+    Rows are spread by txn_id first, over more tasks the more there are, so a
+    task sorts about ``ROWS_PER_TASK`` rows at most.
+    """
+    tasks = max(shuffle_partitions(purchases.sparkSession), purchases.count() // ROWS_PER_TASK + 1)
+    return (latest_versions(purchases.select(*PURCHASE_COLUMNS).repartition(tasks, "txn_id"))
             .where(F.col("txn_date").isNotNull() & F.col("amount").isNotNull()))
 
 

@@ -168,13 +168,10 @@ def last_pairs(sequence: DataFrame) -> DataFrame:
 def next_state_forecast(sequence: DataFrame, counts: DataFrame) -> DataFrame:
     """Most likely next state from each customer's last state.
 
-    ``last_state`` is a per-customer ``max_by`` (partial aggregation).  The
-    best successor per from_state comes from the count matrix, which has at
-    most nine from_states, so broadcasting it is bounded.
+    The best successor per from_state comes from the count matrix, which has
+    at most nine from_states, so broadcasting it is bounded.
     """
-    last = (sequence.where(F.col("state").isNotNull())
-            .groupBy("customer_id")
-            .agg(F.max_by("state", "pos").alias("last_state")))
+    last = last_pairs(sequence).select("customer_id", F.col("state").alias("last_state"))
     best = (counts.groupBy("from_state")
             .agg(F.min_by("to_state", F.struct(-F.col("n"), F.col("to_state"))).alias("predicted_state"),
                  (F.max("n") / F.sum("n")).alias("probability")))

@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.ml.base import Estimator
 
+from tenure.operators import purchases as P
 from tenure.operators import sequences as S
 from tenure.plans import cells, landing, modeling, purchases, stores
 
@@ -82,3 +83,15 @@ def test_neighbours_use_more_tasks_for_more_rows(spark):
     rows = spark.range(1000).selectExpr("id % 7 AS k", "id")
     plan = plan_of(S.ordered_neighbours(rows, "k", ["id"], ["id"], block_rows=4))
     assert re.search(r"hashpartitioning\(_blk#\d+L?, 32\)", plan)
+
+
+def test_forecasts_need_no_group_per_customer(spark, small_dir):
+    sequence = purchases._sequence(spark, small_dir)
+    forecast = S.next_state_forecast(sequence, S.transition_counts(sequence))
+    assert "hashpartitioning(customer_id" not in plan_of(forecast)
+
+
+def test_current_purchases_use_more_tasks_for_more_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(P, "ROWS_PER_TASK", 100)
+    log = purchases.read_table(spark, small_dir, "purchases")
+    assert re.search(rf"hashpartitioning\(txn_id#\d+L?, {log.count() // 100 + 1}\)", plan_of(P.current_purchases(log)))
