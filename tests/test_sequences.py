@@ -57,6 +57,14 @@ def test_neighbours_match_brute_force_with_a_hot_key(spark):
     assert got == want
 
 
+def test_neighbours_in_ranges_cross_the_ends_of_small_ranges(spark):
+    order = ["customer_id", "txn_date", "txn_id"]
+    for ranges in (1, 3, 7, 20):
+        found = S.neighbours_in_ranges(edge_rows(spark).repartitionByRange(ranges, *order), order[0], order[1:], ["txn_id"])
+        want = S.ordered_neighbours(edge_rows(spark), order[0], order[1:], ["txn_id"])
+        assert sorted(found.collect()) == sorted(want.select(*found.columns).collect())
+
+
 def test_positions_are_consecutive(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"))
     pos = S.global_positions(df, ["k"]).collect()

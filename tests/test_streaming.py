@@ -121,3 +121,31 @@ def test_stream_transition_counts_resume_without_double_counting(spark, small_di
     assert as_set(got, cols) == as_set(want, cols)
     batches = {r["batch"] for r in spark.read.parquet(paths[1]).select("batch").distinct().collect()}
     assert batches == {0, 1, 2}
+
+
+def test_stream_transition_counts_follow_corrections_that_move_purchases(spark, scratch):
+    # made-up purchase log rows for the test
+    first = [(i, "c", D(2024, 1, 1) + dt.timedelta(days=20 * i), float(5 + i % 3), "web", T(2024, 1, 2)) for i in range(8)]
+    second = [(2, "d", D(2024, 2, 1), 9.0, "web", T(2024, 3, 1)), (3, "c", D(2023, 1, 1), 8.0, "web", T(2024, 3, 1)),
+              (4, "c", D(2024, 3, 21), None, "web", T(2024, 3, 1)), (5, "c", None, 6.0, "web", T(2024, 3, 1)),
+              (9, "d", D(2024, 1, 5), 3.0, "app", T(2024, 3, 1)), (10, "d", D(2024, 5, 5), 3.0, "app", T(2024, 3, 1))]
+    third = [(2, "c", D(2024, 2, 10), 7.0, "web", T(2024, 4, 1)), (3, "e", D(2023, 1, 1), 1.0, "web", T(2024, 2, 1)),
+             (4, "c", D(2024, 3, 21), 2.0, "web", T(2024, 4, 1)), second[4]]
+    src, cols = f"{scratch}/landing", ["from_state", "to_state", "n"]
+    for i, rows in enumerate([first, second, third]):
+        land(spark.createDataFrame(rows, PURCHASE_SCHEMA), src, i)
+        got = jobs.stream_transition_counts(spark, f"{src}/*", f"{scratch}/t", f"{scratch}/k", f"{scratch}/c")
+        log = spark.read.schema(PURCHASE_SCHEMA).parquet(f"{src}/*")
+        assert as_set(got, cols) == as_set(S.transition_counts(S.purchase_sequence(P.current_purchases(log))), cols)
+
+
+def test_stored_transition_counts_do_not_grow_with_the_customers(spark, scratch):
+    # made-up purchase log rows for the test
+    log = spark.range(3000).select(
+        F.col("id").alias("txn_id"), F.concat(F.lit("c"), F.col("id") % 1000).alias("customer_id"),
+        F.date_add(F.lit(D(2024, 1, 1)), (F.col("id") / 1000).cast("int")).alias("txn_date"), F.lit(5.0).alias("amount"),
+        F.lit("web").alias("channel"), F.lit(T(2024, 2, 1)).cast("timestamp_ntz").alias("loaded_at"))
+    land(log, f"{scratch}/landing", 0)
+    got = jobs.stream_transition_counts(spark, f"{scratch}/landing/*", f"{scratch}/t", f"{scratch}/k", f"{scratch}/c")
+    assert as_set(got, ["from_state", "to_state", "n"]) == {("SE", "SE", 1000)}
+    assert spark.read.parquet(f"{scratch}/k").count() <= 2 * jobs.CUSTOMER_GROUPS
