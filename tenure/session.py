purchase_daily_upsert: read the log once for all commits of a backlog

Symptom: catching up on several years of load days read the whole purchase log again for every 92 days.
Evidence: 100.7 million rows read for a log of 4.2 million: each commit's range filter on loaded_at skipped nothing, although the files are ranges of load time. Each commit also started Python workers to write one date.
Fix: a backlog is first split into one folder per commit, each commit reads only its own rows, and the split is removed afterwards; until then it takes the space of one more copy of the pending rows. The last applied day is written by one plain SQL row.
Effect: at 1 GB of input CPU 937 -> 745 s, shuffle 3.34 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 16.09 -> 2.60 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 436 -> 503 MB; at 6 GB of input CPU 3633 -> 3065 s, shuffle 20.16 -> 20.15 GB, spill 0.00 -> 0.00 GB, read 96.33 -> 15.42 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 915 -> 815 s, shuffle 3.34 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 15.79 -> 2.57 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 436 -> 503 MB.

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +68,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_work_path(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder path under the checkpoint root whose contents are removed at the end of the block."""
+    path = work_path(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, or the default parallelism if not numeric."""
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")
